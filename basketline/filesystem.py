@@ -2,7 +2,10 @@
 
 import posixpath
 import uuid
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -11,15 +14,19 @@ def join_uri(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+@cache
+def _hadoop_class(context: SparkContext, name: str) -> JavaClass:
+    return getattr(context._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 class HadoopPath:
     """A file or folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri)
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._conf = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path(self.uri)
+        self._path = self._class("Path")(self.uri)
         self._fs = self._path.getFileSystem(self._conf)
 
     def exists(self) -> bool:
@@ -40,7 +47,7 @@ class HadoopPath:
         """Sorted names of this folder's entries that match a glob; none if the folder is absent."""
         if not self.exists():
             return []
-        entries = self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        entries = self._fs.listStatus(self._path, self._class("GlobFilter")(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
@@ -55,7 +62,7 @@ class HadoopPath:
 
     def move_to(self, target: str) -> None:
         """Rename to ``target``, which must not exist yet."""
-        destination = self._hadoop.Path(target)
+        destination = self._class("Path")(target)
         if self._fs.exists(destination) or not self._fs.rename(self._path, destination):
             raise OSError(f"cannot move {self.uri} to {target}")
 
@@ -63,7 +70,7 @@ class HadoopPath:
         """Copy this file to ``target``. Readers see the old or the new content, never a part."""
         destination = HadoopPath(self.spark, target)
         draft = destination._draft()
-        self._hadoop.FileUtil.copy(self._fs, self._path, destination._fs, draft, False, self._conf)
+        self._class("FileUtil").copy(self._fs, self._path, destination._fs, draft, False, self._conf)
         destination._take_over(draft)
 
     def read_text(self) -> str:
@@ -83,11 +90,14 @@ class HadoopPath:
             stream.close()
         self._take_over(draft)
 
-    def _draft(self):
-        return self._hadoop.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
+    def _class(self, name: str) -> JavaClass:
+        return _hadoop_class(self.spark.sparkContext, name)
+
+    def _draft(self) -> JavaObject:
+        return self._class("Path")(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
 
-    def _take_over(self, draft) -> None:
-        rename = self._hadoop.Options.Rename
+    def _take_over(self, draft: JavaObject) -> None:
+        rename = self._class("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf).rename(draft, self._path, options)
+        self._class("FileContext").getFileContext(self._fs.getUri(), self._conf).rename(draft, self._path, options)

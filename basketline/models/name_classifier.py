@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.quotes import top_category_id
 from basketline.models.training import split_of
+from basketline.operators.groups import broadcast_if_small
 from basketline.scratch import materialize
 
 # Every name has this feature, so that one without any known character still gets a category.
@@ -59,16 +60,16 @@ def fit_names(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 def place_names(products: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_id`` to rows with a unique ``product_id`` and a ``name``; null if the model is empty."""
-    any_row = model.select(F.map_keys("evidence")).first()
-    if any_row is None:
+    gram_count, labels = model.agg(F.count("*"), F.first(F.map_keys("evidence"))).first()
+    if gram_count == 0:
         return products.withColumn("predicted_id", F.lit(None).cast("bigint"))
     scores = (
         F.struct(F.sum(F.col("evidence")[label]).alias("score"), F.lit(label).cast("bigint").alias("label"))
-        for label in any_row[0]
+        for label in labels
     )
     predictions = (
         products.select("product_id", _grams(F.col("name")))
-        .join(model, "gram")
+        .join(broadcast_if_small(model, gram_count * len(labels)), "gram")
         .groupBy("product_id")
         .agg(F.array_max(F.array(*scores))["label"].alias("predicted_id"))
     )

@@ -33,7 +33,7 @@ def bootstrap_index(prices: DataFrame, weights: DataFrame, draws: int = 400, see
     hash, so tasks need no coordination and no price is copied per draw.
     """
     histories = product_histories(
-        match_basket(prices, weights),
+        match_basket(prices.repartition("product_id"), weights),
         F.col("dt"),
         weight=F.col("weight"),
         weighted_relative=F.col("weight") * (F.col("price") / F.col("base_price")),

@@ -4,6 +4,8 @@ A table with one row per day is bounded by the calendar however much data lies b
 tables are the only ones that are broadcast uncounted or ordered in a single window.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def date_bounds(rows: DataFrame) -> DataFrame:
     return rows.agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
 
 
+def distinct_days(rows: DataFrame, column: str = "dt") -> list[date]:
+    """The days on which ``rows`` fall, collected in order."""
+    return sorted(day for (day,) in rows.select(F.col(column).cast("date")).distinct().collect())
+
+
 def priced_days(prices: DataFrame) -> DataFrame:
     """Each ``dt`` that occurs, with the one before it (``previous_day``) and the earliest (``first_day``)."""
     days = prices.select("dt").distinct()

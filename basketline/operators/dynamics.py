@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from basketline.functions.aggregates import small_median
 from basketline.functions.numbers import percent_of
 from basketline.functions.quotes import top_category_id
-from basketline.operators.calendar import days_around, product_history
+from basketline.operators.calendar import date_bounds, days_around, distinct_days, for_each_day, product_history
 from basketline.operators.gaps import MAX_FILLED_DAYS
 from basketline.operators.pricing import positive_prices
 from basketline.operators.screening import with_previous_price
+from basketline.scratch import materialize
 
 # The big online promotion days, as (month, day).
 PROMOTION_DAYS = ((6, 18), (11, 11), (12, 12))
@@ -104,16 +105,17 @@ def promotion_measures(
 
     The usual days are those of the lookback that lie before the run-up.
     """
-
-    def upcoming(month: int, day: int) -> Column:
-        this_year, next_year = (F.make_date(F.year("dt") + ahead, F.lit(month), F.lit(day)) for ahead in (0, 1))
-        promotion = F.when(this_year >= F.col("dt"), this_year).otherwise(next_year)
-        return F.when(F.datediff(promotion, "dt") <= lookback_days, promotion)
-
-    promotions = [upcoming(month, day) for month, day in promotion_days]
-    # The filter needs only the day, so Spark applies it to the quotes before merging them.
-    near = positive_prices(prices.where(F.coalesce(*promotions).isNotNull()))
-    paired = near.withColumn("promo_dt", F.explode(F.array(*promotions))).where(F.col("promo_dt").isNotNull())
+    yearly = F.array(*(F.make_date(F.year("dt"), F.lit(month), F.lit(day)) for month, day in promotion_days))
+    upcoming = F.when(F.col("promo_dt") < F.col("dt"), F.add_months("promo_dt", 12)).otherwise(F.col("promo_dt"))
+    lookbacks = materialize(
+        for_each_day(date_bounds(prices), F.col("first_dt"), F.col("last_dt"))
+        .withColumn("promo_dt", F.explode(yearly))
+        .select("dt", upcoming.alias("promo_dt"))
+        .where(F.datediff("promo_dt", "dt") <= lookback_days)
+    )
+    # Named in a filter, the days reach the scan, and other days' quotes are never merged.
+    near = prices.where(F.col("dt").isin(distinct_days(lookbacks)))
+    paired = positive_prices(near).join(F.broadcast(lookbacks), "dt")
 
     days_before = F.datediff("promo_dt", "dt")
     on_day, in_run_up, usual = days_before == 0, days_before.between(1, run_up_days), days_before > run_up_days

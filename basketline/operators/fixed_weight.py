@@ -16,8 +16,9 @@ from basketline.functions.aggregates import sum_where, weighted_mean
 from basketline.functions.quotes import is_late
 from basketline.operators.basket import as_base, base_prices, build_basket, match_basket, merge_entries
 from basketline.operators.calendar import first_day, product_history
+from basketline.operators.cleaning import valid_quotes
 from basketline.operators.gaps import MAX_FILLED_DAYS, fill_gaps
-from basketline.operators.groups import Groups
+from basketline.operators.groups import Groups, as_lookup
 from basketline.operators.pricing import MERGE_RULES, daily_prices, merged_price
 from basketline.operators.screening import flag_abnormal
 from basketline.scratch import materialize
@@ -74,11 +75,10 @@ def product_index(prices: DataFrame) -> DataFrame:
     return prices.join(base_prices(prices), "product_id").select("dt", "product_id", "price", "base_price", index_value)
 
 
-def price_index_daily(
-    prices: DataFrame, weights: DataFrame, categories: DataFrame, base: DataFrame | None = None
-) -> DataFrame:
+def price_index_daily(matched: DataFrame, categories: DataFrame) -> DataFrame:
     """The result table: per day the overall index and one index per top-level category name.
 
+    ``matched`` are prices joined to a basket that is split by ``top_category_id``.
     Top-level categories of the same name merge. Entries whose top level is not listed count
     only overall. Both levels come from one pass over the prices.
     """
@@ -86,7 +86,7 @@ def price_index_daily(
         F.col("category_id").alias("top_category_id"), "category_name"
     )
     names_by_id = names.groupBy("top_category_id").agg(F.collect_list("category_name").alias("names"))
-    sums = partial_sums(match_basket(prices, weights, "top_category_id", base=base), "dt", "top_category_id")
+    sums = partial_sums(matched, "dt", "top_category_id")
     # The null name stands for the overall index.
     series = F.array_append(F.coalesce("names", F.array()), F.lit(None).cast("string"))
     return (
@@ -141,10 +141,10 @@ def index_without_held(screened: DataFrame, weights: DataFrame) -> DataFrame:
 
 def index_per_platform(quotes: DataFrame, weights: DataFrame) -> DataFrame:
     """Each platform's index from its own quotes, against its own earliest priced day."""
-    prices = daily_prices(quotes.where(F.col("platform").isNotNull()), by=["platform"])
-    # Written down, the base days have a known size, so they filter the quotes before the shuffle.
-    base_days = materialize(prices.groupBy("platform").agg(F.min("dt").alias("dt")))
-    base = as_base(prices.join(base_days, ["platform", "dt"], "left_semi"), "platform")
+    quotes = valid_quotes(quotes).where(F.col("platform").isNotNull())
+    base_days = as_lookup(quotes.groupBy("platform").agg(F.min("dt").alias("dt")))
+    prices = daily_prices(quotes, by=["platform"])
+    base = as_base(daily_prices(quotes.join(base_days, ["platform", "dt"], "left_semi"), by=["platform"]), "platform")
     basket = build_basket(base.withColumnRenamed("base_platform", "platform"), weights)
     return index_by(prices.join(basket, ["platform", "product_id"]), "platform", "dt", "base_date")
 

@@ -28,6 +28,12 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join now and count it, so that the larger side is not shuffled needlessly."""
+    rows = materialize(rows)
+    return broadcast_if_small(rows, rows.count())
+
+
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by ``keys``, split by the size of their group. Null is a key like any other."""
@@ -70,13 +76,19 @@ class Groups:
         needed = _join(lookup, self.hot_keys, self.keys, self.hot_count, "left_semi")
         return replace(self, ordinary=ordinary, hot=self._hot_with(needed))
 
-    def with_median(self, name: str, value: Column, lower: bool = False) -> "Groups":
-        """Add the group's exact median of ``value``: of two middle values their mean, or the ``lower``."""
+    def with_median(self, name: str, value: Column, lower: bool = False, exact: bool = True) -> "Groups":
+        """Add the group's median of ``value``: of two middle values their mean, or the ``lower``.
+
+        Unless ``exact``, hot groups get a sketch's estimate, which takes one pass instead of two.
+        """
         median = F.expr(f"percentile_{'disc' if lower else 'cont'}(0.5) WITHIN GROUP (ORDER BY _value)")
         ordinary = self.ordinary.withColumn("_value", value).withColumn(name, median.over(self._window)).drop("_value")
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        medians = self._clamped_to_middle(value).groupBy(*self.keys).agg(median.alias(name))
+        if exact:
+            medians = self._clamped_to_middle(value).groupBy(*self.keys).agg(median.alias(name))
+        else:
+            medians = self.hot.groupBy(*self.keys).agg(F.approx_percentile(value, 0.5, _SKETCH_ACCURACY).alias(name))
         return replace(self, ordinary=ordinary, hot=self._hot_with(materialize(medians)))
 
     def with_running_total(self, name: str, value: Column, order: Sequence[Column | str]) -> "Groups":

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.aggregates import geometric_mean
@@ -25,7 +25,7 @@ def geks_index(quotes: DataFrame) -> DataFrame:
         .groupBy(month_start(F.col("dt")).alias("month"), "product_id")
         .agg(geometric_mean(price).alias("price"), F.sum(units_sold()).cast("double").alias("volume"))
     )
-    histories = product_histories(monthly, F.col("month"), price=price, volume=volume, sales=price * volume, one=F.lit(1.0))
+    histories = product_histories(monthly.repartition("product_id"), F.col("month"), price=price, volume=volume, sales=price * volume, one=F.lit(1.0))
     terms = {
         "shared_products": ("one", "one"),
         "earlier_sales": ("sales", "one"),
@@ -53,15 +53,11 @@ def time_product_dummy_index(prices: DataFrame) -> DataFrame:
     to the normal equations of the day levels, a days-by-days system that is then solved
     directly. A day that no chain of shared products ties to the first day gets no value.
     """
-    histories = product_histories(positive_prices(prices), F.col("dt"), log_price=F.log("price"))
-    length = F.size("history")
-    levels = histories.withColumn("level", F.aggregate("history.log_price", F.lit(0.0), lambda a, b: a + b) / length)
-
-    def centred(day: Column) -> Column:
-        residual = day["log_price"] - F.col("level")
-        return F.struct(day["at"].alias("at"), residual.alias("residual"), (1 / length).alias("share"), F.lit(1.0).alias("one"))
-
-    vectors = levels.select(F.transform("history", centred).alias("history"))
+    product = Window.partitionBy("product_id")
+    centred = positive_prices(prices).withColumns(
+        {"residual": F.log("price") - F.avg(F.log("price")).over(product), "share": 1 / F.count("*").over(product)}
+    )
+    vectors = product_histories(centred, F.col("dt"), residual=F.col("residual"), share=F.col("share"), one=F.lit(1.0))
     # A product's shares sum to one, so the row sums of these terms are a day's count and residual.
     terms = {"overlap": ("one", "share"), "residual": ("residual", "share")}
     cells = outer_sums(vectors, "history", "history", terms).toArrow()

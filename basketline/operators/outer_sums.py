@@ -17,10 +17,13 @@ _BLOCK_ROWS = 2048
 
 
 def product_histories(rows: DataFrame, period: Column, **fields: Column) -> DataFrame:
-    """One row per product whose ``history`` has an element of ``fields`` ``at`` each date ``period``."""
+    """One row per product whose ``history`` has an element of ``fields`` ``at`` each date ``period``.
+
+    ``rows`` are one per product and period, so partition them by product first: collecting
+    parts of each history before the shuffle would gain nothing.
+    """
     element = F.struct(F.unix_date(period).alias("at"), *(value.alias(name) for name, value in fields.items()))
-    # The rows are already one per product and period, so a partial aggregate would gain nothing.
-    return rows.repartition("product_id").groupBy("product_id").agg(F.collect_list(element).alias("history"))
+    return rows.groupBy("product_id").agg(F.collect_list(element).alias("history"))
 
 
 def outer_sums(vectors: DataFrame, left: str, right: str, terms: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -40,16 +40,17 @@ def quote_count() -> Column:
     return F.count("*").alias("quote_count")
 
 
-def daily_prices(quotes: DataFrame, *aggregates: Column, rule: str = "geometric", by: Sequence[str] = ()) -> DataFrame:
+def daily_prices(quotes: DataFrame, *aggregates: Column, rule: str = "geometric", by: Sequence[Column | str] = ()) -> DataFrame:
     """One ``price`` per day and product (and ``by``) from the valid quotes, with any further ``aggregates``."""
-    return valid_quotes(quotes).groupBy("dt", "product_id", *by).agg(merged_price(rule).alias("price"), *aggregates)
+    return valid_quotes(quotes).groupBy(*by, "dt", "product_id").agg(merged_price(rule).alias("price"), *aggregates)
 
 
 def described_prices(quotes: DataFrame, order: Column | None = None, rule: str = "geometric") -> DataFrame:
     """The rows of the daily price table: each price with the first category and first name quoted."""
     order = F.col("quote_id") if order is None else order
     name = first_non_null(null_if_missing(F.col("name")), order).alias("name")
-    prices = daily_prices(quotes, first_category(order), name, rule=rule)
+    # Spark aggregates text by sorting, which is much faster when the first key is nearly unique.
+    prices = daily_prices(quotes, first_category(order), name, rule=rule, by=[F.xxhash64("dt", "product_id")])
     return prices.select("dt", "product_id", "category_id", "name", "price")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.operators.basket import as_base, merge_entries
-from basketline.operators.calendar import by_day
+from basketline.operators.calendar import by_day, distinct_days
 from basketline.operators.fixed_weight import index_by
 from basketline.scratch import materialize
 
@@ -32,8 +32,7 @@ def yearly_comparisons(prices: DataFrame, can_be_base: Column | None = None) ->
 
 def yearly_base_prices(prices: DataFrame, comparisons: DataFrame, *carried: str) -> DataFrame:
     """The base prices of every year. The base days are named in the filter so that scans can skip the rest."""
-    base_days = [day for (day,) in comparisons.select("base_date").distinct().collect()]
-    return as_base(prices.where(F.col("dt").isin(base_days)), *carried)
+    return as_base(prices.where(F.col("dt").isin(distinct_days(comparisons, "base_date"))), *carried)
 
 
 def match_yearly(prices: DataFrame, comparisons: DataFrame, baskets: DataFrame) -> DataFrame:

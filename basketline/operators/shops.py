@@ -21,9 +21,9 @@ def shop_offers(quotes: DataFrame) -> DataFrame:
 def dispersion(offers: DataFrame) -> DataFrame:
     """Lowest, median and highest offer and the cheapest shop, wherever at least two shops compete."""
     return (
-        Groups.of(offers, "dt", "product_id")
+        Groups.of(offers, "product_id", "dt")
         .with_median("median_price", F.col("price"))
-        .rows.groupBy("dt", "product_id")
+        .rows.groupBy("product_id", "dt")
         .agg(
             F.count("*").alias("shop_count"),
             F.min("price").alias("low_price"),
@@ -32,6 +32,7 @@ def dispersion(offers: DataFrame) -> DataFrame:
             F.min(F.struct("price", "shop_id"))["shop_id"].alias("cheapest_shop"),
         )
         .where(F.col("shop_count") >= 2)
+        .select("dt", "product_id", "shop_count", "low_price", "median_price", "high_price", "cheapest_shop")
     )
 
 
@@ -41,7 +42,7 @@ def monthly_price_levels(offers: DataFrame) -> DataFrame:
     The competitors' mean is the group's total minus the shop's own offer, so no pairs are formed.
     """
     log_price = F.log("price")
-    totalled = Groups.of(offers, "dt", "product_id").with_totals(log_total=F.sum(log_price), shop_count=F.count("*"))
+    totalled = Groups.of(offers, "product_id", "dt").with_totals(log_total=F.sum(log_price), shop_count=F.count("*"))
     log_ratio = log_price - (F.col("log_total") - log_price) / (F.col("shop_count") - 1)
     return (
         totalled.rows.where(F.col("shop_count") >= 2)

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import month_start
@@ -55,13 +55,17 @@ def heavy_sources(quotes: DataFrame, min_share: float = 0.01) -> DataFrame:
     is reported, along with at most a few just beneath it.
     """
     reported, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-    sources = F.create_map(F.lit("product"), F.col("product_id").cast("string"), F.lit("shop"), "shop_id")
-    top = F.call_function("approx_top_k", F.col("source_id"), F.lit(reported), F.lit(tracked))
+
+    def top(source: str) -> Column:
+        sketched = F.call_function("approx_top_k", F.col(source), F.lit(reported), F.lit(tracked))
+        return sketched.cast("array<struct<source_id: string, quote_count: bigint>>")
+
+    kinds = F.create_map(F.lit("product"), top("product_id"), F.lit("shop"), top("shop_id"))
     return (
         quotes.where(F.col("platform").isNotNull())
-        .select("platform", F.explode(sources).alias("kind", "source_id"))
-        .groupBy("platform", "kind")
-        .agg(top.alias("top"), F.count("*").alias("platform_quotes"))
-        .select("platform", "kind", F.inline("top").alias("source_id", "quote_count"), "platform_quotes")
+        .groupBy("platform")
+        .agg(kinds.alias("kinds"), F.count("*").alias("platform_quotes"))
+        .select("platform", F.explode("kinds").alias("kind", "top"), "platform_quotes")
+        .select("platform", "kind", F.inline("top"), "platform_quotes")
         .where(F.col("source_id").isNotNull() & (F.col("quote_count") >= F.col("platform_quotes") * min_share * 0.8))
     )

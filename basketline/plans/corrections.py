@@ -10,7 +10,8 @@ from basketline.operators.amendments import apply_corrections
 from basketline.operators.pricing import daily_prices, quote_count
 from basketline.scratch import materialize
 from basketline.sources.inputs import SCHEMAS
-from basketline.sources.tables import Partitioning, TableSpec, distinct_days
+from basketline.sources.tables import Partitioning, TableSpec
+from basketline.operators.calendar import distinct_days
 from basketline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -19,12 +19,12 @@ def train_name_model(warehouse: Warehouse, products: DataFrame, categories: Data
     """Learn top-level categories from the training products, store the model, and predict every product."""
     names = materialize(labelled_names(products, categories))
     warehouse.table(NAME_MODEL).replace(fit_names(names.where(F.col("split") == "train")))
-    return place_products(warehouse, names)
+    return place_names(names, warehouse.read(NAME_MODEL))
 
 
-def place_products(warehouse: Warehouse, products: DataFrame) -> DataFrame:
-    """Add the stored model's ``predicted_id`` to rows with a unique ``product_id`` and a ``name``."""
-    return place_names(products, warehouse.read(NAME_MODEL))
+def place_products(warehouse: Warehouse, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Predict every named product with the stored model, without training again."""
+    return place_names(labelled_names(products, categories), warehouse.read(NAME_MODEL))
 
 
 def train_error_model(warehouse: Warehouse, quotes: DataFrame, reviews: DataFrame) -> DataFrame:

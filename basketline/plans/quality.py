@@ -7,7 +7,8 @@ from basketline.operators.audits import quality_metrics
 from basketline.operators.pricing import daily_prices, described_prices, first_category
 from basketline.operators.screening import flag_abnormal
 from basketline.scratch import materialize
-from basketline.sources.tables import Partitioning, TableSpec, distinct_days
+from basketline.sources.tables import Partitioning, TableSpec
+from basketline.operators.calendar import distinct_days
 from basketline.sources.warehouse import DAILY_PRICES, Warehouse
 
 ABNORMAL_PRICES = TableSpec(

@@ -14,7 +14,8 @@ from basketline.sources.records import (
     read_records,
     with_header_layout,
 )
-from basketline.sources.tables import Partitioning, TableSpec, distinct_days
+from basketline.sources.tables import Partitioning, TableSpec
+from basketline.operators.calendar import distinct_days
 from basketline.sources.warehouse import Warehouse
 
 FILE_REPORT = TableSpec(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketline.operators.basket import sku_weights
+from basketline.operators.basket import match_basket, sku_weights
 from basketline.operators.cleaning import clean_categories, clean_products
 from basketline.operators.fixed_weight import price_index_daily
 from basketline.operators.pricing import daily_prices, first_category, traded_prices
@@ -52,7 +52,7 @@ class Dataset:
 
     def index(self) -> DataFrame:
         """The fixed-weight result table."""
-        return price_index_daily(self.prices(), self.weights(), self.dim_category())
+        return price_index_daily(match_basket(self.prices(), self.weights(), "top_category_id"), self.dim_category())
 
 
 def trial_warehouse(spark: SparkSession) -> Warehouse:

@@ -191,7 +191,7 @@ FROM shares GROUP BY 1, 2"""
 def top_sku_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that moved the overall index most on each day, to trace spikes."""
     data = Dataset(spark, data_dir)
-    return contributions.top_movers(data.prices(), data.weights())
+    return contributions.top_movers(materialize(data.prices()), data.weights())
 
 
 TOP_SKU_CONTRIBUTORS_SQL = f"""{WITH_DEFINITIONS},

@@ -14,16 +14,24 @@ from basketline.sources.warehouse import PRICE_INDEX
 from basketline.streaming import audit, feed, ingest, offers, prices
 from basketline.streaming.runner import replay
 
+_PRICE_COLUMNS = ("quote_id", "dt", "product_id", "category_id", "price")
+_OFFER_COLUMNS = ("quote_id", "product_id", "shop_id", "price")
 
-def _replay_quotes(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], result: TableSpec) -> DataFrame:
-    warehouse = trial_warehouse(spark)
-    replay(job, warehouse, [(Dataset(spark, data_dir).quotes(), "received_at")])
+
+def _arrivals(data: Dataset, *columns: str) -> tuple[DataFrame, str]:
+    """The quotes to replay. Naming the ``columns`` that a job reads spares copying the rest to its inbox."""
+    return data.quotes().select(*columns, "received_at") if columns else data.quotes(), "received_at"
+
+
+def _replay_quotes(data: Dataset, job: Callable[..., StreamingQuery], result: TableSpec, *columns: str) -> DataFrame:
+    warehouse = trial_warehouse(data.spark)
+    replay(job, warehouse, [_arrivals(data, *columns)])
     return warehouse.read(result)
 
 
 def stream_daily_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily price table after all quotes, late and repeated ones too, have been upserted into it."""
-    stored = _replay_quotes(spark, data_dir, prices.upsert_daily_prices, prices.LIVE_PRICES)
+    stored = _replay_quotes(Dataset(spark, data_dir), prices.upsert_daily_prices, prices.LIVE_PRICES, *_PRICE_COLUMNS)
     return stored.drop("log_sum", "category_quote_id")
 
 
@@ -37,13 +45,14 @@ def stream_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index table kept current batch by batch. It ends equal to one computed from all quotes at once."""
     data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
     store_dimensions(warehouse, data.table("products"), data.table("categories"))
-    replay(prices.maintain_index, warehouse, [(data.quotes(), "received_at")])
+    replay(prices.maintain_index, warehouse, [_arrivals(data, *_PRICE_COLUMNS)])
     return warehouse.read(PRICE_INDEX)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price of every product in every shop."""
-    return _replay_quotes(spark, data_dir, offers.track_current_prices, offers.CURRENT_PRICES).drop("received_at")
+    data, columns = Dataset(spark, data_dir), (*_OFFER_COLUMNS, "dt", "platform")
+    return _replay_quotes(data, offers.track_current_prices, offers.CURRENT_PRICES, *columns).drop("received_at")
 
 
 STREAM_LATEST_PRICE_SQL = f"""{WITH_DEFINITIONS}
@@ -54,7 +63,7 @@ QUALIFY row_number() OVER (PARTITION BY product_id, shop_id ORDER BY dt DESC, re
 
 def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for quotes over four times, or under a quarter of, the shop's previous one."""
-    return _replay_quotes(spark, data_dir, offers.alert_on_jumps, offers.JUMP_ALERTS)
+    return _replay_quotes(Dataset(spark, data_dir), offers.alert_on_jumps, offers.JUMP_ALERTS, *_OFFER_COLUMNS)
 
 
 STREAM_JUMP_ALERTS_SQL = f"""{WITH_DEFINITIONS}
@@ -67,7 +76,7 @@ WINDOW h AS (PARTITION BY product_id, shop_id ORDER BY received_at, quote_id) QU
 
 def stream_repeat_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct quote once, with its first arrival and how often it was sent."""
-    stored = _replay_quotes(spark, data_dir, feed.filter_repeats, feed.DISTINCT_QUOTES)
+    stored = _replay_quotes(Dataset(spark, data_dir), feed.filter_repeats, feed.DISTINCT_QUOTES)
     return stored.select("quote_id", "dt", F.col("received_at").alias("first_received_at"), "copies")
 
 
@@ -78,7 +87,8 @@ FROM price_quotes GROUP BY dt, product_id, category_id, name, price, change_date
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving, invalid and late quotes per platform and hour."""
-    return _replay_quotes(spark, data_dir, feed.monitor_feed, feed.FEED_HEALTH)
+    columns = ("dt", "product_id", "price", "platform")
+    return _replay_quotes(Dataset(spark, data_dir), feed.monitor_feed, feed.FEED_HEALTH, *columns)
 
 
 STREAM_FEED_HEALTH_SQL = """
@@ -90,7 +100,7 @@ FROM price_quotes GROUP BY 1, 2"""
 
 def stream_shop_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's periods of steady delivery, split where it fell silent for more than three days."""
-    return _replay_quotes(spark, data_dir, feed.track_shop_activity, feed.SHOP_PERIODS)
+    return _replay_quotes(Dataset(spark, data_dir), feed.track_shop_activity, feed.SHOP_PERIODS, "shop_id")
 
 
 STREAM_SHOP_ACTIVITY_SQL = """
@@ -106,7 +116,7 @@ FROM numbered GROUP BY shop_id, period"""
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each correction paired with the quote it fixes, if it came within a week of that quote."""
     data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
-    tables = [(data.quotes(), "received_at"), (data.table("quote_corrections"), "issued_at")]
+    tables = [_arrivals(data, "quote_id", "shop_id", "price"), (data.table("quote_corrections"), "issued_at")]
     replay(audit.audit_corrections, warehouse, tables)
     return warehouse.read(audit.CORRECTION_AUDIT).drop("issued_at")
 

@@ -8,6 +8,7 @@ files are read as lines here and typed in :mod:`basketline.sources.records`.
 import posixpath
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from basketline.filesystem import HadoopPath
 from basketline.operators.groups import broadcast_if_small
 from basketline.scratch import materialize
 from basketline.session import listing_per_core, session_settings
+from basketline.sources.inputs import stream_inbox
 
 ENCODING = "GBK"
 
@@ -22,9 +24,6 @@ ENCODING = "GBK"
 # them when it resolves a ``decode`` call, so they need not outlast the call.
 _DECODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
 
-# What the JVM makes of bytes outside GBK: the replacement mark, private-use characters, the euro sign.
-UNDECODABLE = r"[\x{FFFD}\x{E000}-\x{F8FF}\x{20AC}]"
-
 # The one column that all three kinds of file name in their header.
 _HEADER_WORD = "category_id"
 
@@ -45,13 +44,24 @@ class FileSet(Protocol):
         """
 
 
+def is_undecodable(text: Column) -> Column:
+    """Whether ``text`` came from bytes outside GBK.
+
+    The JVM turns most of those into the replacement mark, but some into the euro sign or private-use characters.
+    """
+    marked = text.contains("\N{REPLACEMENT CHARACTER}") | text.contains("\N{EURO SIGN}")
+    return marked | text.rlike(r"[\x{E000}-\x{F8FF}]")
+
+
 def _with_decoded(rows: DataFrame, name: str, content: Column) -> DataFrame:
     with session_settings(rows.sparkSession, _DECODING):
-        return rows.withColumn(name, F.decode(content.cast("binary"), ENCODING))
+        return rows.withColumn(name, F.decode(content, ENCODING))
 
 
 def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    """The bytes of an undecoded line without the carriage return of a CRLF ending."""
+    content = line.cast("binary")
+    return F.substring(content, 1, F.length(content) - line.endswith("\r").cast("int"))
 
 
 class FileTable:
@@ -65,35 +75,33 @@ class FileTable:
 
     def open(self, wanted: Column) -> DataFrame:
         first_line = F.substring_index(F.col("file_bytes").cast("string"), "\n", 1)
-        opened = _with_decoded(self._files.where(wanted), "header", first_line)
-        return opened.withColumn("header", _without_return(F.col("header")))
+        return _with_decoded(self._files.where(wanted), "header", _without_return(first_line))
 
     def lines(self, opened: DataFrame) -> DataFrame:
         carried = [name for name in opened.columns if name not in ("file_bytes", "header")]
-        numbered = _with_decoded(opened, "text", F.col("file_bytes")).select(
-            *carried, F.posexplode(F.split("text", "\n")).alias("offset", "line")
+        lines = F.split(F.replace(F.concat("text", F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
+        return (
+            _with_decoded(opened, "text", F.col("file_bytes"))
+            .select(*carried, F.posexplode(lines).alias("position", "line_text"))
+            .where((F.col("position") > 0) & (F.col("line_text") != ""))
+            .withColumn("position", F.col("position").cast("bigint") + 1)
         )
-        return numbered.select(
-            *carried,
-            (F.col("offset").cast("bigint") + 1).alias("position"),
-            _without_return(F.col("line")).alias("line_text"),
-        ).where((F.col("position") > 1) & (F.col("line_text") != ""))
 
 
 class FileFolder:
     """Files beneath a folder, which is one feed or holds a folder per feed.
 
     Large files are split across tasks, so lines have an order but no number. A line equal to
-    its file's header counts as a header, and Spark does not list files of zero bytes.
+    its file's header counts as a header, and files of zero bytes are passed over.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         with listing_per_core(spark):
             listing = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
             self._text = spark.read.text(str(root), lineSep="\n", recursiveFileLookup=True)
-        self._listing = listing.select(
-            F.col("_metadata.file_path").alias("uri"), relative_path(spark, root).alias("file_path")
-        )
+        # Written down, so that Spark cannot carry filters on paths over to the scan and test them on every line.
+        uris = listing.select(F.col("_metadata.file_path").alias("uri"))
+        self._listing = materialize(uris.select("uri", _relative_path(spark, root, F.col("uri"))))
 
     def paths(self) -> DataFrame:
         return self._listing.select("file_path")
@@ -102,24 +110,21 @@ class FileFolder:
         files = self._listing.where(wanted)
         heads = self._scan(files)[0].where(F.col("position.block") == 0)
         # Lines that cannot be a header collapse into one row per file before the shuffle.
-        candidate = F.when(F.col("value").contains(_HEADER_WORD), F.col("value")).alias("value")
+        candidate = F.when(F.col("value").contains(_HEADER_WORD), F.col("line")).alias("line")
         first_lines = (
             heads.groupBy("uri", candidate)
             .agg(F.min("position.row").alias("row"))
             .groupBy("uri")
-            .agg(F.min_by("value", "row").alias("value"))
+            .agg(F.min_by("line", "row").alias("first_line"))
         )
-        opened = _with_decoded(files.join(first_lines, "uri", "left"), "header", F.coalesce("value", F.lit("")))
-        return materialize(opened.select("uri", "file_path", _without_return(F.col("header")).alias("header")))
+        return materialize(_with_decoded(files.join(first_lines, "uri", "left"), "header", F.col("first_line")))
 
     def lines(self, opened: DataFrame) -> DataFrame:
         scan, file_count = self._scan(opened)
-        lines = _with_decoded(scan.join(broadcast_if_small(opened, file_count), "uri"), "line", F.col("value"))
-        return (
-            lines.withColumn("line_text", _without_return(F.col("line")))
-            .where((F.col("line_text") != "") & (F.col("line_text") != F.col("header")))
-            .drop("uri", "header", "value", "line")
+        lines = scan.join(broadcast_if_small(opened, file_count), "uri").where(
+            (F.length("line") > 0) & (F.col("line") != F.col("first_line"))
         )
+        return _with_decoded(lines, "line_text", F.col("line")).drop("uri", "header", "first_line", "value", "line")
 
     def _scan(self, files: DataFrame) -> tuple[DataFrame, int]:
         """Undecoded lines of at least ``files``, and the number of ``files``.
@@ -138,31 +143,45 @@ class FileFolder:
             F.col("_metadata.file_path").between(low_uri, high_uri)
             & F.col("_metadata.file_name").between(low_name, high_name)
         )
-        return scan.select(F.col("_metadata.file_path").alias("uri"), position.alias("position"), "value"), count
+        columns = {"uri": F.col("_metadata.file_path"), "position": position, "line": _without_return(F.col("value"))}
+        return scan.withColumns(columns), count
 
 
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """The path of each file in a scan of ``root`` as ``FEED/...``. Filters on it skip whole files.
+def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
+    """The ``file_path``, beginning with its feed, of the file beneath ``root`` that has this encoded ``uri``.
 
     Files that lie in no feed folder belong to the feed named like ``root`` itself.
     """
     base = HadoopPath(spark, root).absolute_path().rstrip("/")
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    absolute = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    absolute = F.regexp_replace(decoded, r"\A[^:/]+:(//[^/]*)?", "")
     relative = F.substr(absolute, F.lit(len(base) + 2))
     own_feed = F.concat(F.lit(f"{posixpath.basename(base)}/"), relative)
-    return F.when(relative.rlike(r"\A(raw/|daily_price/|[^/]*\z)"), own_feed).otherwise(relative)
+    return F.when(relative.rlike(r"\A(raw/|daily_price/|[^/]*\z)"), own_feed).otherwise(relative).alias("file_path")
 
 
-def whole_files(scan: DataFrame, root: str) -> DataFrame:
-    """A batch or streaming binary-file ``scan`` of ``root`` as ``file_path``, ``size_bytes`` and ``file_bytes``."""
+def _whole_files(scan: DataFrame, root: str) -> DataFrame:
     return scan.select(
-        relative_path(scan.sparkSession, root).alias("file_path"),
+        _relative_path(scan.sparkSession, root, F.col("_metadata.file_path")),
         F.col("length").alias("size_bytes"),
         F.col("content").alias("file_bytes"),
     )
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per non-empty file beneath ``root``, for the jobs that need bytes or line numbers."""
-    return whole_files(spark.read.load(str(root), "binaryFile", recursiveFileLookup=True), root)
+    """``file_path``, ``size_bytes`` and ``file_bytes`` of the files beneath ``root``.
+
+    This is the input of the jobs that need a file's exact bytes or line numbers.
+    """
+    scan = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
+    # Spark lists files of zero bytes but does not scan them.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    files = _whole_files(scan, root)
+    empty = listed.select(_relative_path(spark, root, F.col("uri"))).join(files.select("file_path"), "file_path", "left_anti")
+    return files.unionByName(empty.withColumns({"size_bytes": F.lit(0), "file_bytes": F.lit(b"")}))
+
+
+def stream_whole_files(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_whole_files` as a stream of the non-empty files, each read once when it lands."""
+    columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return _whole_files(stream_inbox(spark, root, columns, "binaryFile"), root)

@@ -56,11 +56,6 @@ class TableSpec:
         return self.columns + month + (", batch_id BIGINT" if self.batched else "")
 
 
-def distinct_days(rows: DataFrame, column: str = "dt") -> list[date]:
-    """The days on which ``rows`` fall, in order. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(F.col(column).cast("date")).distinct().collect())
-
-
 class Table:
     """A table in the folder ``root/NAME``. It takes one writer at a time."""
 
@@ -82,13 +77,13 @@ class Table:
         """The rows of ``days``, for which no other partition is opened."""
         return self._scan(self._partitions_of(days)).where(self._day().isin(*days))
 
-    def first_day(self, start: date | None = None) -> date | None:
-        """The earliest stored day from ``start`` on, found without reading later partitions."""
-        return self._find_day(F.min, self._partitions_between(start, None), start, None)
+    def first_day(self) -> date | None:
+        """The earliest stored day, found without reading later partitions."""
+        return self._find_day(F.min, self._partitions_between(None, None))
 
-    def last_day(self, end: date | None = None) -> date | None:
-        """The latest stored day up to ``end``, found without reading earlier partitions."""
-        return self._find_day(F.max, self._partitions_between(None, end)[::-1], None, end)
+    def last_day(self) -> date | None:
+        """The latest stored day, found without reading earlier partitions."""
+        return self._find_day(F.max, self._partitions_between(None, None)[::-1])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
@@ -197,11 +192,9 @@ class Table:
             stored = stored.sortWithinPartitions(*order)
         return stored.withColumn("batch_id", F.lit(batch_id).cast("bigint")) if self.spec.batched else stored
 
-    def _find_day(
-        self, pick: Callable[[Column], Column], partitions: list[str], start: date | None, end: date | None
-    ) -> date | None:
+    def _find_day(self, pick: Callable[[Column], Column], partitions: list[str]) -> date | None:
         for partition in partitions:
-            day = self._scan([partition]).where(in_range(self._day(), start, end)).agg(pick(self._day())).first()[0]
+            day = self._scan([partition]).agg(pick(self._day())).first()[0]
             if day is not None:
                 return day
         return None

@@ -11,7 +11,8 @@ from basketline.operators.pricing import quote_count
 from basketline.scratch import materialize
 from basketline.session import session_settings
 from basketline.sources.inputs import QUOTE_COLUMNS
-from basketline.sources.tables import Partitioning, TableSpec, distinct_days
+from basketline.sources.tables import Partitioning, TableSpec
+from basketline.operators.calendar import distinct_days
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.runner import start_job
 

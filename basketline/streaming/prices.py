@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from basketline.functions.numbers import PRICE_PLACES, round_half_even
 from basketline.operators.cleaning import valid_quotes
 from basketline.plans.compute import compute_index
-from basketline.sources.tables import Partitioning, TableSpec, distinct_days
+from basketline.sources.tables import Partitioning, TableSpec
+from basketline.operators.calendar import distinct_days
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.runner import start_job
 

@@ -10,13 +10,22 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from basketline.sources.inputs import SCHEMAS
 
 FIRST_DAY = date(2025, 5, 17)
 
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
+    "STRING": pa.string(),
+    "BINARY": pa.binary(),
+    "DATE": pa.date32(),
+    "TIMESTAMP_NTZ": pa.timestamp("us"),
+}
+
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as ``sf0.01``."""
@@ -29,7 +38,7 @@ def day(number: int) -> date:
 
 
 def _arrow(columns: str, rows: Iterable[Sequence | dict]) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(","))])
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, schema)
 
