@@ -140,7 +140,9 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     publish.export_reports(_warehouse(spark, args), args.folder)
 
 
-@_command("publish", _argument("folder", "the exported files"), _argument("root", "gets the copies in its result folder"))
+@_command(
+    "publish", _argument("folder", "the exported files"), _argument("root", "gets the copies in its result folder")
+)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the exported files."""
     _show(publish.publish_reports(spark, args.folder, args.root))
@@ -240,7 +242,9 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the published history under all rules."""
     data = Dataset(spark, args.tables)
     amendments = data.table("quote_corrections"), data.table("quote_reviews")
-    history.rebuild_history(_warehouse(spark, args), data.quotes(), data.table("products"), data.dim_category(), *amendments)
+    history.rebuild_history(
+        _warehouse(spark, args), data.quotes(), data.table("products"), data.dim_category(), *amendments
+    )
 
 
 @_command("results", _TABLES)
@@ -256,7 +260,9 @@ def _results(spark: SparkSession, args: Namespace) -> None:
     "trend",
     _argument("target", "the JSON file to write"),
     _argument("--level", "level of the series", choices=volume_weighted.LEVELS, default="overall"),
-    _argument("--formulas", "formulas to export", choices=volume_weighted.FORMULAS, nargs="+", default=["laspeyres", "fisher"]),
+    _argument(
+        "--formulas", "formulas to export", choices=volume_weighted.FORMULAS, nargs="+", default=["laspeyres", "fisher"]
+    ),
     _argument("--category-id", "the category, for the category level", type=int),
     _argument("--product-id", "the product, for the sku level", type=int),
     _START,
@@ -268,7 +274,9 @@ def _trend(spark: SparkSession, args: Namespace) -> None:
     trends.export_trend(_warehouse(spark, args), args.target, *series, args.start, args.end)
 
 
-@_command("place-products", _TABLES, _switch("--train", "learn the model afresh instead of using the stored one"), _OUTPUT)
+@_command(
+    "place-products", _TABLES, _switch("--train", "learn the model afresh instead of using the stored one"), _OUTPUT
+)
 def _place_products(spark: SparkSession, args: Namespace) -> None:
     """Predict each product's top-level category from its name."""
     data = Dataset(spark, args.tables)
@@ -276,7 +284,9 @@ def _place_products(spark: SparkSession, args: Namespace) -> None:
     _show(job(_warehouse(spark, args), data.table("products"), data.dim_category()), args.output)
 
 
-@_command("score-quotes", _TABLES, _switch("--train", "learn the model afresh instead of using the stored one"), _OUTPUT)
+@_command(
+    "score-quotes", _TABLES, _switch("--train", "learn the model afresh instead of using the stored one"), _OUTPUT
+)
 def _score_quotes(spark: SparkSession, args: Namespace) -> None:
     """Score how likely each quote is to be wrong."""
     warehouse, data = _warehouse(spark, args), Dataset(spark, args.tables)
@@ -286,14 +296,24 @@ def _score_quotes(spark: SparkSession, args: Namespace) -> None:
         _show(learning.score_quotes(warehouse, data.quotes()), args.output)
 
 
-@_command("stream", _argument("job", "what to keep current", choices=QUOTE_STREAMS), _argument("inbox", "folder in which Parquet files of quotes land"), _EVERY)
+@_command(
+    "stream",
+    _argument("job", "what to keep current", choices=QUOTE_STREAMS),
+    _argument("inbox", "folder in which Parquet files of quotes land"),
+    _EVERY,
+)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on arriving quotes."""
     quotes = stream_inbox(spark, args.inbox, SCHEMAS["price_quotes"])
     QUOTE_STREAMS[args.job](_warehouse(spark, args), quotes, args.every).awaitTermination()
 
 
-@_command("stream-corrections", _argument("quotes", "inbox of quotes"), _argument("corrections", "inbox of corrections"), _EVERY)
+@_command(
+    "stream-corrections",
+    _argument("quotes", "inbox of quotes"),
+    _argument("corrections", "inbox of corrections"),
+    _EVERY,
+)
 def _stream_corrections(spark: SparkSession, args: Namespace) -> None:
     """Pair arriving corrections with the quotes they fix."""
     quotes = stream_inbox(spark, args.quotes, SCHEMAS["price_quotes"])

@@ -44,8 +44,8 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The field's text without its outer quotes and with doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def null_if_missing(text: Column) -> Column:

@@ -29,7 +29,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     if distinct_count <= clusters:
         centres = [list(row) for row in profiles.select(*point).distinct().collect()]
     else:
-        points = in_stable_order(profiles, row_count, "product_id").select(array_to_vector(F.array(*point)).alias("features"))
+        points = in_stable_order(profiles, row_count, "product_id").select(
+            array_to_vector(F.array(*point)).alias("features")
+        )
         centres = _fit_centres(points, clusters, seed)
     distances = F.array(
         *(sum((axis - place) ** 2 for axis, place in zip(point, centre)) for centre in sorted(centres, key=_volatility))

@@ -37,7 +37,9 @@ def forecast_levels(
     for memory in memories:
         level = median_of_array(F.slice("latest", 1, memory))
         error = round_half_even(F.avg(F.abs(level - median_of_array(F.col("coming")))), 6)
-        candidates.append(F.struct(error.alias("error"), F.lit(memory).alias("memory"), F.max_by(level, "dt").alias("level")))
+        candidates.append(
+            F.struct(error.alias("error"), F.lit(memory).alias("memory"), F.max_by(level, "dt").alias("level"))
+        )
     return (
         replayed.groupBy("category_id")
         .agg(F.array_min(F.array(*candidates))["level"].alias("forecast"), F.count("*").alias("value_count"))

@@ -53,7 +53,10 @@ def fit_names(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
     entries = F.array(*map(evidence, sorted(label_totals))).cast("array<struct<label: bigint, evidence: bigint>>")
     return (
         counts.groupBy("gram")
-        .agg(F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("label_id", "count"))).alias("by_label"))
+        .agg(
+            F.sum("count").alias("total"),
+            F.map_from_entries(F.collect_list(F.struct("label_id", "count"))).alias("by_label"),
+        )
         .select("gram", F.map_from_entries(entries).alias("evidence"))
     )
 

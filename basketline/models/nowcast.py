@@ -23,7 +23,9 @@ def online_inflation(quotes: DataFrame) -> DataFrame:
         .withColumns({"category_id": top_category_id(F.col("category_id")), "month_start": month_start(F.col("dt"))})
         .select(*keys, "price")
     )
-    medians = Groups.of(priced, *keys).with_median("median", F.col("price")).rows.groupBy(*keys).agg(F.max("median").alias("median"))
+    medians = Groups.of(priced, *keys).with_median("median", F.col("price")).rows.groupBy(*keys).agg(
+        F.max("median").alias("median")
+    )
     months = Window.partitionBy("category_id", "product_id").orderBy("month_start")
     follows_on = F.add_months(F.lag("month_start").over(months), 1) == F.col("month_start")
     return (

@@ -59,7 +59,9 @@ def any_genuine() -> Column:
 def hold_jumps(prices: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
     """Mark upward jumps ``is_held``, or ``is_released`` if the price ``is_genuine``."""
     is_jump, is_genuine = is_upward_jump(factor), F.col("is_genuine")
-    return with_previous_price(prices).withColumns({"is_held": is_jump & ~is_genuine, "is_released": is_jump & is_genuine})
+    return with_previous_price(prices).withColumns(
+        {"is_held": is_jump & ~is_genuine, "is_released": is_jump & is_genuine}
+    )
 
 
 def reviews_of_unknown_quotes(reviews: DataFrame, quotes: DataFrame) -> DataFrame:

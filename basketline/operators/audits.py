@@ -40,7 +40,9 @@ def quality_metrics(quotes: DataFrame, flagged: DataFrame) -> DataFrame:
         F.count("*").alias("priced_products"), F.count_if("is_abnormal").alias("abnormal_prices")
     )
     normal = flagged.where(~F.col("is_abnormal")).select("dt", "product_id")
-    filled = fill_gaps(normal, until=last_day(flagged)).groupBy("dt").agg(F.count_if("is_filled").alias("filled_prices"))
+    filled = fill_gaps(normal, until=last_day(flagged)).groupBy("dt").agg(
+        F.count_if("is_filled").alias("filled_prices")
+    )
     calendar = for_each_day(date_bounds(quotes), F.col("first_dt"), F.col("last_dt")).select("dt")
     return calendar.join(arrivals, "dt", "left").join(priced, "dt", "left").join(filled, "dt", "left").fillna(0)
 

@@ -25,7 +25,14 @@ def geks_index(quotes: DataFrame) -> DataFrame:
         .groupBy(month_start(F.col("dt")).alias("month"), "product_id")
         .agg(geometric_mean(price).alias("price"), F.sum(units_sold()).cast("double").alias("volume"))
     )
-    histories = product_histories(monthly.repartition("product_id"), F.col("month"), price=price, volume=volume, sales=price * volume, one=F.lit(1.0))
+    histories = product_histories(
+        monthly.repartition("product_id"),
+        F.col("month"),
+        price=price,
+        volume=volume,
+        sales=price * volume,
+        one=F.lit(1.0),
+    )
     terms = {
         "shared_products": ("one", "one"),
         "earlier_sales": ("sales", "one"),
@@ -34,7 +41,9 @@ def geks_index(quotes: DataFrame) -> DataFrame:
         "deflated_sales": ("price", "volume"),
     }
     fisher = F.sqrt(F.try_divide("repriced_sales", "earlier_sales") * F.try_divide("later_sales", "deflated_sales"))
-    pairs = materialize(outer_sums(histories, "history", "history", terms).select("left_at", "right_at", fisher.alias("fisher")))
+    pairs = materialize(
+        outer_sums(histories, "history", "history", terms).select("left_at", "right_at", fisher.alias("fisher"))
+    )
     from_first = pairs.where(F.col("left_at") == pairs.agg(F.min("left_at")).scalar()).select(
         F.col("right_at").alias("left_at"), F.col("fisher").alias("first_leg")
     )

@@ -40,7 +40,9 @@ def quote_count() -> Column:
     return F.count("*").alias("quote_count")
 
 
-def daily_prices(quotes: DataFrame, *aggregates: Column, rule: str = "geometric", by: Sequence[Column | str] = ()) -> DataFrame:
+def daily_prices(
+    quotes: DataFrame, *aggregates: Column, rule: str = "geometric", by: Sequence[Column | str] = ()
+) -> DataFrame:
     """One ``price`` per day and product (and ``by``) from the valid quotes, with any further ``aggregates``."""
     return valid_quotes(quotes).groupBy(*by, "dt", "product_id").agg(merged_price(rule).alias("price"), *aggregates)
 

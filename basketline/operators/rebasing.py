@@ -20,14 +20,17 @@ def yearly_comparisons(prices: DataFrame, can_be_base: Column | None = None) ->
     eligible = F.lit(True) if can_be_base is None else can_be_base
     days = prices.groupBy("dt").agg(F.bool_or(eligible).alias("eligible"))
     year_base = F.min(F.when(F.col("eligible"), F.col("dt"))).over(Window.partitionBy(F.year("dt")))
+    earlier_base = F.max("base").over(by_day().rowsBetween(Window.unboundedPreceding, -1))
     based = days.withColumn("base", F.when(F.col("dt") == year_base, F.col("dt"))).select(
         "dt",
         F.max("base").over(by_day()).alias("own"),
-        F.when(F.col("base").isNotNull(), F.max("base").over(by_day().rowsBetween(Window.unboundedPreceding, -1))).alias("link"),
+        F.when(F.col("base").isNotNull(), earlier_base).alias("link"),
         (F.count("base").over(by_day()) - 1).alias("links_needed"),
     )
     comparisons = based.unpivot(["dt", "links_needed"], ["own", "link"], "role", "base_date").dropna()
-    return materialize(comparisons.select("dt", "base_date", (F.col("role") == "link").alias("is_link"), "links_needed"))
+    return materialize(
+        comparisons.select("dt", "base_date", (F.col("role") == "link").alias("is_link"), "links_needed")
+    )
 
 
 def yearly_base_prices(prices: DataFrame, comparisons: DataFrame, *carried: str) -> DataFrame:

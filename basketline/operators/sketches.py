@@ -30,7 +30,10 @@ def distinct_coverage(quotes: DataFrame, precision_bits: int = 15) -> DataFrame:
 
     The totals merge the HyperLogLog sketches of the finest level. At 15 bits the standard error is 0.6%.
     """
-    sources = {"product_count": F.col("product_id"), "shop_count": F.when(F.isnotnull("shop_id"), F.xxhash64("shop_id"))}
+    sources = {
+        "product_count": F.col("product_id"),
+        "shop_count": F.when(F.isnotnull("shop_id"), F.xxhash64("shop_id")),
+    }
     finest = (
         valid_quotes(quotes)
         .groupBy(month_start(F.col("dt")).alias("month_start"), platform_or_unknown())

@@ -43,7 +43,9 @@ def sync_plan(files: DataFrame, root: str, inventory: DataFrame | None = None, l
     compared = with_stored_size(keyed, root)
     if inventory is not None:
         listed = inventory.select("object_key", F.col("size_bytes").alias("listed_bytes"))
-        compared = compared.join(listed, "object_key", "left").withColumn("stored_bytes", F.coalesce("stored_bytes", "listed_bytes"))
+        compared = compared.join(listed, "object_key", "left").withColumn(
+            "stored_bytes", F.coalesce("stored_bytes", "listed_bytes")
+        )
     status = (
         F.when(F.col("object_key").isNull(), "ignored")
         .when(is_deferred, "deferred")
@@ -53,7 +55,9 @@ def sync_plan(files: DataFrame, root: str, inventory: DataFrame | None = None, l
     return compared.select("file_path", "object_key", "size_bytes", status.alias("status"))
 
 
-def archive_files(files: DataFrame, root: str, inventory: DataFrame | None = None, limit: int | None = None) -> ArchiveReport:
+def archive_files(
+    files: DataFrame, root: str, inventory: DataFrame | None = None, limit: int | None = None
+) -> ArchiveReport:
     """Copy the ``files`` that :func:`sync_plan` finds absent or of another size. Nothing else is touched."""
     plan = materialize(sync_plan(files, root, inventory, limit))
     counts = dict(plan.groupBy("status").count().collect())
@@ -65,7 +69,9 @@ def archive_files(files: DataFrame, root: str, inventory: DataFrame | None = Non
         selected = files.where(F.col("file_path").isin([path for (path,) in pending.collect()]))
     else:
         selected = files.join(broadcast_if_small(pending, pending_count), "file_path", "left_semi")
-    report = ArchiveReport(plan, write_objects(selected.withColumn("object_key", archive_key()), root), counts.get("skip", 0))
+    report = ArchiveReport(
+        plan, write_objects(selected.withColumn("object_key", archive_key()), root), counts.get("skip", 0)
+    )
     logger.info("archive: copied %d files, skipped %d", report.copied, report.skipped)
     return report
 

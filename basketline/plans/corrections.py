@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators.amendments import apply_corrections
+from basketline.operators.calendar import distinct_days
 from basketline.operators.pricing import daily_prices, quote_count
 from basketline.scratch import materialize
 from basketline.sources.inputs import SCHEMAS
 from basketline.sources.tables import Partitioning, TableSpec
-from basketline.operators.calendar import distinct_days
 from basketline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -47,13 +47,17 @@ def merge_corrections(warehouse: Warehouse, quotes: DataFrame, corrections: Data
 
     affected = materialize(_affected_prices(quotes, logged, corrections))
     days = distinct_days(affected)
-    delivered = quotes.where(F.col("dt").isin(days)).select("quote_id", *_KEY, "price").join(affected, _KEY, "left_semi")
+    delivered = quotes.where(F.col("dt").isin(days)).select("quote_id", *_KEY, "price").join(
+        affected, _KEY, "left_semi"
+    )
     delivered = materialize(delivered)
     before = daily_prices(delivered).withColumnRenamed("price", "previous_price")
     after = daily_prices(apply_corrections(delivered, logged).join(affected, _KEY, "left_semi"), quote_count())
 
     prices = warehouse.table(CORRECTED_PRICES)
-    prices.update(lambda stored: stored.join(affected, _KEY, "left_anti").unionByName(after.join(before, _KEY, "left")), days)
+    prices.update(
+        lambda stored: stored.join(affected, _KEY, "left_anti").unionByName(after.join(before, _KEY, "left")), days
+    )
 
     base_day = prices.first_day()
     if days and base_day is not None and days[0] <= base_day:

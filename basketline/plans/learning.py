@@ -33,7 +33,9 @@ def train_error_model(warehouse: Warehouse, quotes: DataFrame, reviews: DataFram
     split = split_of(F.col("quote_id"), F.col("is_error"))
     coefficients = fit_error_model(judged.where(F.col("is_error").isNotNull()).where(split == "train"))
     entries = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
-    warehouse.table(ERROR_MODEL).replace(warehouse.spark.range(1).select(F.explode(entries).alias("feature", "coefficient")))
+    warehouse.table(ERROR_MODEL).replace(
+        warehouse.spark.range(1).select(F.explode(entries).alias("feature", "coefficient"))
+    )
     return judged.select("quote_id", split, "is_error", error_score(coefficients))
 
 

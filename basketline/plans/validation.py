@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.paths import DELIVERY
+from basketline.operators.calendar import distinct_days
 from basketline.scratch import materialize
 from basketline.sources.files import FileTable
 from basketline.sources.records import (
@@ -15,7 +16,6 @@ from basketline.sources.records import (
     with_header_layout,
 )
 from basketline.sources.tables import Partitioning, TableSpec
-from basketline.operators.calendar import distinct_days
 from basketline.sources.warehouse import Warehouse
 
 FILE_REPORT = TableSpec(
@@ -82,7 +82,9 @@ def sort_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     days = distinct_days(opened)
     is_rejected = F.col("reason").isNotNull()
     lines = quote_lines(files, opened, check_dates=True).withColumnRenamed("position", "line_no")
-    lines = materialize(lines.withColumn("line_text", F.when(is_rejected, F.col("line_text"))).drop("defect", "unreadable"))
+    lines = materialize(
+        lines.withColumn("line_text", F.when(is_rejected, F.col("line_text"))).drop("defect", "unreadable")
+    )
     warehouse.table(ACCEPTED_LINES).replace_days(lines.where(~is_rejected), days)
     warehouse.table(REJECTED_LINES).replace_days(lines.where(is_rejected), days)
     return warehouse.read(REJECTED_LINES)

@@ -51,7 +51,8 @@ counts AS (
     SELECT platform, dt, count(quote_id) AS row_count
     FROM starts JOIN ({calendar("price_quotes")}) ON dt >= first_dt LEFT JOIN price_quotes USING (platform, dt)
     GROUP BY 1, 2)
-SELECT *, avg(row_count) OVER (PARTITION BY platform ORDER BY dt ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+SELECT *,
+    avg(row_count) OVER (PARTITION BY platform ORDER BY dt ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
     if(row_count = 0, 'missing', 'thin') AS status
 FROM counts QUALIFY row_count = 0 OR row_count < usual_rows / 2"""
 

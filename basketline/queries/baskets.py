@@ -64,7 +64,8 @@ def basket_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BASKET_TURNOVER_SQL = f"""{WITH_DEFINITIONS},
 bases AS (SELECT min(dt) AS base_date, lag(min(dt)) OVER (ORDER BY min(dt)) AS previous FROM daily GROUP BY year(dt)),
-new AS (SELECT base_date, product_id, price FROM bases JOIN daily ON dt = base_date WHERE price > 0 AND previous NOT NULL),
+new AS (
+    SELECT base_date, product_id, price FROM bases JOIN daily ON dt = base_date WHERE price > 0 AND previous NOT NULL),
 old AS (SELECT base_date, product_id, price FROM bases JOIN daily ON dt = previous WHERE price > 0)
 SELECT base_date, top_category_id,
     CASE WHEN old.price IS NULL THEN 'entered' WHEN new.price IS NULL THEN 'left' ELSE 'kept' END AS movement,

@@ -78,6 +78,7 @@ SELECT category_id, dt,
         WHEN min(smoothed) OVER past - smoothed >= 1e-9 AND smoothed - min(smoothed) OVER future < 1e-9 THEN 'trough'
     END AS kind, smoothed
 FROM smooth
-WINDOW past AS (PARTITION BY category_id ORDER BY dt RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING),
-    future AS (PARTITION BY category_id ORDER BY dt RANGE BETWEEN INTERVAL 1 DAY FOLLOWING AND INTERVAL 30 DAY FOLLOWING)
+WINDOW own AS (PARTITION BY category_id ORDER BY dt),
+    past AS (own RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING),
+    future AS (own RANGE BETWEEN INTERVAL 1 DAY FOLLOWING AND INTERVAL 30 DAY FOLLOWING)
 QUALIFY kind IS NOT NULL AND count(*) OVER past >= 15 AND count(*) OVER future >= 15"""

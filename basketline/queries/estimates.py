@@ -26,7 +26,8 @@ observed AS (
     SELECT product_id, shop_id, price, sales_volume, quantile_disc(price, 0.5) OVER (PARTITION BY product_id) AS middle
     FROM valid QUALIFY shop_id IS NOT NULL AND sales_volume > 0 AND price BETWEEN middle / 4 AND middle * 4),
 centred AS (
-    SELECT product_id, ln(price) - avg(ln(price)) OVER shop AS x, ln(sales_volume) - avg(ln(sales_volume)) OVER shop AS y,
+    SELECT product_id, ln(price) - avg(ln(price)) OVER shop AS x,
+        ln(sales_volume) - avg(ln(sales_volume)) OVER shop AS y,
         price > min(price) OVER shop AS differs
     FROM observed WINDOW shop AS (PARTITION BY product_id, shop_id))
 SELECT category_id, count(*) AS observation_count, count(DISTINCT product_id) AS product_count,

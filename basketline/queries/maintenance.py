@@ -76,7 +76,8 @@ winners AS (
     QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY issued_at DESC, correction_id DESC) = 1),
 corrected AS (
     SELECT * FROM (
-        SELECT quote_id, dt, product_id, price, category_id, sales_volume FROM price_quotes ANTI JOIN winners USING (quote_id)
+        SELECT quote_id, dt, product_id, price, category_id, sales_volume
+        FROM price_quotes ANTI JOIN winners USING (quote_id)
         UNION ALL
         SELECT quote_id, w.dt, w.product_id, w.price, category_id, sales_volume
         FROM winners w LEFT JOIN price_quotes USING (quote_id) WHERE NOT withdrawn)

@@ -128,7 +128,8 @@ WHERE strftime(p.dt, '%m-%d') IN ('06-18', '11-11', '12-12') AND p.price > 0 AND
 GROUP BY p.dt, p.product_id, p.price, p.q HAVING usual_price IS NOT NULL"""
 
 
-_OFFERS = "offers AS (SELECT dt, product_id, shop_id, min(price) AS price FROM valid WHERE shop_id NOT NULL GROUP BY ALL)"
+_OFFERS = """
+offers AS (SELECT dt, product_id, shop_id, min(price) AS price FROM valid WHERE shop_id IS NOT NULL GROUP BY ALL)"""
 
 
 def shop_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:

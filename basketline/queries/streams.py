@@ -56,7 +56,8 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LATEST_PRICE_SQL = f"""{WITH_DEFINITIONS}
-SELECT product_id, shop_id, quote_id, dt, price, platform, count(*) OVER (PARTITION BY product_id, shop_id) AS quote_count
+SELECT product_id, shop_id, quote_id, dt, price, platform,
+    count(*) OVER (PARTITION BY product_id, shop_id) AS quote_count
 FROM valid WHERE shop_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY product_id, shop_id ORDER BY dt DESC, received_at DESC, quote_id DESC) = 1"""
 
@@ -92,7 +93,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_FEED_HEALTH_SQL = """
-SELECT date_trunc('hour', received_at) AS hour_start, coalesce(platform, 'unknown') AS platform, count(*) AS quote_count,
+SELECT date_trunc('hour', received_at) AS hour_start, coalesce(platform, 'unknown') AS platform,
+    count(*) AS quote_count,
     count(*) FILTER ((product_id IS NOT NULL AND price > 0 AND isfinite(price)) IS NOT TRUE) AS invalid_count,
     count(*) FILTER (received_at >= dt + INTERVAL 25 HOUR) AS late_count, min(dt) AS oldest_dt
 FROM price_quotes GROUP BY 1, 2"""
@@ -125,7 +127,8 @@ STREAM_CORRECTION_MATCH_SQL = """
 SELECT DISTINCT correction_id, c.quote_id, withdrawn, q.quote_id IS NOT NULL AS is_matched, shop_id,
     q.price AS old_price, c.price AS new_price
 FROM quote_corrections c
-LEFT JOIN price_quotes q ON q.quote_id = c.quote_id AND issued_at BETWEEN received_at AND received_at + INTERVAL 168 HOUR"""
+LEFT JOIN price_quotes q ON q.quote_id = c.quote_id
+    AND issued_at BETWEEN received_at AND received_at + INTERVAL 168 HOUR"""
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

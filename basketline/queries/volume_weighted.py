@@ -95,7 +95,8 @@ def multilateral_fisher_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MULTILATERAL_FISHER_INDEX_SQL = f"""{WITH_DEFINITIONS},
 monthly AS (
-    SELECT date_trunc('month', dt)::DATE AS month_start, product_id, exp(avg(ln(price))) AS price, sum(sales_volume) AS q
+    SELECT date_trunc('month', dt)::DATE AS month_start, product_id, exp(avg(ln(price))) AS price,
+        sum(sales_volume) AS q
     FROM sold GROUP BY 1, 2),
 ratios AS (
     SELECT a.month_start AS origin, b.month_start, {FISHER_RATIO} AS ratio

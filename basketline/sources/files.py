@@ -177,7 +177,9 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     # Spark lists files of zero bytes but does not scan them.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     files = _whole_files(scan, root)
-    empty = listed.select(_relative_path(spark, root, F.col("uri"))).join(files.select("file_path"), "file_path", "left_anti")
+    empty = listed.select(_relative_path(spark, root, F.col("uri"))).join(
+        files.select("file_path"), "file_path", "left_anti"
+    )
     return files.unionByName(empty.withColumns({"size_bytes": F.lit(0), "file_bytes": F.lit(b"")}))
 
 

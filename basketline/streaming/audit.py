@@ -72,7 +72,9 @@ def _issue_days_affected(batch: DataFrame, reach: timedelta) -> set[date]:
 def _paired(corrections: DataFrame, quotes: DataFrame, reach: timedelta) -> DataFrame:
     # Corrections are the small side. Filtering by them first spares the quotes a shuffle.
     named = quotes.join(corrections, "quote_id", "left_semi")
-    in_time = F.coalesce(F.col("issued_at").between(F.col("received_at"), F.col("received_at") + F.lit(reach)), F.lit(False))
+    in_time = F.coalesce(
+        F.col("issued_at").between(F.col("received_at"), F.col("received_at") + F.lit(reach)), F.lit(False)
+    )
     return corrections.join(named, "quote_id", "left").withColumns(
         {"is_matched": in_time, **{name: F.when(in_time, F.col(name)) for name in ("shop_id", "old_price")}}
     )

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketline.functions.quotes import is_late, is_valid_quote, platform_or_unknown
+from basketline.operators.calendar import distinct_days
 from basketline.operators.pricing import quote_count
 from basketline.scratch import materialize
 from basketline.session import session_settings
 from basketline.sources.inputs import QUOTE_COLUMNS
 from basketline.sources.tables import Partitioning, TableSpec
-from basketline.operators.calendar import distinct_days
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.runner import start_job
 
-DISTINCT_QUOTES = TableSpec("distinct_quotes", f"{QUOTE_COLUMNS}, copies BIGINT", Partitioning.MONTH, ("dt", "quote_id"))
+DISTINCT_QUOTES = TableSpec(
+    "distinct_quotes", f"{QUOTE_COLUMNS}, copies BIGINT", Partitioning.MONTH, ("dt", "quote_id")
+)
 FEED_HEALTH = TableSpec(
     "feed_health",
     "hour_start TIMESTAMP_NTZ, platform STRING, quote_count BIGINT, invalid_count BIGINT, late_count BIGINT, "

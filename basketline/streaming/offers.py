@@ -20,7 +20,8 @@ CURRENT_PRICES = TableSpec(
     order=_OFFER,
 )
 LAST_RECEIVED = TableSpec(
-    "last_received_quotes", "product_id BIGINT, shop_id STRING, received_at TIMESTAMP_NTZ, quote_id BIGINT, price DOUBLE"
+    "last_received_quotes",
+    "product_id BIGINT, shop_id STRING, received_at TIMESTAMP_NTZ, quote_id BIGINT, price DOUBLE",
 )
 JUMP_ALERTS = TableSpec(
     "jump_alerts",

@@ -32,7 +32,10 @@ def start_job(
 
 
 def replay(
-    job: Callable[..., StreamingQuery], warehouse: Warehouse, tables: Sequence[tuple[DataFrame, str]], deliveries: int = 3
+    job: Callable[..., StreamingQuery],
+    warehouse: Warehouse,
+    tables: Sequence[tuple[DataFrame, str]],
+    deliveries: int = 3,
 ) -> None:
     """Backfill a streaming job from stored ``tables``, each given with its column of arrival times.
 
@@ -54,7 +57,8 @@ class _Inbox:
         self._waiting, self._inbox = scratch_path(self._spark, "waiting"), scratch_path(self._spark, "inbox")
         first, last = (rows.agg(bound(arrival)).scalar() for bound in (F.min, F.max))
         elapsed, span = (F.timestamp_diff("SECOND", first, moment) for moment in (F.col(arrival), last))
-        rows.withColumn("delivery", F.floor(elapsed * deliveries / (span + 1))).write.parquet(self._waiting, partitionBy="delivery")
+        numbered = rows.withColumn("delivery", F.floor(elapsed * deliveries / (span + 1)))
+        numbered.write.parquet(self._waiting, partitionBy="delivery")
         HadoopPath(self._spark, self._inbox).make_folder()
         self.stream = stream_inbox(self._spark, self._inbox, rows.schema)
 

@@ -104,7 +104,9 @@ def _quotes(draw: random.Random) -> list[dict]:
                         "platform": rarely("店铺" if shop == "店" and dt > DAYS[3] else "web", None, "Web", "unknown"),
                         "shop_id": rarely(shop, None, ""),
                         "sales_volume": rarely(draw.randint(1, 30), None, 0, -2),
-                        "received_at": due + rarely(timedelta(hours=-draw.randint(1, 3)), timedelta(0), timedelta(days=12)),
+                        "received_at": due + rarely(
+                            timedelta(hours=-draw.randint(1, 3)), timedelta(0), timedelta(days=12)
+                        ),
                     }
                 )
     for row in rows:
@@ -113,7 +115,9 @@ def _quotes(draw: random.Random) -> list[dict]:
     # The very first and the very last day have no usable price, and one hour exists only without a time zone.
     rows += [{**rows[0], "dt": dt, "price": None} for dt in (DAYS[0] - timedelta(days=2), DAYS[-1] + timedelta(days=2))]
     rows.append({**rows[0], "dt": date(2026, 3, 7), "received_at": datetime(2026, 3, 8, 2, 30)})
-    rows += [{**row, "received_at": row["received_at"] + timedelta(days=draw.choice([0, 3, 400]))} for row in rows[::40]]
+    rows += [
+        {**row, "received_at": row["received_at"] + timedelta(days=draw.choice([0, 3, 400]))} for row in rows[::40]
+    ]
     draw.shuffle(rows)
     return [{"quote_id": number, **row} for number, row in enumerate(rows, 1)]
 
@@ -141,7 +145,9 @@ def _reviews(draw: random.Random, quotes: list[dict]) -> list[tuple]:
     suspicious = [row["quote_id"] for row in quotes if (row["price"] or 0) > 60]
     judged = [*suspicious, *suspicious[::2], *range(1, 60), -5, -5]
     moments = [datetime(2025, 6, 1), datetime(2028, 1, 1)]
-    return [(number, quote, draw.choice([True, False, None]), draw.choice(moments)) for number, quote in enumerate(judged)]
+    return [
+        (number, quote, draw.choice([True, False, None]), draw.choice(moments)) for number, quote in enumerate(judged)
+    ]
 
 
 def _files() -> dict[str, bytes]:
@@ -177,7 +183,8 @@ def _files() -> dict[str, bytes]:
         "null,食品,1000000,1,1,\n1000000,米,1010001,3,0.4,1\n1000000,米,1010001,3,0.1,1\n1000000,油,1010002,x,0.2,1\n",
         "a/products.csv": "product_id,category_id,name,weight,price,change_count\r\n"
         f"1,1010001,甲,0.75,9,\r\n2,1010001,乙,0.25,20,1.0\r\n{LONG_ID},1010001,长,0.5,1,0\r\n3,1010002,丙,1,,0\r\n",
-        "b/products.csv": "product_id,category_id,name,weight,price,change_count\n1,1010001,甲,0.5,9,0\n2,1010001,乙,重,1,0\n",
+        "b/products.csv": "product_id,category_id,name,weight,price,change_count\n"
+        "1,1010001,甲,0.5,9,0\n2,1010001,乙,重,1,0\n",
         "c/products.csv": "product_id,category_id,name\n1,1010001,甲\n",
         "a/daily_price/daily_prices_20250517.csv": "\n".join(first_day) + "\n",
         "b/daily_price/daily_prices_20250517.csv": f"{header}\n1,2010001,另一家,10,2025-05-17\n",

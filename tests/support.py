@@ -65,7 +65,9 @@ def quotes_frame(spark: SparkSession, quotes: Iterable[dict]) -> DataFrame:
     return frame(spark, "price_quotes", numbered(quotes))
 
 
-def prices_frame(spark: SparkSession, histories: dict[int, Sequence[float | None]], first: date = FIRST_DAY) -> DataFrame:
+def prices_frame(
+    spark: SparkSession, histories: dict[int, Sequence[float | None]], first: date = FIRST_DAY
+) -> DataFrame:
     """Daily prices from each product's prices on consecutive days; ``None`` is a day without one."""
     rows = [
         (first + timedelta(days=offset), product_id, price)
@@ -84,6 +86,14 @@ def write_tables(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write files beneath ``folder``; text is encoded as GBK."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content if isinstance(content, bytes) else content.encode("gbk"))
+    return str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
@@ -108,7 +118,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(rows, key=lambda row: [rank(row[place]) for place in order])
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence], within: float = 2e-8) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence], within: float = 2e-8
+) -> None:
     """The same rows in any order. Floats may differ by ``within`` or by a billionth of their size."""
 
     def same(found: object, wanted: object) -> bool:
