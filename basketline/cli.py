@@ -76,7 +76,7 @@ _OUTPUT = _argument("--output", "write all rows to this new Parquet folder inste
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if args.warehouse is None and args.database is None:
         raise SystemExit(f"{args.command} needs --warehouse or --database")
-    return Warehouse(spark, args.warehouse, args.database)
+    return Warehouse(spark, args.warehouse, args.database, args.day_partitions)
 
 
 def _show(rows: DataFrame, output: str | None = None) -> None:
@@ -344,6 +344,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="basketline", description="Daily price indices from online shop quotes.")
     parser.add_argument("--warehouse", help="folder of the stored tables")
     parser.add_argument("--database", help="catalog database in which the tables are registered")
+    parser.add_argument("--day-partitions", action="store_true", help="partition new tables by day, not by month")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in _COMMANDS.items():

@@ -33,7 +33,8 @@ class HadoopPath:
         return self._fs.exists(self._path)
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files beneath this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
@@ -53,13 +54,6 @@ class HadoopPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Create a new subfolder that is removed when the Spark application ends."""
-        folder = HadoopPath(self.spark, join_uri(self.uri, f"{prefix}-{uuid.uuid4().hex}"))
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return self._fs.makeQualified(folder._path).toString()
-
     def move_to(self, target: str) -> None:
         """Rename to ``target``, which must not exist yet."""
         destination = self._class("Path")(target)
@@ -101,3 +95,17 @@ class HadoopPath:
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         self._class("FileContext").getFileContext(self._fs.getUri(), self._conf).rename(draft, self._path, options)
+
+
+class TemporaryFolder(HadoopPath):
+    """A newly made subfolder of ``parent``, removed on request or when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, join_uri(parent, f"basketline-{uuid.uuid4().hex}"))
+        self.uri = self._fs.makeQualified(self._path).toString()
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

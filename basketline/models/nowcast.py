@@ -62,6 +62,26 @@ def nowcast(quotes: DataFrame, official: DataFrame, min_rows: int = MIN_TRAINING
     )
 
 
+def nowcast_errors(predictions: DataFrame, official: DataFrame) -> DataFrame:
+    """Per category the mean absolute error of :func:`nowcast` against the final official figures.
+
+    Beside it stand the errors of taking the online figure as it is and of predicting no change.
+    """
+    final = (
+        official.where(F.col("mom_index").isNotNull())
+        .groupBy("category_id", F.col("ref_month").alias("month_start"))
+        .agg(F.max_by("mom_index", "released_on").alias("final_mom"))
+    )
+    guesses = {"nowcast_error": F.col("predicted_mom"), "online_error": F.col("online_mom"), "no_change_error": 100}
+    errors = (F.avg(F.abs(guess - F.col("final_mom"))).alias(name) for name, guess in guesses.items())
+    return (
+        predictions.where(F.col("predicted_mom").isNotNull())
+        .join(final, ["category_id", "month_start"])
+        .groupBy("category_id")
+        .agg(F.count("*").alias("month_count"), *errors)
+    )
+
+
 def _known_figures(official: DataFrame, online: DataFrame) -> DataFrame:
     """Each released figure once for every later ``month_start`` at whose end it was the current revision."""
     released = month_start(F.col("released_on"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from basketline.functions.aggregates import sum_where
 from basketline.functions.numbers import is_finite
-from basketline.functions.quotes import is_valid_quote, top_category_id
+from basketline.functions.paths import DELIVERY, feed_name
+from basketline.functions.quotes import is_late, is_valid_quote, top_category_id
 from basketline.operators.basket import base_prices
 from basketline.operators.calendar import by_day, date_bounds, for_each_day, last_day
 from basketline.operators.gaps import fill_gaps
@@ -29,6 +30,34 @@ def rows_loaded(quotes: DataFrame) -> DataFrame:
     )
 
 
+def file_deliveries(files: DataFrame) -> DataFrame:
+    """Per calendar day the daily files that came, how many of them late, and how many feeds sent none.
+
+    A feed is expected to deliver from its first to its last day. No file content is read.
+    """
+    dated = files.select(
+        feed_name().alias("feed"), DELIVERY.day().alias("dt"), F.col("modified_at").alias("received_at")
+    )
+    delivered = (
+        dated.where(F.col("dt").isNotNull())
+        .groupBy("feed", "dt")
+        .agg(F.count("*").alias("files"), F.count_if(is_late()).alias("late_files"))
+    )
+    spans = delivered.groupBy("feed").agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    return (
+        for_each_day(spans, F.col("first_dt"), F.col("last_dt"))
+        .join(delivered, ["feed", "dt"], "left")
+        .fillna(0)
+        .groupBy("dt")
+        .agg(
+            F.count("*").alias("expected_feeds"),
+            F.count_if(F.col("files") == 0).alias("silent_feeds"),
+            F.sum("files").alias("file_count"),
+            F.sum("late_files").alias("late_files"),
+        )
+    )
+
+
 def quality_metrics(quotes: DataFrame, flagged: DataFrame) -> DataFrame:
     """Per calendar day the quotes that came in, and how many of the ``flagged`` prices were abnormal or filled."""
     arrivals = quotes.groupBy("dt").agg(

@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def broadcast_calendar(per_day: DataFrame) -> DataFrame:
+    """Broadcast a table with a fixed number of narrow rows per day or month: a century is 36,525 days."""
+    return F.broadcast(per_day)
+
+
 def by_day() -> WindowSpec:
     """Date order over a table with one row per day."""
     return Window.orderBy("dt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.numbers import percent_of, round_half_even
 from basketline.operators.basket import match_basket
-from basketline.operators.calendar import priced_days
+from basketline.operators.calendar import broadcast_calendar, priced_days
 from basketline.operators.screening import with_previous_price
 
 POINT_PLACES = 8
@@ -40,7 +40,7 @@ def top_movers(prices: DataFrame, weights: DataFrame, count: int = 10) -> DataFr
     by_size = Window.partitionBy("dt").orderBy(F.abs("points").desc(), "product_id")
     return (
         with_previous_price(matched)
-        .join(F.broadcast(days), "dt")
+        .join(broadcast_calendar(days), "dt")
         .withColumn("points", points)
         .where((F.col("previous_dt") == F.col("previous_day")) & (F.col("points") != 0))
         .withColumn("place", F.row_number().over(by_size))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from basketline.functions.aggregates import small_median
 from basketline.functions.numbers import percent_of
 from basketline.functions.quotes import top_category_id
-from basketline.operators.calendar import date_bounds, days_around, distinct_days, for_each_day, product_history
+from basketline.operators.calendar import (
+    broadcast_calendar,
+    date_bounds,
+    days_around,
+    distinct_days,
+    for_each_day,
+    product_history,
+)
 from basketline.operators.gaps import MAX_FILLED_DAYS
 from basketline.operators.pricing import positive_prices
 from basketline.operators.screening import with_previous_price
@@ -115,7 +122,7 @@ def promotion_measures(
     )
     # Named in a filter, the days reach the scan, and other days' quotes are never merged.
     near = prices.where(F.col("dt").isin(distinct_days(lookbacks)))
-    paired = positive_prices(near).join(F.broadcast(lookbacks), "dt")
+    paired = positive_prices(near).join(broadcast_calendar(lookbacks), "dt")
 
     days_before = F.datediff("promo_dt", "dt")
     on_day, in_run_up, usual = days_before == 0, days_before.between(1, run_up_days), days_before > run_up_days

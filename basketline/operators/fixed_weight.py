@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.aggregates import sum_where, weighted_mean
 from basketline.functions.quotes import is_late
+from basketline.operators.amendments import apply_corrections
 from basketline.operators.basket import as_base, base_prices, build_basket, match_basket, merge_entries
 from basketline.operators.calendar import first_day, product_history
 from basketline.operators.cleaning import valid_quotes
@@ -194,6 +195,19 @@ def index_before_and_after_late_quotes(quotes: DataFrame, weights: DataFrame) ->
     )
 
 
+def index_before_and_after_corrections(quotes: DataFrame, corrections: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each day's index from the quotes as delivered and as corrected, and the ``revision`` in points.
+
+    Each has its own base day, so a corrected base price revises every day.
+    """
+    delivered, corrected = (
+        overall_index(daily_prices(version), weights).select("dt", F.col("index_value").alias(name))
+        for name, version in (("delivered_index", quotes), ("corrected_index", apply_corrections(quotes, corrections)))
+    )
+    revision = F.col("corrected_index") - F.col("delivered_index")
+    return delivered.join(corrected, "dt", "full").withColumn("revision", revision)
+
+
 def trimmed_index(prices: DataFrame, weights: DataFrame, trim: float = 0.1) -> DataFrame:
     """A core index without the ``trim`` share of weight at each end of a day's price relatives.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketline.functions.aggregates import geometric_mean
 from basketline.functions.dates import month_start
 from basketline.functions.quotes import units_sold
+from basketline.operators.calendar import broadcast_calendar
 from basketline.operators.cleaning import traded_quotes
 from basketline.operators.outer_sums import outer_sums, product_histories
 from basketline.operators.pricing import positive_prices
@@ -49,7 +50,7 @@ def geks_index(quotes: DataFrame) -> DataFrame:
     )
     route = F.col("first_leg") * F.col("fisher")
     return (
-        pairs.join(F.broadcast(from_first), "left_at", "left")
+        pairs.join(broadcast_calendar(from_first), "left_at", "left")
         .groupBy(F.date_from_unix_date("right_at").alias("month_start"))
         .agg((geometric_mean(route) * 100).alias("index_value"), F.count(route).alias("link_months"))
     )

@@ -9,6 +9,7 @@ from basketline.functions.aggregates import first_non_null, geometric_mean, weig
 from basketline.functions.fields import null_if_missing
 from basketline.functions.numbers import PRICE_PLACES, round_half_even
 from basketline.functions.quotes import units_sold
+from basketline.operators.calendar import broadcast_calendar
 from basketline.operators.cleaning import traded_quotes, valid_quotes
 
 MERGE_RULES = ("geometric", "plain", "volume")
@@ -96,7 +97,7 @@ def consumption_weights(prices: DataFrame) -> DataFrame:
     per_day = sales.groupBy("dt").agg(
         F.sum("sales_amount").alias("day_amount"), F.sum("sales_volume").alias("day_volume")
     )
-    return sales.join(F.broadcast(per_day), "dt").select(
+    return sales.join(broadcast_calendar(per_day), "dt").select(
         *sales.columns,
         F.try_divide("sales_amount", "day_amount").alias("amount_weight"),
         F.try_divide("sales_volume", "day_volume").alias("volume_weight"),

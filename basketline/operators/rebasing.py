@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.operators.basket import as_base, merge_entries
-from basketline.operators.calendar import by_day, distinct_days
+from basketline.operators.calendar import broadcast_calendar, by_day, distinct_days
 from basketline.operators.fixed_weight import index_by
 from basketline.scratch import materialize
 
@@ -40,7 +40,7 @@ def yearly_base_prices(prices: DataFrame, comparisons: DataFrame, *carried: str)
 
 def match_yearly(prices: DataFrame, comparisons: DataFrame, baskets: DataFrame) -> DataFrame:
     """Join each price to the ``baskets`` row of every base that its day is compared with."""
-    dated = prices.join(F.broadcast(comparisons.select("dt", "base_date")), "dt")
+    dated = prices.join(broadcast_calendar(comparisons.select("dt", "base_date")), "dt")
     return dated.join(baskets, ["base_date", "product_id"])
 
 
@@ -82,7 +82,7 @@ def yearly_turnover(prices: DataFrame, weights: DataFrame) -> DataFrame:
     movement = F.when(F.bool_and(is_new), "entered").when(F.bool_or(is_new), "kept").otherwise("left")
     return (
         yearly_base_prices(prices, comparisons)
-        .join(F.broadcast(rebases), "base_date")
+        .join(broadcast_calendar(rebases), "base_date")
         .groupBy("dt", "product_id")
         .agg(movement.alias("movement"))
         .join(merge_entries(weights, "top_category_id"), "product_id")

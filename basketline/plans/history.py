@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators.amendments import any_genuine, apply_corrections, apply_verdicts, reviews_still_valid
-from basketline.operators.calendar import last_day
+from basketline.operators.calendar import broadcast_calendar, last_day
 from basketline.operators.gaps import fill_gaps
 from basketline.operators.pricing import first_category, traded_prices
 from basketline.operators.rebasing import chain_years, match_yearly, yearly_base_prices, yearly_comparisons
@@ -60,7 +60,7 @@ def linked_indices(screened: DataFrame, products: DataFrame, categories: DataFra
     matched = match_yearly(filled, comparisons, yearly_base_prices(accepted, comparisons, "sales_volume"))
     counted = matched.withColumn("filled_count", F.col("is_filled").cast("bigint"))
     levels = all_levels(counted, products, categories, counters=["filled_count"])
-    compared = levels.join(F.broadcast(comparisons), ["dt", "base_date"])
+    compared = levels.join(broadcast_calendar(comparisons), ["dt", "base_date"])
     return chain_years(compared, FORMULAS, SERIES_KEYS).withColumnRenamed("base_sales", "total_weight")
 
 
@@ -78,4 +78,4 @@ def rebuild_history(
     warehouse.table(HISTORY).replace(linked_indices(screened, products, categories))
     history = warehouse.read(HISTORY)
     outcome = HISTORY_PUBLICATION.publish(warehouse, history.where(F.col("index_level") == "overall"))
-    return history.join(F.broadcast(outcome.series.select("dt", "blocked")), "dt")
+    return history.join(broadcast_calendar(outcome.series.select("dt", "blocked")), "dt")

@@ -22,6 +22,23 @@ SELECT dt, row_number() OVER (ORDER BY dt)::INT AS file_no, input_rows, loaded_r
 FROM files"""
 
 
+def daily_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day how many daily files came, how many came late, and how many feeds sent none."""
+    return audits.file_deliveries(Dataset(spark, data_dir).table("source_files"))
+
+
+DAILY_FILE_DELIVERIES_SQL = rf"""
+WITH dated AS (
+    SELECT split_part(file_path, '/', 1) AS feed, modified_at,
+        try_strptime(regexp_extract(file_path, '/daily_price/daily_prices_([0-9]{{8}})\.csv$', 1), '%Y%m%d')::DATE AS dt
+    FROM source_files),
+spans AS (SELECT feed, min(dt) AS first_dt, max(dt) AS last_dt FROM dated GROUP BY feed)
+SELECT dt, count(DISTINCT feed) AS expected_feeds, count(*) - count(modified_at) AS silent_feeds,
+    count(modified_at) AS file_count, count(*) FILTER (modified_at >= dt + INTERVAL 25 HOUR) AS late_files
+FROM spans JOIN ({calendar("dated")}) ON dt BETWEEN first_dt AND last_dt LEFT JOIN dated USING (feed, dt)
+GROUP BY dt"""
+
+
 def daily_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return per day how many rows came in and how many were valid, abnormal and filled."""
     return quality.record_quality(trial_warehouse(spark), Dataset(spark, data_dir).quotes())

@@ -1,17 +1,21 @@
 """A folder of input tables, with the few derivations that most queries start from."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketline.filesystem import HadoopPath
 from basketline.operators.basket import match_basket, sku_weights
 from basketline.operators.cleaning import clean_categories, clean_products
 from basketline.operators.fixed_weight import price_index_daily
 from basketline.operators.pricing import daily_prices, first_category, traded_prices
 from basketline.scratch import scratch_path
-from basketline.sources.inputs import read_input
+from basketline.sources.inputs import input_path, read_input
 from basketline.sources.warehouse import Warehouse
 
+_ONE_SPLIT_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -28,9 +32,11 @@ class Dataset:
         return self.table("price_quotes")
 
     def files(self) -> DataFrame:
-        """The delivered files, spread over all cores: they compress so well that a scan gets few tasks."""
-        files, cores = self.table("source_files"), self.spark.sparkContext.defaultParallelism
-        return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
+        """The delivered files. They compress so well that a small table is spread over the cores first."""
+        files = self.table("source_files")
+        if HadoopPath(self.spark, input_path(self.data_dir, "source_files")).size() > _ONE_SPLIT_BYTES:
+            return files
+        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
 
     def dim_product(self) -> DataFrame:
         return clean_products(self.table("products"))
@@ -55,6 +61,7 @@ class Dataset:
         return price_index_daily(match_basket(self.prices(), self.weights(), "top_category_id"), self.dim_category())
 
 
-def trial_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse that lasts as long as the application."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+def trial_warehouse(spark: SparkSession, in_catalog: bool = False) -> Warehouse:
+    """A new, empty warehouse whose files last as long as the application, optionally as a new database."""
+    database = f"basketline_trial_{uuid.uuid4().hex}" if in_catalog else None
+    return Warehouse(spark, scratch_path(spark, "warehouse"), database)

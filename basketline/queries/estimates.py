@@ -64,6 +64,21 @@ SELECT online.*, coalesce(n, 0) AS training_rows,
 FROM online LEFT JOIN lines USING (month_start)"""
 
 
+def nowcast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each category's predictions came to the final official figures, beside two naive guesses."""
+    return nowcast.nowcast_errors(cpi_nowcast(spark, data_dir), Dataset(spark, data_dir).table("official_cpi"))
+
+
+NOWCAST_ACCURACY_SQL = f"""
+WITH final AS (
+    SELECT category_id, ref_month AS month_start, arg_max(mom_index, released_on) AS actual
+    FROM official_cpi GROUP BY 1, 2)
+SELECT category_id, count(*) AS month_count, avg(abs(predicted_mom - actual)) AS nowcast_error,
+    avg(abs(online_mom - actual)) AS online_error, avg(abs(100 - actual)) AS no_change_error
+FROM ({CPI_NOWCAST_SQL}) JOIN final USING (category_id, month_start)
+WHERE predicted_mom IS NOT NULL AND actual IS NOT NULL GROUP BY 1"""
+
+
 def category_index_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's index forecast for the latest two weeks from the days before, beside the actual one."""
     data = Dataset(spark, data_dir)

@@ -54,7 +54,7 @@ def load_warehouse_local(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered files to the stored overall index; return it with each day's number of entries."""
-    warehouse = trial_warehouse(spark)
+    warehouse = trial_warehouse(spark, in_catalog=True)
     refresh(warehouse, FileTable(Dataset(spark, data_dir).files()), DELIVERY)
     weights = sku_weights(warehouse.read(DIM_PRODUCT), warehouse.read(DIM_CATEGORY))
     samples = overall_index(warehouse.read(DAILY_PRICES), weights).select("dt", "sample_count")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import in_range
+from basketline.operators.fixed_weight import index_before_and_after_corrections
 from basketline.operators.reports import total_series
 from basketline.plans import corrections, daily, history, layers, reviews
 from basketline.plans.compute import store_dimensions
@@ -88,6 +89,19 @@ after AS (SELECT dt, product_id, {merged()} AS price, count(*) AS quote_count FR
 SELECT after.*, daily.price AS previous_price FROM after LEFT JOIN daily USING (dt, product_id)"""
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the corrections revise each day's overall index, to decide what to publish again."""
+    data = Dataset(spark, data_dir)
+    return index_before_and_after_corrections(data.quotes(), data.table("quote_corrections"), data.weights())
+
+
+CORRECTION_IMPACT_SQL = f"""{WITH_DEFINITIONS}, {_CORRECTED},
+after AS (SELECT dt, product_id, {merged()} AS price FROM corrected GROUP BY dt, product_id),
+revised AS (SELECT dt, {INDEX} AS corrected_index FROM ({matched("after")}) GROUP BY dt)
+SELECT dt, index_value AS delivered_index, corrected_index, corrected_index - index_value AS revision
+FROM overall FULL JOIN revised USING (dt)"""
+
+
 def reviewed_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall index after manual verdicts have dropped wrong quotes and released genuine jumps."""
     data = Dataset(spark, data_dir)

@@ -2,16 +2,19 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketline.filesystem import HadoopPath, join_uri
+from basketline.filesystem import TemporaryFolder, join_uri
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: dict[tuple[SparkSession, str], TemporaryFolder] = {}
+_folders_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints; the temporary folder only on a single machine."""
@@ -23,14 +26,20 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    return HadoopPath(spark, shared).make_temporary_folder("basketline")
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path nothing has used yet. What is written there lasts until the application ends."""
-    return join_uri(_application_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
+    """A path nothing has used yet, in a folder of this session's own that lasts until the application ends."""
+    shared = shared_folder(spark)
+    with _folders_lock:
+        if (spark, shared) not in _folders:
+            _folders[spark, shared] = TemporaryFolder(spark, shared)
+        return join_uri(_folders[spark, shared].uri, f"{label}-{uuid.uuid4().hex}")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this session's scratch folder early. DataFrames that read from it stop working."""
+    with _folders_lock:
+        for key in [key for key in _folders if key[0] is spark]:
+            _folders.pop(key).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

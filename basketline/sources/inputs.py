@@ -25,9 +25,13 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return join_uri(data_dir, f"{name}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``data_dir/NAME.parquet``. Its schema is declared, so no job runs to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(join_uri(data_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def stream_inbox(spark: SparkSession, inbox: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:

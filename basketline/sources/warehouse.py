@@ -1,13 +1,14 @@
 """The warehouse: a folder of tables, optionally registered as a catalog database."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketline.filesystem import HadoopPath
+from basketline.filesystem import HadoopPath, join_uri
 from basketline.sources.tables import CatalogTable, Partitioning, Table, TableSpec, quote_name, quote_text
 
 # The star schema of the fixed-weight index. Tables of the other jobs are defined beside those jobs.
@@ -41,9 +42,14 @@ class Warehouse:
 
     With a ``database`` name, that database and every table used are created in the session's
     catalog if absent, and ``root`` defaults to the database's location.
+
+    Changing a day of a monthly table rewrites its month. Where one day is large, set
+    ``day_partitions``: new tables then get a folder per day, and existing ones keep their layout.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, database: str | None = None, day_partitions: bool = False
+    ):
         if root is None and database is None:
             raise ValueError("a warehouse needs a root folder or a database name")
         if database is not None:
@@ -51,6 +57,7 @@ class Warehouse:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} {location}")
         self.spark = spark
         self.database = database
+        self.day_partitions = day_partitions
         self.root = str(root) if root is not None else self._database_location()
 
     def _database_location(self) -> str:
@@ -86,9 +93,19 @@ class Warehouse:
 
     def in_session(self, spark: SparkSession) -> "Warehouse":
         """The same warehouse for another session, such as the one a streaming query runs in."""
-        return Warehouse(spark, self.root, self.database)
+        return Warehouse(spark, self.root, self.database, self.day_partitions)
+
+    def _is_kept_by_day(self, spec: TableSpec) -> bool:
+        if spec.partitioning is not Partitioning.MONTH or spec.dated_by != Partitioning.DAY.value:
+            return False
+        folder = HadoopPath(self.spark, join_uri(self.root, spec.name))
+        if self.day_partitions:
+            return not folder.names(f"{Partitioning.MONTH.value}=*")
+        return bool(folder.names(f"{Partitioning.DAY.value}=*"))
 
     def _open(self, spec: TableSpec) -> Table:
+        if self._is_kept_by_day(spec):
+            spec = replace(spec, partitioning=Partitioning.DAY)
         if self.database is None:
             return Table(self.spark, self.root, spec)
         return CatalogTable(self.spark, self.root, spec, self.database)

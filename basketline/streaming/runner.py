@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketline.filesystem import HadoopPath, join_uri
-from basketline.scratch import scratch_path
+from basketline.scratch import release_scratch, scratch_path
 from basketline.sources.inputs import stream_inbox
 from basketline.sources.warehouse import Warehouse
 
@@ -21,10 +21,18 @@ def start_job(
 
     The job processes what has arrived and stops, or keeps running at the interval ``every``.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each batch comes with a session object of its own, so only its own scratch tables go.
+        try:
+            handle(warehouse.in_session(batch.sparkSession), batch, batch_id)
+        finally:
+            release_scratch(batch.sparkSession)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: handle(warehouse.in_session(batch.sparkSession), batch, batch_id))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", join_uri(warehouse.root, "_checkpoints", name))
         .trigger(**trigger)
         .start()

@@ -124,15 +124,13 @@ def test_a_folder_reads_like_a_table_of_the_same_files(spark, warehouse, tmp_pat
     assert_rows(read_whole_files(spark, folder), [(path, len(content), content) for path, content in FILES.items()])
 
 
-def test_line_order_survives_splitting_a_file(spark, warehouse, tmp_path):
+def test_line_order_survives_splitting_a_file(spark, warehouse, tmp_path, request):
     lines = [f"{number % 7},{number},{'' if number < 900 else f'名{number}'},4,\r\n" for number in range(3000)]
     content = "".join(["product_id,category_id,name,price,change_date\r\n", *lines])
     folder = write_files(tmp_path / "feed", {"daily_price/daily_prices_20250517.csv": content})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    try:
-        load_warehouse(warehouse, FileFolder(spark, folder))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    load_warehouse(warehouse, FileFolder(spark, folder))
     expected = [(day(1), number % 7, number % 7, f"名{number}", 4) for number in range(900, 907)]
     assert_rows(warehouse.read(DAILY_PRICES), expected)
 

@@ -119,7 +119,8 @@ class TestPublication:
         data_dir = request.getfixturevalue(tables)
         levels = {"total_index_trend": "'总指数'", "category_index_trend": "'类目指数'", "price_index_daily": "index_level"}
         sql = " UNION ALL ".join(
-            f"SELECT 'result/{name}.csv', count(*), min(dt), max(dt) FROM ({PRICE_INDEX_DAILY_SQL}) WHERE index_level = {level}"
+            f"SELECT 'result/{name}.csv', count(*), min(dt), max(dt) "
+            f"FROM ({PRICE_INDEX_DAILY_SQL}) WHERE index_level = {level}"
             for name, level in levels.items()
         )
         assert_rows(publish_results(spark, data_dir).where("size_bytes > 0").drop("size_bytes"), run_sql(data_dir, sql))

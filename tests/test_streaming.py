@@ -1,6 +1,7 @@
 """Streaming jobs lose and double nothing when rows come out of order or a batch is cut short."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from basketline.operators.reports import total_series
 from basketline.plans.compute import store_dimensions
 from basketline.queries import streams
 from basketline.queries.dataset import Dataset
+from basketline.scratch import materialize, shared_folder
 from basketline.sources.files import stream_whole_files
 from basketline.sources.inputs import SCHEMAS, stream_inbox
 from basketline.sources.tables import Table
@@ -99,6 +101,20 @@ def test_the_index_follows_late_quotes_and_an_earlier_base(spark, database, inbo
     expect({1: 100, 2: 200, 3: 200, 40: 300})
 
 
+def test_a_running_job_keeps_no_scratch_tables_between_batches(spark, warehouse, inbox):
+    kept, shared = materialize(spark.range(3)), Path(shared_folder(spark))
+    folders = set(shared.iterdir())
+    job = offers.alert_on_jumps(warehouse, inbox.stream, every="100 milliseconds")
+    try:
+        for number, price in enumerate((1.0, 9.0), 1):
+            inbox.deliver(quotes_frame(spark, [quote(number, 1, price, quote_id=number)]))
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert_rows(warehouse.read(offers.JUMP_ALERTS), [(2, 1, "s", 9, 1, 1, "up")])
+    assert set(shared.iterdir()) == folders and kept.count() == 3
+
+
 def test_a_late_quote_joins_two_periods_exactly_three_days_from_it(spark, warehouse, inbox):
     start, silence = datetime(2025, 3, 7), timedelta(hours=72)
     for offsets, periods in (([0, 2], [(0, 0, 1), (2, 2, 1)]), ([1], [(0, 2, 3)])):

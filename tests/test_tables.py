@@ -94,6 +94,14 @@ def test_an_update_that_stops_after_erasing_its_month_is_undone(store, monkeypat
     assert_rows(store.read(MONTHLY), [(MAY_30, 1), (MAY_31, 4), (JUNE_1, 3)])
 
 
+def test_with_day_partitions_an_update_leaves_the_other_days_files_alone(spark, store):
+    table = filled(Warehouse(spark, store.root, store.database, day_partitions=True))
+    untouched = set(table.read(MAY_30, MAY_30).inputFiles())
+    store.table(MONTHLY).update(doubled, [MAY_31])
+    assert_rows(store.read(MONTHLY), [(MAY_30, 1), (MAY_31, 4), (JUNE_1, 3)])
+    assert untouched < set(store.read(MONTHLY).inputFiles())
+
+
 def test_a_new_catalog_finds_the_files_of_an_earlier_one(spark, warehouse):
     filled(warehouse)
     Warehouse(spark, warehouse.root, "reopened").create_tables([MONTHLY])
