@@ -1,6 +1,7 @@
 """Days and months. Nothing here depends on the session's time zone."""
 
 import calendar
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -37,6 +38,15 @@ def in_range(day: Column, start: date | None, end: date | None) -> Column:
     return inside
 
 
+def on_days(day: Column, days: Collection[date]) -> Column:
+    """Whether ``day`` is one of ``days``. A mostly unbroken run is tested as a range, which scans can prune by."""
+    chosen = set(days)
+    if not chosen or 2 * len(chosen) <= (max(chosen) - min(chosen)).days:
+        return day.isin(sorted(chosen))
+    holes = [other for other in days_from(min(chosen), max(chosen)) if other not in chosen]
+    return day.between(min(chosen), max(chosen)) & ~day.isin(holes)
+
+
 def days_from(start: date, end: date) -> list[date]:
     """Every calendar day from ``start`` to ``end`` inclusive."""
     return [start + timedelta(days=offset) for offset in range((end - start).days + 1)]

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketline.functions.dates import on_days
 from basketline.operators.amendments import apply_corrections
 from basketline.operators.calendar import distinct_days
 from basketline.operators.pricing import daily_prices, quote_count
@@ -47,7 +48,7 @@ def merge_corrections(warehouse: Warehouse, quotes: DataFrame, corrections: Data
 
     affected = materialize(_affected_prices(quotes, logged, corrections))
     days = distinct_days(affected)
-    delivered = quotes.where(F.col("dt").isin(days)).select("quote_id", *_KEY, "price").join(
+    delivered = quotes.where(on_days(F.col("dt"), days)).select("quote_id", *_KEY, "price").join(
         affected, _KEY, "left_semi"
     )
     delivered = materialize(delivered)

@@ -9,6 +9,7 @@ from basketline.operators.fixed_weight import index_without_held
 from basketline.operators.pricing import daily_prices
 from basketline.plans.notices import warn_about
 from basketline.scratch import materialize
+from basketline.session import run_together
 from basketline.sources.inputs import SCHEMAS
 from basketline.sources.tables import Partitioning, TableSpec
 from basketline.sources.warehouse import Warehouse
@@ -33,8 +34,11 @@ def apply_reviews(warehouse: Warehouse, quotes: DataFrame, reviews: DataFrame, w
     Held prices and verdicts on unknown quotes are stored for follow-up.
     """
     screened = materialize(hold_jumps(daily_prices(apply_verdicts(quotes, reviews), any_genuine())))
-    warehouse.table(HELD_PRICES).replace(screened.where("is_held"))
-    warehouse.table(UNMATCHED_VERDICTS).replace(reviews_of_unknown_quotes(reviews, quotes))
-    warehouse.table(REVIEWED_INDEX).replace(index_without_held(screened, weights))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table(HELD_PRICES).replace(screened.where("is_held")),
+        lambda: warehouse.table(UNMATCHED_VERDICTS).replace(reviews_of_unknown_quotes(reviews, quotes)),
+        lambda: warehouse.table(REVIEWED_INDEX).replace(index_without_held(screened, weights)),
+    )
     warn_about(logger, "verdicts name unknown quotes", warehouse.read(UNMATCHED_VERDICTS).select("quote_id"))
     return warehouse.read(REVIEWED_INDEX)

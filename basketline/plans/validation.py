@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketline.functions.paths import DELIVERY
 from basketline.operators.calendar import distinct_days
 from basketline.scratch import materialize
+from basketline.session import run_together
 from basketline.sources.files import FileTable
 from basketline.sources.records import (
     QUOTE_FIELDS,
@@ -85,6 +86,9 @@ def sort_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     lines = materialize(
         lines.withColumn("line_text", F.when(is_rejected, F.col("line_text"))).drop("defect", "unreadable")
     )
-    warehouse.table(ACCEPTED_LINES).replace_days(lines.where(~is_rejected), days)
-    warehouse.table(REJECTED_LINES).replace_days(lines.where(is_rejected), days)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table(ACCEPTED_LINES).replace_days(lines.where(~is_rejected), days),
+        lambda: warehouse.table(REJECTED_LINES).replace_days(lines.where(is_rejected), days),
+    )
     return warehouse.read(REJECTED_LINES)

@@ -27,6 +27,8 @@ _DECODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingEr
 # The one column that all three kinds of file name in their header.
 _HEADER_WORD = "category_id"
 
+_BLOCK_LINES = 10_000
+
 
 class FileSet(Protocol):
     """Files addressed by a ``file_path`` that begins with their feed's folder."""
@@ -85,6 +87,10 @@ class FileTable:
             .select(*carried, F.posexplode(lines).alias("position", "line_text"))
             .where((F.col("position") > 0) & (F.col("line_text") != ""))
             .withColumn("position", F.col("position").cast("bigint") + 1)
+            # A file is decoded by one task, but the costlier typing of a large one is shared out.
+            .withColumn("block", F.floor(F.col("position") / _BLOCK_LINES))
+            .hint("rebalance", "file_path", "block")
+            .drop("block")
         )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketline.filesystem import HadoopPath, join_uri
-from basketline.functions.dates import in_range, month_key
+from basketline.functions.dates import in_range, month_key, on_days
 from basketline.session import listing_per_core, session_settings
 
 
@@ -75,7 +75,7 @@ class Table:
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of ``days``, for which no other partition is opened."""
-        return self._scan(self._partitions_of(days)).where(self._day().isin(*days))
+        return self._scan(self._partitions_of(days)).where(on_days(self._day(), days))
 
     def first_day(self) -> date | None:
         """The earliest stored day, found without reading later partitions."""
@@ -123,7 +123,7 @@ class Table:
             before.write.parquet(self._undo_rows, mode="overwrite")
             before = self._undo_copy()
         self._write_note({**note, "unfinished": {"partitions": partitions, "had_rows": has_rows}})
-        touched = F.lit(True) if days is None else self._day().isin(*days)
+        touched = F.lit(True) if days is None else on_days(self._day(), days)
         changed = self._typed(change(before.where(touched)))
         self._replace_partitions(before.where(~touched).unionByName(changed), partitions)
         self._write_note(note if batch_id is None else {"batch_id": batch_id})
@@ -217,11 +217,16 @@ class Table:
         return F.col(self.spec.dated_by).cast("date")
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        return rows.selectExpr(*self._cast("`{name}`"))
 
     def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-        return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.range(1).selectExpr(*self._cast("NULL")).limit(0)
+
+    def _cast(self, value: str) -> list[str]:
+        return [
+            f"CAST({value.format(name=field.name)} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in self._schema
+        ]
 
     def _undo_copy(self) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(self._undo_rows)

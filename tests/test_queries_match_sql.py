@@ -1,9 +1,11 @@
 """Every query that has a DuckDB statement returns what that statement does."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from basketline.operators.groups import HOT_GROUP_SETTING
 from basketline.queries.catalogue import all_queries
 from basketline.queries.fixed_weight import PRICE_INDEX_DAILY_SQL
 from tests.support import assert_matches_sql, physical_plan, sample_dir
@@ -21,13 +23,28 @@ STATEMENTS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_odd_rows_with_hot_groups(spark, messy_dir, hot_groups, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, STATEMENTS[name])
+def compare(session, data_dir, name):
+    result = QUERIES[name](session, data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_dir):
+    """Start the selected comparisons a few at a time, since each is too small to keep the cores busy."""
+    with_hot_groups = spark.newSession()
+    with_hot_groups.conf.set(HOT_GROUP_SETTING, "3")
+    inputs = {"odd_rows": (with_hot_groups, messy_dir), "sample": (spark, sample_dir("sf0.001"))}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(compare, *inputs[case["tables"]], case["name"]) for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_sample_data(spark, name):
-    result = QUERIES[name](spark, sample_dir("sf0.001"))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
-    assert_matches_sql(result, sample_dir("sf0.001"), STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["odd_rows", "sample"])
+def test_query_matches_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
