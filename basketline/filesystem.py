@@ -36,6 +36,10 @@ class HadoopPath:
         """The bytes of this file, or of all files beneath this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def full_uri(self) -> str:
+        """The URI with scheme and host, resolved against the working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
@@ -102,7 +106,7 @@ class TemporaryFolder(HadoopPath):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, join_uri(parent, f"basketline-{uuid.uuid4().hex}"))
-        self.uri = self._fs.makeQualified(self._path).toString()
+        self.uri = self.full_uri()
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.paths import CATEGORY_FILE, PRODUCT_FILE, archive_key, feed_name
@@ -77,6 +77,13 @@ def archive_files(
 
 
 def _absent_dimensions(plan: DataFrame) -> DataFrame:
-    feeds = plan.where(F.col("object_key").isNotNull()).select(feed_name().alias("feed")).distinct()
-    expected = F.array(*(F.concat("feed", F.lit(f"/{name}")) for name in (CATEGORY_FILE, PRODUCT_FILE)))
-    return feeds.select(F.explode(expected).alias("file_path")).join(plan, "file_path", "left_anti")
+    """Every feed should bring its product list, and one of them the category tree for all."""
+    feed, path = F.col("feed"), F.col("file_path")
+    archived = plan.where(F.col("object_key").isNotNull()).withColumn("feed", feed_name())
+
+    def lacks(name: str) -> Column:
+        return (F.count_if(path == F.concat(feed, F.lit(f"/{name}"))) == 0).alias("is_absent")
+
+    products = archived.groupBy(F.concat(feed, F.lit(f"/{PRODUCT_FILE}")).alias("name")).agg(lacks(PRODUCT_FILE))
+    categories = archived.agg(F.lit(CATEGORY_FILE).alias("name"), lacks(CATEGORY_FILE))
+    return products.unionByName(categories).where("is_absent")

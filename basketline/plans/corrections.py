@@ -69,6 +69,6 @@ def merge_corrections(warehouse: Warehouse, quotes: DataFrame, corrections: Data
 
 def _affected_prices(quotes: DataFrame, logged: DataFrame, corrections: DataFrame) -> DataFrame:
     """Each day and product at which a newly corrected quote was delivered or was ever placed."""
-    corrected_ids = corrections.select("quote_id")
+    corrected_ids = corrections.select("quote_id").distinct()
     places = quotes.select("quote_id", *_KEY).unionByName(logged.where(~F.col("withdrawn")).select("quote_id", *_KEY))
     return places.join(corrected_ids, "quote_id", "left_semi").select(*_KEY).dropna().distinct()

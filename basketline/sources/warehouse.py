@@ -52,13 +52,16 @@ class Warehouse:
     ):
         if root is None and database is None:
             raise ValueError("a warehouse needs a root folder or a database name")
+        if root is not None:
+            # The catalog would look for a relative location beneath its own folder.
+            root = HadoopPath(spark, root).full_uri()
         if database is not None:
-            location = "" if root is None else f"LOCATION {quote_text(str(root))}"
+            location = "" if root is None else f"LOCATION {quote_text(root)}"
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} {location}")
         self.spark = spark
         self.database = database
         self.day_partitions = day_partitions
-        self.root = str(root) if root is not None else self._database_location()
+        self.root = root or self._database_location()
 
     def _database_location(self) -> str:
         described = self.spark.sql(f"DESCRIBE DATABASE {quote_name(self.database)}").collect()

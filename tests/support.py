@@ -86,6 +86,10 @@ def write_tables(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
     return str(folder)
 
 
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     """Write files beneath ``folder``; text is encoded as GBK."""
     for path, content in files.items():

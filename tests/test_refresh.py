@@ -13,7 +13,7 @@ from basketline.queries.fixed_weight import PRICE_INDEX_DAILY_SQL
 from basketline.queries.reports import publish_results
 from basketline.sources.files import FileFolder, read_whole_files
 from basketline.sources.warehouse import DAILY_PRICES, DIM_PRODUCT
-from tests.support import assert_rows, day, frame, run_sql, write_files
+from tests.support import assert_rows, day, frame, local_path, run_sql, write_files
 from tests.three_days import FEED, PUBLISHED_INDEX, QUOTE_HEADER
 
 ROW_COUNTS = {"dim_category": 7, "dim_product": 6, "fact_sku_daily_price": 15, "price_index_daily": 9}
@@ -48,10 +48,10 @@ def test_limits_and_dimension_reloads(spark, warehouse, feed):
     )
     assert [load(limit=limit)[DAILY_PRICES.name] for limit in (None, 0, 2)] == [15, 0, 11]
 
-    prices = stored_files(Path(warehouse.root) / DAILY_PRICES.name)
+    prices = stored_files(local_path(warehouse.root) / DAILY_PRICES.name)
     write_files(Path(feed), {"products.csv": FEED["products.csv"] + "8,1101010001,新品,0.1,3,\n"})
     assert load(dimensions_only=True)[DIM_PRODUCT.name] == 7
-    assert stored_files(Path(warehouse.root) / DAILY_PRICES.name) == prices
+    assert stored_files(local_path(warehouse.root) / DAILY_PRICES.name) == prices
 
 
 # Each of these files is corrupted on purpose.
@@ -67,7 +67,7 @@ def test_a_strict_load_fails_before_any_write(spark, warehouse, feed, path, cont
     write_files(Path(feed), {path: content})
     with pytest.raises(BadInputError, match=complaint):
         load_warehouse(warehouse, FileFolder(spark, feed), strict=True)
-    assert not Path(warehouse.root).exists()
+    assert not local_path(warehouse.root).exists()
 
 
 def test_the_wrong_layout_does_not_empty_the_warehouse(spark, warehouse, feed, caplog):
@@ -104,7 +104,7 @@ class TestArchive:
         ]
         files = frame(spark, "file_path STRING, file_bytes BINARY", [(path, path.encode()) for path in paths])
         assert archive_files(files, tmp_path).copied == len(stored_files(tmp_path)) == 1101
-        assert "f/notes.txt" in caplog.text and "f/categories.csv" in caplog.text
+        assert "f/notes.txt" in caplog.text and "such as categories.csv" in caplog.text
 
 
 class TestPublication:

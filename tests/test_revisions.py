@@ -2,7 +2,6 @@
 
 import json
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -14,7 +13,7 @@ from basketline.plans.corrections import CORRECTED_PRICES, merge_corrections, st
 from basketline.queries.dataset import Dataset
 from basketline.queries.prices import JEVONS_DAILY_PRICE_SQL
 from basketline.sources.warehouse import DAILY_PRICES, PRICE_INDEX
-from tests.support import assert_matches_sql, assert_rows, day, frame, quote, quotes_frame
+from tests.support import assert_matches_sql, assert_rows, day, frame, local_path, quote, quotes_frame
 
 
 def test_rebuilding_a_range_under_another_rule(spark, warehouse):
@@ -86,7 +85,7 @@ def test_a_trend_request_reads_only_its_months(spark, warehouse, messy_dir, tmp_
     levels = all_levels(match_base(data.traded_prices()), data.table("products"), data.dim_category())
     assert trends.store_results(warehouse, levels).where("created_at IS NULL").isEmpty()
     # Another month's files are corrupted on purpose: reading them would fail.
-    for file in (Path(warehouse.root) / trends.INDEX_RESULTS.name).glob("ym=202506/*.parquet"):
+    for file in (local_path(warehouse.root) / trends.INDEX_RESULTS.name).glob("ym=202506/*.parquet"):
         file.write_text("not Parquet")
 
     trends.export_trend(warehouse, target, "category", ["paasche"], category_id=1000000, start=day(1), end=day(3))

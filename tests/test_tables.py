@@ -1,5 +1,6 @@
 """Stored tables, as plain folders and in a catalog database."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketline.sources.tables import Partitioning, Table, TableSpec
 from basketline.sources.warehouse import CORE_TABLES, Warehouse
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, local_path
 
 COLUMNS = "dt DATE, amount BIGINT"
 MONTHLY = TableSpec("monthly", COLUMNS, Partitioning.MONTH, order=("dt", "amount"))
@@ -64,7 +65,8 @@ def test_files_are_sorted(spark, store):
     table = store.table(MONTHLY)
     table.replace(frame(spark, COLUMNS, [(ROWS[number % 3][0], number * 37 % 101) for number in range(101)]))
     files = [
-        list(zip(*pq.ParquetFile(file).read().to_pydict().values())) for file in Path(table.path).glob("*/*.parquet")
+        list(zip(*pq.ParquetFile(file).read().to_pydict().values()))
+        for file in local_path(table.path).glob("*/*.parquet")
     ]
     assert files and all(rows == sorted(rows) for rows in files)
 
@@ -104,7 +106,7 @@ def test_with_day_partitions_an_update_leaves_the_other_days_files_alone(spark,
 
 def test_a_new_catalog_finds_the_files_of_an_earlier_one(spark, warehouse):
     filled(warehouse)
-    Warehouse(spark, warehouse.root, "reopened").create_tables([MONTHLY])
+    Warehouse(spark, os.path.relpath(local_path(warehouse.root)), "reopened").create_tables([MONTHLY])
     assert_rows(spark.sql("SELECT dt, amount FROM reopened.monthly"), ROWS)
 
 
