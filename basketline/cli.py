@@ -124,11 +124,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load_warehouse(_warehouse(spark, args), files, LAYOUTS[args.layout], args.limit, args.dimensions_only, args.strict)
 
 
-@_command("compute")
+@_command("compute", _argument("--base-date", "base day, if not the earliest", type=date.fromisoformat))
 def _compute(spark: SparkSession, args: Namespace) -> None:
     """Compute the index table, and show its first and last days and the latest category ranking."""
     warehouse = _warehouse(spark, args)
-    compute_index(warehouse)
+    compute_index(warehouse, base_date=args.base_date)
     index = warehouse.read(PRICE_INDEX)
     _show(reports.head_and_tail(reports.total_series(index)))
     _show(reports.latest_ranking(index))
@@ -221,13 +221,21 @@ def _quality(spark: SparkSession, args: Namespace) -> None:
     quality.record_quality(_warehouse(spark, args), Dataset(spark, args.tables).quotes())
 
 
-@_command("corrections", _TABLES, _switch("--start-over", "first store the prices as they were delivered"))
+@_command(
+    "corrections",
+    _TABLES,
+    _switch("--start-over", "first store the prices as they were delivered"),
+    _switch("--compute", "then compute those days of the index table from the corrected prices"),
+)
 def _corrections(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections into the stored prices, and list the days whose index needs computing again."""
     warehouse, data = _warehouse(spark, args), Dataset(spark, args.tables)
     if args.start_over or warehouse.read(corrections.CORRECTED_PRICES).isEmpty():
         corrections.store_uncorrected_prices(warehouse, data.quotes())
-    print(*corrections.merge_corrections(warehouse, data.quotes(), data.table("quote_corrections")), sep="\n")
+    days = corrections.merge_corrections(warehouse, data.quotes(), data.table("quote_corrections"))
+    print(*days, sep="\n")
+    if args.compute:
+        compute_index(warehouse, days, corrections.CORRECTED_PRICES)
 
 
 @_command("reviews", _TABLES)

@@ -65,6 +65,7 @@ def with_deviations(quotes: DataFrame) -> DataFrame:
             for name in measures
         ),
     )
+    # Rounding removes the noise of distributed sums, so that scores repeat to the last digit.
     return Groups.of(logs, "product_id", "month").with_lookup(materialize(usual)).rows.select(
         "quote_id",
         round_half_even(F.col("log_price") - F.col("usual_log_price"), 6).alias("deviation"),

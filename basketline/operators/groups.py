@@ -86,7 +86,7 @@ class Groups:
         if self.hot is None:
             return replace(self, ordinary=ordinary)
         if exact:
-            medians = self._clamped_to_middle(value).groupBy(*self.keys).agg(median.alias(name))
+            medians = self._exact_hot_medians(name, value, median)
         else:
             medians = self.hot.groupBy(*self.keys).agg(F.approx_percentile(value, 0.5, _SKETCH_ACCURACY).alias(name))
         return replace(self, ordinary=ordinary, hot=self._hot_with(materialize(medians)))
@@ -131,16 +131,24 @@ class Groups:
     def _hot_with(self, per_group: DataFrame) -> DataFrame:
         return _join(self.hot, per_group, self.keys, self.hot_count, "left")
 
-    def _clamped_to_middle(self, value: Column) -> DataFrame:
-        """The hot rows with ``value`` clamped to a narrow band that is certain to hold the median.
+    def _exact_hot_medians(self, name: str, value: Column, median: Column) -> DataFrame:
+        """Take the ``median`` after clamping ``value`` to a narrow band that a sketch finds around it.
 
         Clamping leaves the median where it is, but collapses all values outside the band, so the
-        exact aggregate, which counts distinct values, keeps about one in a thousand.
+        exact aggregate, which counts distinct values, keeps about one in a thousand. The band is
+        four times as wide as the sketch's error bound needs, and is checked all the same.
         """
         margin = 4 / _SKETCH_ACCURACY
         band = F.approx_percentile(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
-        banded = self._hot_with(self.hot.groupBy(*self.keys).agg(band.alias("_band"))).where(value.isNotNull())
-        return banded.withColumn("_value", F.greatest(F.col("_band")[0], F.least(F.col("_band")[1], value)))
+        low, high = F.col("_band")[0], F.col("_band")[1]
+        holds_middle = 2 * F.greatest(F.count_if(value < low), F.count_if(value > high)) < F.count("*")
+        return (
+            self._hot_with(self.hot.groupBy(*self.keys).agg(band.alias("_band")))
+            .where(value.isNotNull())
+            .withColumn("_value", F.greatest(low, F.least(high, value)))
+            .groupBy(*self.keys)
+            .agg(F.when(holds_middle, median).otherwise(F.raise_error("a sketch missed the median")).alias(name))
+        )
 
     def _sliced(self, order: Sequence[Column | str], summary: Column, carry: Column) -> DataFrame:
         """Cut the hot groups into ordered slices and give each row what earlier slices ``carry`` over.

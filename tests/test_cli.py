@@ -70,6 +70,7 @@ def test_jobs_on_typed_tables(run, tables, tmp_path, capsys):
             "--start",
             day(2),
         ],
+        ["corrections", tables, "--compute"],
         ["place-products", tables, "--train"],
         ["score-quotes", tables, "--train"],
         ["score-quotes", tables],

@@ -46,7 +46,7 @@ def test_limits_and_dimension_reloads(spark, warehouse, feed):
         Path(feed),
         {"daily_price/daily_prices_0bad.csv": QUOTE_HEADER, "daily_price/daily_prices_20250520.csv": QUOTE_HEADER},
     )
-    assert [load(limit=limit)[DAILY_PRICES.name] for limit in (None, 0, 2)] == [15, 0, 11]
+    assert [load(limit=limit)[DAILY_PRICES.name] for limit in (None, 0, 1)] == [15, 0, 5]
 
     prices = stored_files(local_path(warehouse.root) / DAILY_PRICES.name)
     write_files(Path(feed), {"products.csv": FEED["products.csv"] + "8,1101010001,新品,0.1,3,\n"})
@@ -54,6 +54,13 @@ def test_limits_and_dimension_reloads(spark, warehouse, feed):
     assert stored_files(local_path(warehouse.root) / DAILY_PRICES.name) == prices
 
 
+def test_a_limited_load_does_not_open_the_later_files(spark, warehouse, feed):
+    files = FileFolder(spark, feed)
+    # The file is already listed, so reading it would now fail.
+    Path(feed, "daily_price/daily_prices_20250519.csv").unlink()
+    assert load_warehouse(warehouse, files, limit=2).row_counts[DAILY_PRICES.name] == 11
+
+
 # Each of these files is corrupted on purpose.
 @pytest.mark.parametrize(
     ("path", "content", "complaint"),

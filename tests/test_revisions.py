@@ -8,7 +8,7 @@ import pytest
 from basketline.operators.reports import total_series
 from basketline.operators.volume_weighted import all_levels, match_base
 from basketline.plans import layers, quality, reviews, trends
-from basketline.plans.compute import store_dimensions
+from basketline.plans.compute import compute_index, store_dimensions
 from basketline.plans.corrections import CORRECTED_PRICES, merge_corrections, store_uncorrected_prices
 from basketline.queries.dataset import Dataset
 from basketline.queries.prices import JEVONS_DAILY_PRICE_SQL
@@ -16,7 +16,7 @@ from basketline.sources.warehouse import DAILY_PRICES, PRICE_INDEX
 from tests.support import assert_matches_sql, assert_rows, day, frame, local_path, quote, quotes_frame
 
 
-def test_rebuilding_a_range_under_another_rule(spark, warehouse):
+def test_rebuilding_under_another_rule_or_base(spark, warehouse):
     quotes = [quote(number, 1, price) for number, high in ((1, 4.0), (2, 9.0), (3, 16.0)) for price in (1.0, high)]
     products, categories = [(1, 7, "米", 1.0, 1.0, 0)], [(7, "粮", 1, 1.0, None, None)]
     store_dimensions(warehouse, frame(spark, "products", products), frame(spark, "categories", categories))
@@ -30,6 +30,8 @@ def test_rebuilding_a_range_under_another_rule(spark, warehouse):
     rebuild(1, 3, "geometric", [100, 150, 200])
     rebuild(2, 2, "plain", [100, 250, 200])
     rebuild(1, 1, "plain", [100, 200, 160])
+    compute_index(warehouse, base_date=day(2))
+    assert_rows(total_series(warehouse.read(PRICE_INDEX)), [(day(2), 100), (day(3), 80)])
     assert set(warehouse.read(layers.RAW_QUOTES).inputFiles()) == raw_files
     assert warehouse.read(layers.CLEAN_QUOTES).count() == len(quotes)
 
