@@ -18,7 +18,7 @@ _FAULTS: dict[str, Callable[[], Column]] = {
     "no_category": lambda: F.col("category_id").isNull(),
     "bad_price": lambda: ~has_usable_price(),
     "bad_volume": lambda: F.col("sales_volume") < 0,
-    "bad_date": lambda: F.col("change_date").isNotNull() & parse_iso_day(F.col("change_date")).isNull(),
+    "bad_date": lambda: F.col("change_date").isNotNull() & F.col("change_day").isNull(),
 }
 
 # The checks that a price needs, those that volume weights need, and all of them.
@@ -76,8 +76,9 @@ def check_quotes(quotes: DataFrame, checks: Sequence[str] = ALL_CHECKS, keep_unc
     if keep_uncategorized:
         quotes = quotes.withColumn("category_id", F.coalesce("category_id", F.lit(UNKNOWN_CATEGORY_ID)))
     kept = F.col("reject_reason").isNull()
-    return quotes.withColumn("reject_reason", F.coalesce(*(F.when(_FAULTS[name](), name) for name in checks))).select(
-        "*",
-        F.when(kept, parse_iso_day(F.col("change_date"))).alias("change_day"),
-        F.when(kept, F.col("price") * F.col("sales_volume")).alias("sales_amount"),
+    derived = {"change_day": F.col("change_day"), "sales_amount": F.col("price") * F.col("sales_volume")}
+    return (
+        quotes.withColumn("change_day", parse_iso_day(F.col("change_date")))
+        .withColumn("reject_reason", F.coalesce(*(F.when(_FAULTS[name](), name) for name in checks)))
+        .withColumns({name: F.when(kept, value) for name, value in derived.items()})
     )
