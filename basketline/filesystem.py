@@ -55,6 +55,10 @@ class HadoopPath:
         entries = self._fs.listStatus(self._path, self._class("GlobFilter")(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def has_entry(self, pattern: str) -> bool:
+        """Whether any of this folder's entries matches a glob. Their names stay in the JVM."""
+        return self.exists() and len(self._fs.listStatus(self._path, self._class("GlobFilter")(pattern))) > 0
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -79,11 +83,14 @@ class HadoopPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Set this file's content. Readers see the old or the new text, never a part."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Set this file's content. Readers see the old or the new content, never a part."""
         draft = self._draft()
         stream = self._fs.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._take_over(draft)

@@ -4,6 +4,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folders: dict[tuple[SparkSession, str], TemporaryFolder] = {}
 _folders_lock = threading.Lock()
+_current_area: ContextVar[TemporaryFolder | None] = ContextVar("scratch_area", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,19 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path nothing has used yet, in a folder of this session's own that lasts until the application ends."""
-    shared = shared_folder(spark)
-    with _folders_lock:
-        if (spark, shared) not in _folders:
-            _folders[spark, shared] = TemporaryFolder(spark, shared)
-        return join_uri(_folders[spark, shared].uri, f"{label}-{uuid.uuid4().hex}")
+    """A path nothing has used yet. It lasts as long as the enclosing :func:`scratch_area`, or else the application."""
+    folder = _current_area.get() or _session_folder(spark)
+    return join_uri(folder.uri, f"{label}-{uuid.uuid4().hex}")
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this session's scratch folder early. DataFrames that read from it stop working."""
-    with _folders_lock:
-        for key in [key for key in _folders if key[0] is spark]:
-            _folders.pop(key).remove()
+@contextmanager
+def scratch_area(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. DataFrames that read them stop working."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _current_area.set(folder)
+    try:
+        yield
+    finally:
+        _current_area.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,7 +54,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Use it before a costly result is read several times. Unlike a cache the table outlives
     lost executors, lets each reader prune columns, and gives joins its true size.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def result_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch tables that it needed on the way."""
     path = scratch_path(spark, "table")
+    with scratch_area(spark):
+        return _written(build(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _session_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = shared_folder(spark)
+    with _folders_lock:
+        if (spark, shared) not in _folders:
+            _folders[spark, shared] = TemporaryFolder(spark, shared)
+        return _folders[spark, shared]

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from basketline.filesystem import join_uri
 
+BATCH_BYTES_SETTING = "spark.basketline.batchBytes"
+DEFAULT_BATCH_BYTES = 16 * 2**30
+
 QUOTE_COLUMNS = (
     "quote_id BIGINT, dt DATE, product_id BIGINT, category_id BIGINT, name STRING, price DOUBLE, "
     "change_date STRING, platform STRING, shop_id STRING, sales_volume BIGINT, received_at TIMESTAMP_NTZ"
@@ -38,5 +41,8 @@ def stream_inbox(spark: SparkSession, inbox: str, schema: StructType | str, file
     """The rows of the files that land anywhere beneath ``inbox``, as a stream.
 
     By default Spark ignores a file that is a week older than the newest; here none is too late.
+    A backlog is split into batches of the bytes that :data:`BATCH_BYTES_SETTING` allows, or of one larger file.
     """
-    return spark.readStream.load(str(inbox), file_format, schema, recursiveFileLookup="true", maxFileAge="36500d")
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.load(str(inbox), file_format, schema, **options)

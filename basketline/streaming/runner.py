@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketline.filesystem import HadoopPath, join_uri
-from basketline.scratch import release_scratch, scratch_path
+from basketline.scratch import scratch_area, scratch_path
 from basketline.sources.inputs import stream_inbox
 from basketline.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
+# Settings under which a stream keeps its state in RocksDB, with a bound on each executor's memory for it.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def start_job(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, every: str | None, mode: str = "append"
@@ -23,11 +33,8 @@ def start_job(
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each batch comes with a session object of its own, so only its own scratch tables go.
-        try:
+        with scratch_area(batch.sparkSession):
             handle(warehouse.in_session(batch.sparkSession), batch, batch_id)
-        finally:
-            release_scratch(batch.sparkSession)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
