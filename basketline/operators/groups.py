@@ -20,7 +20,7 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 BROADCAST_ROWS = 1_000_000
 
 # A quantile sketch of this accuracy is off by at most one rank in so many.
-_SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -76,19 +76,13 @@ class Groups:
         needed = _join(lookup, self.hot_keys, self.keys, self.hot_count, "left_semi")
         return replace(self, ordinary=ordinary, hot=self._hot_with(needed))
 
-    def with_median(self, name: str, value: Column, lower: bool = False, exact: bool = True) -> "Groups":
-        """Add the group's median of ``value``: of two middle values their mean, or the ``lower``.
-
-        Unless ``exact``, hot groups get a sketch's estimate, which takes one pass instead of two.
-        """
+    def with_median(self, name: str, value: Column, lower: bool = False) -> "Groups":
+        """Add the group's median of ``value``: of two middle values their mean, or the ``lower``."""
         median = F.expr(f"percentile_{'disc' if lower else 'cont'}(0.5) WITHIN GROUP (ORDER BY _value)")
         ordinary = self.ordinary.withColumn("_value", value).withColumn(name, median.over(self._window)).drop("_value")
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        if exact:
-            medians = self._exact_hot_medians(name, value, median)
-        else:
-            medians = self.hot.groupBy(*self.keys).agg(F.approx_percentile(value, 0.5, _SKETCH_ACCURACY).alias(name))
+        medians = self._exact_hot_medians(name, value, median)
         return replace(self, ordinary=ordinary, hot=self._hot_with(materialize(medians)))
 
     def with_running_total(self, name: str, value: Column, order: Sequence[Column | str]) -> "Groups":
@@ -138,8 +132,8 @@ class Groups:
         exact aggregate, which counts distinct values, keeps about one in a thousand. The band is
         four times as wide as the sketch's error bound needs, and is checked all the same.
         """
-        margin = 4 / _SKETCH_ACCURACY
-        band = F.approx_percentile(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
+        margin = 4 / SKETCH_ACCURACY
+        band = F.approx_percentile(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
         low, high = F.col("_band")[0], F.col("_band")[1]
         holds_middle = 2 * F.greatest(F.count_if(value < low), F.count_if(value > high)) < F.count("*")
         return (

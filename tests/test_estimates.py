@@ -11,13 +11,14 @@ from basketline.models.uncertainty import bootstrap_index
 from basketline.operators import sketches
 from basketline.operators.basket import draw_basket
 from basketline.operators.outer_sums import outer_sums
+from basketline.operators.screening import sketched_limits
 from basketline.queries.audits import approx_distinct_coverage, approx_heavy_sources, approx_price_quantiles
 from basketline.queries.baskets import resample_basket
 from basketline.queries.dataset import Dataset
 from basketline.queries.estimates import index_standard_error
 from basketline.queries.screening import approx_mad_limits
 from basketline.queries.shared_sql import WITH_DEFINITIONS
-from tests.support import assert_rows, rows_of, run_sql, sample_dir
+from tests.support import assert_rows, day, rows_of, run_sql, sample_dir
 
 
 @pytest.fixture(params=["messy", "sf0.1"])
@@ -96,6 +97,18 @@ def test_sketched_limits(spark, messy_dir, hot_groups):
         assert (count, outliers) == (len(prices), (distances > 5 * mad + 1e-9).sum() if mad else 0)
 
 
+def test_sketched_limits_use_one_estimator_for_every_size_and_setting(spark, request):
+    price = F.when(F.col("id") % 100 == 1, 90.0).when(F.col("id") % 2 == 1, 20.0).otherwise(10.0)
+    small, large = (
+        spark.range(size).select(F.lit(day(1)).alias("dt"), F.lit(size).alias("category_id"), price.alias("price"))
+        for size in (100, 100_002)
+    )
+    expected = [(day(1), size, size, 10, 0, 0) for size in (100, 100_002)]
+    assert_rows(sketched_limits(small.union(large)), expected)
+    request.getfixturevalue("hot_groups")
+    assert_rows(sketched_limits(small.union(large)), expected)
+
+
 def test_the_drawn_basket_is_stratified_even_and_repeatable(spark, data_dir):
     select = """
         SELECT category_id, list(product_id ORDER BY product_id) FROM listed

@@ -50,15 +50,6 @@ def test_medians_are_exact(rows, grouped, lower):
     assert "Window" not in physical_plan(result.hot)
 
 
-def test_sketched_medians_are_close_in_rank(grouped):
-    value, median = F.col("value"), F.col("median")
-    estimated = grouped.with_median("median", value, exact=False).hot
-    shares = estimated.groupBy("key").agg(
-        *(F.count_if(side) / F.count(value) for side in (value < median, value > median))
-    )
-    assert all(max(below, above) <= 0.501 for _, below, above in shares.collect())
-
-
 def test_running_totals_and_ranks(rows, grouped):
     result = grouped.with_running_total("total", F.col("id"), ["value", "id"]).with_rank("rank", [F.desc("id")])
     assert_rows(
