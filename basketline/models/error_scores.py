@@ -23,8 +23,8 @@ Coefficients = dict[str, float]
 # Used until there are verdicts of both kinds: a price three times too high or too low scores about one half.
 UNTRAINED: Coefficients = {"intercept": -3.0, "rise": 2.75, "drop": 2.75}
 
-# A month with fewer priced days is too short to say what is usual, so the whole history does.
-_MIN_DAYS_PER_MONTH = 5
+# In what is usual for a month, the product's whole history weighs as much as this many of the month's days.
+_HISTORY_DAYS = 4
 
 
 def _signs() -> dict[str, Column]:
@@ -55,16 +55,7 @@ def with_deviations(quotes: DataFrame) -> DataFrame:
     months = days.repartition("product_id").groupBy("product_id", "month").agg(
         F.count("*").alias("day_count"), *(small_median(F.col(name)).alias(name) for name in measures)
     )
-    usual = months.select(
-        "product_id",
-        "month",
-        *(
-            F.when(F.col("day_count") >= _MIN_DAYS_PER_MONTH, F.col(name))
-            .otherwise(F.percentile(name, 0.5, F.col("day_count")).over(Window.partitionBy("product_id")))
-            .alias(f"usual_{name}")
-            for name in measures
-        ),
-    )
+    usual = months.select("product_id", "month", *(_usual(name).alias(f"usual_{name}") for name in measures))
     # Rounding removes the noise of distributed sums, so that scores repeat to the last digit.
     return Groups.of(logs, "product_id", "month").with_lookup(materialize(usual)).rows.select(
         "quote_id",
@@ -73,13 +64,20 @@ def with_deviations(quotes: DataFrame) -> DataFrame:
     )
 
 
-def fit_error_model(examples: DataFrame) -> Coefficients:
-    """Fit the coefficients to rows of :func:`with_deviations` that have a verdict ``is_error``."""
+def _usual(measure: str) -> Column:
+    """The month's median, drawn towards that of the whole history the more, the fewer days the month has."""
+    days = F.col("day_count")
+    overall = F.percentile(measure, 0.5, days).over(Window.partitionBy("product_id"))
+    return (F.col(measure) * days + overall * _HISTORY_DAYS) / (days + _HISTORY_DAYS)
+
+
+def fit_error_model(examples: DataFrame) -> Coefficients | None:
+    """Fit the coefficients to rows of :func:`with_deviations` with a verdict ``is_error``, if both kinds occur."""
     signs = _signs()
     examples = materialize(examples.select("quote_id", "is_error", F.array(*signs.values()).alias("signs")))
     example_count, error_count = examples.agg(F.count("*"), F.count_if("is_error")).first()
     if error_count in (0, example_count):
-        return dict(UNTRAINED)
+        return None
     training = in_stable_order(examples, example_count, "quote_id").select(
         array_to_vector(F.col("signs")).alias("features"), F.col("is_error").cast("double").alias("label")
     )

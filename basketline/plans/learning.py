@@ -1,9 +1,11 @@
 """Training and storing the two learned models, and applying the stored ones to new data."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.models.error_scores import error_score, fit_error_model, with_deviations
+from basketline.models.error_scores import UNTRAINED, error_score, fit_error_model, with_deviations
 from basketline.models.name_classifier import fit_names, labelled_names, place_names
 from basketline.models.training import split_of
 from basketline.operators.amendments import latest_verdicts
@@ -11,8 +13,12 @@ from basketline.scratch import materialize
 from basketline.sources.tables import TableSpec
 from basketline.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 NAME_MODEL = TableSpec("name_model", "gram STRING, evidence MAP<BIGINT, BIGINT>")
-ERROR_MODEL = TableSpec("error_model", "feature STRING, coefficient DOUBLE")
+ERROR_MODEL = TableSpec("error_model", "feature STRING, coefficient DOUBLE, is_trained BOOLEAN")
+
+_UNTRAINED_WARNING = "the error model is untrained, as it needs verdicts of both kinds; scores follow a fixed rule"
 
 
 def train_name_model(warehouse: Warehouse, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -28,20 +34,29 @@ def place_products(warehouse: Warehouse, products: DataFrame, categories: DataFr
 
 
 def train_error_model(warehouse: Warehouse, quotes: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Learn from the training verdicts, store the model, and score every valid quote."""
+    """Learn from the training verdicts, store the model, and score every valid quote.
+
+    Without both errors and genuine quotes to learn from, a fixed rule is stored and marked as untrained.
+    """
     judged = with_deviations(quotes).join(latest_verdicts(reviews), "quote_id", "left")
     split = split_of(F.col("quote_id"), F.col("is_error"))
-    coefficients = fit_error_model(judged.where(F.col("is_error").isNotNull()).where(split == "train"))
+    fitted = fit_error_model(judged.where(F.col("is_error").isNotNull()).where(split == "train"))
+    if fitted is None:
+        logger.warning(_UNTRAINED_WARNING)
+    coefficients, is_trained = fitted or UNTRAINED, F.lit(fitted is not None).alias("is_trained")
     entries = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
     warehouse.table(ERROR_MODEL).replace(
-        warehouse.spark.range(1).select(F.explode(entries).alias("feature", "coefficient"))
+        warehouse.spark.range(1).select(F.explode(entries).alias("feature", "coefficient"), is_trained)
     )
     return judged.select("quote_id", split, "is_error", error_score(coefficients))
 
 
 def score_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Score valid quotes with the stored model. Include some weeks of history, which show what is usual."""
-    coefficients = dict(warehouse.read(ERROR_MODEL).collect())
-    if not coefficients:
+    stored = warehouse.read(ERROR_MODEL).collect()
+    if not stored:
         raise LookupError("no error model is stored; train one first")
+    if not stored[0].is_trained:
+        logger.warning(_UNTRAINED_WARNING)
+    coefficients = {row.feature: row.coefficient for row in stored}
     return with_deviations(quotes).select("quote_id", error_score(coefficients))

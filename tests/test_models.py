@@ -59,12 +59,13 @@ def test_error_scores_ignore_test_verdicts_and_can_be_reproduced(spark, warehous
     assert_rows(learning.score_quotes(warehouse, data.quotes()), scored.select(["quote_id", "score"]), within=0)
 
 
-def test_without_verdicts_the_farthest_price_scores_highest(spark, warehouse):
+def test_without_verdicts_the_farthest_price_scores_highest(spark, warehouse, caplog):
     quotes = quotes_frame(spark, [quote(number, 1, price) for number, price in enumerate([10, 11, 1000, 10, 9], 1)])
     with pytest.raises(LookupError):
         learning.score_quotes(warehouse, quotes)
     scored = learning.train_error_model(warehouse, quotes, frame(spark, "quote_reviews", []))
     assert scored.orderBy(F.desc("score")).first().quote_id == 3
+    assert "untrained" in caplog.text and warehouse.read(learning.ERROR_MODEL).where("is_trained").isEmpty()
 
 
 def test_forecasts_keep_up_with_repeating_the_last_value(spark):
