@@ -35,8 +35,10 @@ def outer_sums(vectors: DataFrame, left: str, right: str, terms: Mapping[str, tu
     """
     terms, block_rows = dict(terms), _BLOCK_ROWS
 
-    def positions(arrays: pa.Array) -> np.ndarray:
-        return np.unique(arrays.flatten().field("at").to_numpy())
+    def widened(known: np.ndarray, arrays: pa.Array, sums: np.ndarray, axis: int) -> tuple[np.ndarray, np.ndarray]:
+        new = np.setdiff1d(arrays.flatten().field("at").to_numpy(), known)
+        places = np.searchsorted(known, new)
+        return np.insert(known, places, new), np.insert(sums, places, 0.0, axis)
 
     def dense(arrays: pa.Array, axis: np.ndarray, field: str) -> np.ndarray:
         cells = arrays.flatten()
@@ -46,15 +48,17 @@ def outer_sums(vectors: DataFrame, left: str, right: str, terms: Mapping[str, tu
         return matrix
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        down = across = np.empty(0, np.int32)
+        sums = np.zeros((len(terms), 0, 0))
         for batch in batches:
-            down, across = positions(batch[left]), positions(batch[right])
-            sums = np.zeros((len(terms), len(down), len(across)))
+            down, sums = widened(down, batch[left], sums, 1)
+            across, sums = widened(across, batch[right], sums, 2)
             for start in range(0, batch.num_rows, block_rows):
                 block = batch.slice(start, block_rows)
                 for total, (x, y) in zip(sums, terms.values()):
                     total += dense(block[left], down, x).T @ dense(block[right], across, y)
-            a, b = np.nonzero(sums.any(axis=0))
-            yield pa.record_batch({"left_at": down[a], "right_at": across[b], **dict(zip(terms, sums[:, a, b]))})
+        a, b = np.nonzero(sums.any(axis=0))
+        yield pa.record_batch({"left_at": down[a], "right_at": across[b], **dict(zip(terms, sums[:, a, b]))})
 
     schema = ", ".join(["left_at INT", "right_at INT", *(f"{name} DOUBLE" for name in terms)])
     partial = vectors.select(*dict.fromkeys((left, right))).mapInArrow(multiply, schema)
