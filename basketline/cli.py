@@ -6,14 +6,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketline.functions.dates import in_range
 from basketline.functions.paths import ARCHIVE, DELIVERY
 from basketline.operators import reports, volume_weighted
+from basketline.operators.basket import base_prices
+from basketline.operators.cleaning import ALL_CHECKS
 from basketline.operators.pricing import MERGE_RULES
 from basketline.plans import corrections, history, layers, learning, publish, quality, reviews, trends, validation
 from basketline.plans.archive import archive_files
-from basketline.plans.compute import compute_index, store_dimensions
-from basketline.plans.daily import run_daily_batch
+from basketline.plans.compute import compute_index, store_dimensions, update_index
+from basketline.plans.daily import restate, run_daily_batch, store_catalogue
+from basketline.plans.daily_files import run_daily_files
 from basketline.plans.gate import OVERALL_INDEX, GateOutcome
 from basketline.plans.load import BadInputError, load_warehouse
 from basketline.plans.refresh import TRIAL_FILES, refresh
@@ -22,7 +27,8 @@ from basketline.queries.dataset import Dataset
 from basketline.session import build_session
 from basketline.sources.files import FileFolder, read_whole_files, stream_whole_files
 from basketline.sources.inputs import SCHEMAS, stream_inbox
-from basketline.sources.warehouse import PRICE_INDEX, Warehouse
+from basketline.sources.tables import IncompleteTableError
+from basketline.sources.warehouse import DAILY_PRICES_BY_DAY, PRICE_INDEX, Warehouse
 from basketline.streaming import audit, feed, ingest, offers, prices
 
 logger = logging.getLogger("basketline")
@@ -69,6 +75,8 @@ _LAYOUT = _argument("--layout", "how the files are arranged", choices=LAYOUTS, d
 _LIMIT = _argument("--limit", "take only the first LIMIT daily files in path order", type=int)
 _START = _argument("--start", "first day, as YYYY-MM-DD", type=date.fromisoformat)
 _END = _argument("--end", "last day, as YYYY-MM-DD", type=date.fromisoformat)
+_BASE_DATE = _argument("--base-date", "base day, if not the first priced one", type=date.fromisoformat)
+_REPORT_TO = _argument("--report-to", "export the published days and the trend series to this folder")
 _EVERY = _argument("--every", "keep running at this interval, such as '1 minute', instead of stopping when caught up")
 _OUTPUT = _argument("--output", "write all rows to this new Parquet folder instead of showing the first")
 
@@ -124,7 +132,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load_warehouse(_warehouse(spark, args), files, LAYOUTS[args.layout], args.limit, args.dimensions_only, args.strict)
 
 
-@_command("compute", _argument("--base-date", "base day, if not the earliest", type=date.fromisoformat))
+@_command("compute", _BASE_DATE)
 def _compute(spark: SparkSession, args: Namespace) -> None:
     """Compute the index table, and show its first and last days and the latest category ranking."""
     warehouse = _warehouse(spark, args)
@@ -152,7 +160,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     "refresh",
     _FILES,
     _LAYOUT,
-    _LIMIT,
+    _argument("--days", "load only the earliest DAYS days, from all feeds", type=int),
     _switch("--no-load", "use the stored prices"),
     _switch("--no-compute", "use the stored index"),
     _argument("--publish-to", "export and publish the reports beneath this folder"),
@@ -160,13 +168,14 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load, compute and publish in one run."""
     stages = {"load": not args.no_load, "compute": not args.no_compute, "publish_to": args.publish_to}
-    _show(refresh(_warehouse(spark, args), FileFolder(spark, args.files), LAYOUTS[args.layout], args.limit, **stages))
+    _show(refresh(_warehouse(spark, args), FileFolder(spark, args.files), LAYOUTS[args.layout], args.days, **stages))
 
 
 @_command("trial", _FILES, _LAYOUT, _argument("--limit", "number of daily files", type=int, default=TRIAL_FILES))
 def _trial(spark: SparkSession, args: Namespace) -> None:
     """Load the first few daily files, compute the index and show each table's row count."""
-    _show(refresh(_warehouse(spark, args), FileFolder(spark, args.files), LAYOUTS[args.layout], args.limit))
+    files = FileFolder(spark, args.files)
+    _show(refresh(_warehouse(spark, args), files, LAYOUTS[args.layout], file_limit=args.limit))
 
 
 @_command("gate")
@@ -176,11 +185,39 @@ def _gate(spark: SparkSession, args: Namespace) -> int:
     return _gate_status(OVERALL_INDEX.publish(warehouse, reports.total_series(warehouse.read(PRICE_INDEX))))
 
 
-@_command("daily", _TABLES, _START, _END)
+@_command(
+    "daily",
+    _TABLES,
+    _START,
+    _END,
+    _BASE_DATE,
+    _REPORT_TO,
+    _switch("--drilldown", "take in the product list and category tree, for category and product indices"),
+)
 def _daily(spark: SparkSession, args: Namespace) -> int:
-    """Run the next-day batch for a day or a range. Exits with 3 if the newest day is blocked."""
-    quotes = Dataset(spark, args.tables).quotes()
-    return _gate_status(run_daily_batch(_warehouse(spark, args), quotes, args.start, args.end))
+    """Run the next-day batch on typed quotes, for a day or a range. Exits with 3 if the newest day is blocked."""
+    warehouse, data = _warehouse(spark, args), Dataset(spark, args.tables)
+    if args.drilldown:
+        store_catalogue(warehouse, data.table("products"), data.table("categories"))
+    return _gate_status(run_daily_batch(warehouse, data.quotes(), args.start, args.end, args.base_date, args.report_to))
+
+
+@_command("daily-files", _FILES, _START, _END, _BASE_DATE, _REPORT_TO)
+def _daily_files(spark: SparkSession, args: Namespace) -> int:
+    """Run the next-day batch on new and late delivered files. Exits with 3 if the newest day is blocked."""
+    warehouse, delivered = _warehouse(spark, args), read_whole_files(spark, args.files)
+    return _gate_status(run_daily_files(warehouse, delivered, args.start, args.end, args.base_date, args.report_to))
+
+
+@_command(
+    "restate",
+    _argument("--checks", "what a quote must pass from now on", choices=ALL_CHECKS, nargs="*"),
+    _argument("--base-date", "the new base day", type=date.fromisoformat),
+    _REPORT_TO,
+)
+def _restate(spark: SparkSession, args: Namespace) -> int:
+    """Rebuild all that the daily batch has stored under new cleaning rules, a new base day or both."""
+    return _gate_status(restate(_warehouse(spark, args), args.checks, args.base_date, args.report_to))
 
 
 @_command("land", _TABLES)
@@ -215,27 +252,27 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     quality.quarantine(_warehouse(spark, args), Dataset(spark, args.tables).quotes())
 
 
-@_command("quality", _TABLES)
+@_command("quality", _TABLES, _START, _END)
 def _quality(spark: SparkSession, args: Namespace) -> None:
     """Record each day's data quality."""
-    quality.record_quality(_warehouse(spark, args), Dataset(spark, args.tables).quotes())
+    quality.record_quality(_warehouse(spark, args), Dataset(spark, args.tables).quotes(), args.start, args.end)
 
 
 @_command(
     "corrections",
     _TABLES,
     _switch("--start-over", "first store the prices as they were delivered"),
-    _switch("--compute", "then compute those days of the index table from the corrected prices"),
+    _switch("--compute", "then compute those days of the index table"),
 )
 def _corrections(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections into the stored prices, and list the days whose index needs computing again."""
     warehouse, data = _warehouse(spark, args), Dataset(spark, args.tables)
-    if args.start_over or warehouse.read(corrections.CORRECTED_PRICES).isEmpty():
+    if args.start_over or warehouse.read(DAILY_PRICES_BY_DAY).isEmpty():
         corrections.store_uncorrected_prices(warehouse, data.quotes())
     days = corrections.merge_corrections(warehouse, data.quotes(), data.table("quote_corrections"))
     print(*days, sep="\n")
     if args.compute:
-        compute_index(warehouse, days, corrections.CORRECTED_PRICES)
+        update_index(warehouse)
 
 
 @_command("reviews", _TABLES)
@@ -245,21 +282,22 @@ def _reviews(spark: SparkSession, args: Namespace) -> None:
     reviews.apply_reviews(_warehouse(spark, args), data.quotes(), data.table("quote_reviews"), data.weights())
 
 
-@_command("history", _TABLES)
+@_command("history", _TABLES, _BASE_DATE)
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the published history under all rules."""
     data = Dataset(spark, args.tables)
     amendments = data.table("quote_corrections"), data.table("quote_reviews")
     history.rebuild_history(
-        _warehouse(spark, args), data.quotes(), data.table("products"), data.dim_category(), *amendments
+        _warehouse(spark, args), data.quotes(), data.table("products"), data.dim_category(), *amendments, args.base_date
     )
 
 
-@_command("results", _TABLES)
+@_command("results", _TABLES, _BASE_DATE)
 def _results(spark: SparkSession, args: Namespace) -> None:
     """Store the three volume-weighted formulas at overall, category and product level."""
     data = Dataset(spark, args.tables)
-    matched = volume_weighted.match_base(data.traded_prices())
+    prices = data.traded_prices().where(in_range(F.col("dt"), args.base_date, None))
+    matched = volume_weighted.match_base(prices, base_prices(prices, "sales_volume", base_date=args.base_date))
     levels = volume_weighted.all_levels(matched, data.table("products"), data.dim_category())
     trends.store_results(_warehouse(spark, args), levels)
 
@@ -352,7 +390,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="basketline", description="Daily price indices from online shop quotes.")
     parser.add_argument("--warehouse", help="folder of the stored tables")
     parser.add_argument("--database", help="catalog database in which the tables are registered")
-    parser.add_argument("--day-partitions", action="store_true", help="partition new tables by day, not by month")
+    parser.add_argument("--day-partitions", action="store_true", help="partition even the loaded tables by day")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in _COMMANDS.items():
@@ -370,6 +408,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         return args.handler(build_session(args.master), args) or 0
-    except (BadInputError, FileNotFoundError) as error:
+    except (BadInputError, FileNotFoundError, IncompleteTableError) as error:
         logger.error("%s", error)
         return EXIT_BAD_INPUT

@@ -56,8 +56,13 @@ class HadoopPath:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def has_entry(self, pattern: str) -> bool:
-        """Whether any of this folder's entries matches a glob. Their names stay in the JVM."""
-        return self.exists() and len(self._fs.listStatus(self._path, self._class("GlobFilter")(pattern))) > 0
+        """Whether any of this folder's entries matches a glob."""
+        return self.first_name(pattern) is not None
+
+    def first_name(self, pattern: str) -> str | None:
+        """The name of one entry that matches a glob, if there is any. The others stay in the JVM."""
+        entries = self._fs.listStatus(self._path, self._class("GlobFilter")(pattern)) if self.exists() else []
+        return entries[0].getPath().getName() if len(entries) else None
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -95,6 +100,10 @@ class HadoopPath:
             stream.close()
         self._take_over(draft)
 
+    def remove(self) -> None:
+        """Remove this file or folder. It is only for what the caller has just made itself."""
+        self._fs.delete(self._path, True)
+
     def _class(self, name: str) -> JavaClass:
         return _hadoop_class(self.spark.sparkContext, name)
 
@@ -118,5 +127,5 @@ class TemporaryFolder(HadoopPath):
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

@@ -1,6 +1,5 @@
 """Days and months. Nothing here depends on the session's time zone."""
 
-import calendar
 from collections.abc import Collection
 from datetime import date, timedelta
 
@@ -50,7 +49,3 @@ def on_days(day: Column, days: Collection[date]) -> Column:
 def days_from(start: date, end: date) -> list[date]:
     """Every calendar day from ``start`` to ``end`` inclusive."""
     return [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
-
-
-def month_end(day: date) -> date:
-    return day.replace(day=calendar.monthrange(day.year, day.month)[1])

@@ -63,6 +63,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
 
 
+def parse_double(text: Column) -> Column:
+    """:func:`parse_decimal`, or an infinity as exports of typed tables spell it."""
+    return F.when(text.rlike(r"(?i)\A[+-]?inf(?:inity)?\z"), text.try_cast("double")).otherwise(parse_decimal(text))
+
+
 def parse_text(text: Column) -> Column:
     """Text is kept as it is, case and white space included."""
     return text

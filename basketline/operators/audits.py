@@ -8,8 +8,7 @@ from basketline.functions.numbers import is_finite
 from basketline.functions.paths import DELIVERY, feed_name
 from basketline.functions.quotes import is_late, is_valid_quote, top_category_id
 from basketline.operators.basket import base_prices
-from basketline.operators.calendar import by_day, date_bounds, for_each_day, last_day
-from basketline.operators.gaps import fill_gaps
+from basketline.operators.calendar import by_day, for_each_day, last_day
 from basketline.operators.pricing import daily_prices, quote_count
 
 WEIGHT_TOLERANCE = 0.0001
@@ -58,24 +57,6 @@ def file_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
-def quality_metrics(quotes: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per calendar day the quotes that came in, and how many of the ``flagged`` prices were abnormal or filled."""
-    arrivals = quotes.groupBy("dt").agg(
-        F.count("*").alias("input_rows"),
-        F.count_distinct("platform").alias("platform_count"),
-        F.count_if(is_valid_quote()).alias("valid_rows"),
-    )
-    priced = flagged.groupBy("dt").agg(
-        F.count("*").alias("priced_products"), F.count_if("is_abnormal").alias("abnormal_prices")
-    )
-    normal = flagged.where(~F.col("is_abnormal")).select("dt", "product_id")
-    filled = fill_gaps(normal, until=last_day(flagged)).groupBy("dt").agg(
-        F.count_if("is_filled").alias("filled_prices")
-    )
-    calendar = for_each_day(date_bounds(quotes), F.col("first_dt"), F.col("last_dt")).select("dt")
-    return calendar.join(arrivals, "dt", "left").join(priced, "dt", "left").join(filled, "dt", "left").fillna(0)
-
-
 def shortfalls(quotes: DataFrame, usual_days: int = 7, thin_share: float = 0.5) -> DataFrame:
     """The days on which a platform sent nothing (``missing``) or under ``thin_share`` of its recent mean (``thin``)."""
     counts = quotes.groupBy("platform", "dt").agg(F.count("*").alias("delivered")).where(F.col("platform").isNotNull())

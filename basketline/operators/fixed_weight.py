@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from basketline.functions.aggregates import sum_where, weighted_mean
 from basketline.functions.quotes import is_late
-from basketline.operators.amendments import apply_corrections
+from basketline.operators.amendments import winning_corrections
 from basketline.operators.basket import as_base, base_prices, build_basket, match_basket, merge_entries
-from basketline.operators.calendar import first_day, product_history
+from basketline.operators.calendar import date_bounds, first_day, product_history
 from basketline.operators.cleaning import valid_quotes
 from basketline.operators.gaps import MAX_FILLED_DAYS, fill_gaps
 from basketline.operators.groups import Groups, as_lookup
@@ -105,6 +105,45 @@ def price_index_daily(matched: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def latest_index_rows(quotes: DataFrame, weights: DataFrame, categories: DataFrame) -> DataFrame:
+    """The rows of :func:`price_index_daily` for its last day. Only that day and the base day are priced."""
+    quotes = valid_quotes(quotes)
+    base_day, newest = date_bounds(quotes).first()
+
+    def prices_on(day: date | None) -> DataFrame:
+        return daily_prices(quotes.where(F.col("dt") == day))
+
+    basket = as_lookup(build_basket(as_base(prices_on(base_day)), weights, "top_category_id"))
+    matching = quotes.join(basket, "product_id", "left_semi")
+    if matching.where(F.col("dt") == newest).isEmpty():
+        newest = date_bounds(matching).first().last_dt
+    return price_index_daily(prices_on(newest).join(basket, "product_id"), categories)
+
+
+def three_levels(prices: DataFrame, basket: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per day the ``overall`` index, that of each top-level ``category`` by id, and that of each ``sku``.
+
+    ``basket`` is split by ``top_category_id``. A product's own index needs no weight, so it is never null.
+    """
+    listed = categories.where(F.col("hierarchy") == 1).select("category_id").distinct()
+    # The null category stands for the whole market.
+    series = F.array_distinct(F.array("category_id", F.lit(None)))
+    groups = (
+        partial_sums(prices.join(basket, "product_id"), "dt", "base_date", "top_category_id")
+        .join(listed, F.col("top_category_id") == F.col("category_id"), "left")
+        .withColumn("category_id", F.explode(series))
+        .groupBy("dt", "base_date", "category_id")
+        .agg(index_of_sums(), F.sum("entry_count").alias("sample_count"))
+        .withColumn("index_level", F.when(F.col("category_id").isNull(), "overall").otherwise("category"))
+    )
+    entries = basket.groupBy("product_id", "base_date", "base_price").agg(F.sum("entry_count").alias("sample_count"))
+    relative = (F.col("price") / F.col("base_price") * 100).alias("index_value")
+    products = prices.join(entries, "product_id").select(
+        "dt", "base_date", "product_id", relative, "sample_count", F.lit("sku").alias("index_level")
+    )
+    return groups.unionByName(products, allowMissingColumns=True)
+
+
 def gap_filled_index(prices: DataFrame, weights: DataFrame, max_gap: int = MAX_FILLED_DAYS) -> DataFrame:
     """The overall index with short gaps filled; ``filled_count`` counts entries at a carried price."""
     matched = match_basket(fill_gaps(prices, max_gap), weights, base=base_prices(prices))
@@ -200,12 +239,33 @@ def index_before_and_after_corrections(quotes: DataFrame, corrections: DataFrame
 
     Each has its own base day, so a corrected base price revises every day.
     """
-    delivered, corrected = (
-        overall_index(daily_prices(version), weights).select("dt", F.col("index_value").alias(name))
-        for name, version in (("delivered_index", quotes), ("corrected_index", apply_corrections(quotes, corrections)))
+    price, winners = F.col("price"), as_lookup(winning_corrections(corrections))
+    standing = valid_quotes(quotes).join(winners.select("quote_id", "withdrawn"), "quote_id", "left")
+    versions = standing.select(
+        "dt", "product_id", price.alias("delivered"), F.when(F.isnull("withdrawn"), price).alias("corrected")
+    ).unionByName(
+        valid_quotes(winners.where(~F.col("withdrawn"))).select("dt", "product_id", price.alias("corrected")),
+        allowMissingColumns=True,
+    )
+    names = ("delivered", "corrected")
+    prices = materialize(
+        versions.groupBy("dt", "product_id").agg(*(merged_price(price=F.col(name)).alias(name) for name in names))
+    )
+    base_days = prices.agg(*(F.min(F.when(F.isnotnull(name), F.col("dt"))) for name in names)).first()
+    base = prices.where(F.col("dt").isin(*base_days)).groupBy("product_id").agg(
+        *(
+            F.max(F.when((F.col("dt") == day) & (F.col(name) > 0), F.col(name))).alias(f"base_{name}")
+            for name, day in zip(names, base_days)
+        )
+    )
+    is_matched = F.coalesce(*(F.col(name) / F.col(f"base_{name}") for name in names)).isNotNull()
+    return (
+        match_basket(prices, weights, base=base)
+        .where(is_matched)
+        .groupBy("dt")
+        .agg(*(laspeyres(F.col(name), F.col(f"base_{name}")).alias(f"{name}_index") for name in names))
+        .withColumn("revision", F.col("corrected_index") - F.col("delivered_index"))
     )
-    revision = F.col("corrected_index") - F.col("delivered_index")
-    return delivered.join(corrected, "dt", "full").withColumn("revision", revision)
 
 
 def trimmed_index(prices: DataFrame, weights: DataFrame, trim: float = 0.1) -> DataFrame:

@@ -60,6 +60,26 @@ def chain_years(compared: DataFrame, values: Sequence[str], series: Sequence[str
     return compared.withColumns({f"chained_{name}": chained(name) for name in values}).where(~F.col("is_link"))
 
 
+def chain_from_own_base(compared: DataFrame, values: Sequence[str], series: Sequence[str]) -> DataFrame:
+    """:func:`chain_years` for series that may enter at any rebase.
+
+    A series without a link into a year starts a new chain at that year's base. Each of ``values``
+    gets a column ``NAME_chained_from`` with the day on which its chain stands at 100.
+    """
+    in_order = ("dt", "base_date")
+    own = Window.partitionBy(*series).orderBy(*in_order)
+    for name in values:
+        link, origin = F.when(F.col("is_link"), F.col(name) / 100), f"{name}_chained_from"
+        linked_into = F.max(F.when(link.isNotNull(), F.col("dt"))).over(own.rowsBetween(Window.unboundedPreceding, -1))
+        chain = Window.partitionBy(*series, origin).orderBy(*in_order)
+        compared = (
+            compared.withColumn(origin, F.when(~linked_into.eqNullSafe(F.col("base_date")), F.col("base_date")))
+            .withColumn(origin, F.max(origin).over(own))
+            .withColumn(f"chained_{name}", F.col(name) * F.coalesce(F.product(link).over(chain), F.lit(1.0)))
+        )
+    return compared.where(~F.col("is_link"))
+
+
 def annually_rebased_index(prices: DataFrame, weights: DataFrame) -> DataFrame:
     """Per priced day the fixed-weight index against its year's base, and chained to the first base."""
     comparisons = yearly_comparisons(prices)

@@ -64,11 +64,16 @@ def head_and_tail(series: DataFrame, days: int = 5) -> DataFrame:
 
 
 def latest_ranking(index: DataFrame) -> DataFrame:
-    """The top-level categories on the latest day, highest index first; near-equal values go by name."""
+    """The :func:`category_ranking` of the last day that any level has."""
+    return category_ranking(index_slice(index, CATEGORY_LEVEL, latest=True))
+
+
+def category_ranking(index: DataFrame) -> DataFrame:
+    """Each day's top-level categories, highest index first; near-equal values go by name."""
     standing = Window.partitionBy("dt").orderBy(
         round_half_even(F.col("index_value"), 9).desc_nulls_last(), "category_name"
     )
-    ranked = index_slice(index, CATEGORY_LEVEL, latest=True).withColumn("place", F.row_number().over(standing))
+    ranked = index_slice(index, CATEGORY_LEVEL).withColumn("place", F.row_number().over(standing))
     return ranked.select("place", "category_name", "dt", _summary_value())
 
 

@@ -9,62 +9,99 @@ from pyspark.sql import functions as F
 from basketline.functions.dates import on_days
 from basketline.operators.amendments import apply_corrections
 from basketline.operators.calendar import distinct_days
-from basketline.operators.pricing import daily_prices, quote_count
-from basketline.scratch import materialize
+from basketline.operators.pricing import daily_prices, described_prices, quote_count
+from basketline.plans.compute import stale_days
+from basketline.scratch import materialize, scratch_area
+from basketline.session import run_together
 from basketline.sources.inputs import SCHEMAS
 from basketline.sources.tables import Partitioning, TableSpec
-from basketline.sources.warehouse import Warehouse
+from basketline.sources.warehouse import DAILY_PRICES_BY_DAY, PRICE_INDEX, Warehouse
 
 logger = logging.getLogger(__name__)
 
-CORRECTED_PRICES = TableSpec(
-    "corrected_prices",
-    "dt DATE, product_id BIGINT, price DOUBLE, quote_count BIGINT, previous_price DOUBLE",
-    Partitioning.MONTH,
-    order=("dt", "product_id"),
-)
 # Every correction received so far, so that an old one arriving late cannot undo a newer one.
-CORRECTION_LOG = TableSpec("correction_log", SCHEMAS["quote_corrections"], Partitioning.MONTH, dated_by="issued_at")
+CORRECTION_LOG = TableSpec("correction_log", SCHEMAS["quote_corrections"], Partitioning.DAY, dated_by="issued_at")
+# For each price that corrections have touched, its number of quotes now and its value without any correction.
+PRICE_REVISIONS = TableSpec(
+    "price_revisions", "dt DATE, product_id BIGINT, quote_count BIGINT, previous_price DOUBLE", Partitioning.DAY
+)
 
 _KEY = ["dt", "product_id"]
 
 
 def store_uncorrected_prices(warehouse: Warehouse, quotes: DataFrame) -> None:
-    """Start the table from the quotes as delivered. ``previous_price`` keeps that price through all merges."""
-    prices = daily_prices(quotes, quote_count()).withColumn("previous_price", F.col("price"))
-    warehouse.table(CORRECTED_PRICES).replace(prices)
+    """Start the daily price table from the quotes as delivered."""
+    revisions = warehouse.table(PRICE_REVISIONS)
+    revisions.replace(revisions.read_days([]))
+    warehouse.table(DAILY_PRICES_BY_DAY).replace(described_prices(quotes))
+
+
+def with_logged_corrections(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
+    """``quotes`` after all corrections merged so far. Jobs that rebuild stored prices use it so as not to undo any."""
+    if warehouse.table(CORRECTION_LOG).version() is None:
+        return quotes
+    return apply_corrections(quotes, warehouse.read(CORRECTION_LOG))
 
 
 def merge_corrections(warehouse: Warehouse, quotes: DataFrame, corrections: DataFrame) -> list[date]:
-    """Update, insert and delete the stored prices that ``corrections`` affect, leaving ``quotes`` as they are.
+    """Update, insert and delete the daily prices that ``corrections`` affect, leaving ``quotes`` as they are.
 
     Affected prices are worked out afresh from their quotes and the whole log, so neither order,
     batching nor repetition matters. Returns the days whose index must be computed again: all
     days if the base day is affected.
     """
-    log = warehouse.table(CORRECTION_LOG)
+    log, prices = warehouse.table(CORRECTION_LOG), warehouse.table(DAILY_PRICES_BY_DAY)
     log.update(lambda logged: logged.unionByName(corrections).distinct(), distinct_days(corrections, "issued_at"))
-    logged = log.read()
+    with scratch_area(warehouse.spark):
+        logged = materialize(log.read())
+        affected = materialize(_affected_prices(quotes, logged, corrections))
+        days = distinct_days(affected)
+        on_those_days = quotes.where(on_days(F.col("dt"), days))
+        delivered = materialize(
+            on_those_days.select("quote_id", *_KEY, "category_id", "name", "price").join(affected, _KEY, "left_semi")
+        )
+        corrected = materialize(apply_corrections(delivered, logged).join(affected, _KEY, "left_semi"))
+        before = daily_prices(delivered).withColumnRenamed("price", "previous_price")
+        revisions = daily_prices(corrected, quote_count()).drop("price").join(before, _KEY, "left")
+
+        def swap_in(rows: DataFrame, spec: TableSpec) -> None:
+            warehouse.table(spec).update(lambda old: old.join(affected, _KEY, "left_anti").unionByName(rows), days)
+
+        run_together(
+            warehouse.spark,
+            lambda: swap_in(described_prices(corrected), DAILY_PRICES_BY_DAY),
+            lambda: swap_in(revisions, PRICE_REVISIONS),
+        )
+
+    if days and _moves_the_base(warehouse, days[0]):
+        days = sorted({*days, *distinct_days(prices.read())})
+    logger.info("corrections merged; the index of %d days needs computing again", len(days))
+    return days
 
-    affected = materialize(_affected_prices(quotes, logged, corrections))
-    days = distinct_days(affected)
-    delivered = quotes.where(on_days(F.col("dt"), days)).select("quote_id", *_KEY, "price").join(
-        affected, _KEY, "left_semi"
-    )
-    delivered = materialize(delivered)
-    before = daily_prices(delivered).withColumnRenamed("price", "previous_price")
-    after = daily_prices(apply_corrections(delivered, logged).join(affected, _KEY, "left_semi"), quote_count())
 
-    prices = warehouse.table(CORRECTED_PRICES)
-    prices.update(
-        lambda stored: stored.join(affected, _KEY, "left_anti").unionByName(after.join(before, _KEY, "left")), days
+def revised_prices(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
+    """Every stored daily price with its ``quote_count`` and its ``previous_price``, that without any correction."""
+    revisions = warehouse.read(PRICE_REVISIONS)
+    counts = daily_prices(quotes, quote_count()).select(*_KEY, F.col("quote_count").alias("delivered_count"))
+    is_revised = F.col("quote_count").isNotNull()
+    return (
+        warehouse.read(DAILY_PRICES_BY_DAY)
+        .join(counts, _KEY, "left")
+        .join(revisions, _KEY, "left")
+        .select(
+            *_KEY,
+            "price",
+            F.coalesce("quote_count", "delivered_count").alias("quote_count"),
+            F.when(is_revised, F.col("previous_price")).otherwise(F.col("price")).alias("previous_price"),
+        )
     )
 
-    base_day = prices.first_day()
-    if days and base_day is not None and days[0] <= base_day:
-        days = sorted({*days, *distinct_days(prices.read())})
-    logger.info("corrections merged; the index of %d days needs computing again", len(days))
-    return days
+
+def _moves_the_base(warehouse: Warehouse, first_affected: date) -> bool:
+    """Without a stored index to go by, the base is the earliest day."""
+    if warehouse.table(PRICE_INDEX).version() is not None:
+        return stale_days(warehouse) is None
+    return first_affected <= (warehouse.table(DAILY_PRICES_BY_DAY).first_day() or first_affected)
 
 
 def _affected_prices(quotes: DataFrame, logged: DataFrame, corrections: DataFrame) -> DataFrame:

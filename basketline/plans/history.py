@@ -8,18 +8,22 @@ The rules apply in this order, so that each sees what the earlier ones left:
 4. Jumps and category outliers are quarantined, unless one of their quotes was judged genuine.
 5. Gaps of up to three days are filled; after that a product is suspended.
 6. Each year gets a new base day and basket, from real prices only, and the years are linked.
+   A series that enters at a rebase is chained from that day.
 7. Laspeyres, Paasche and Fisher are computed for the market, every category and every product.
 8. Days on which the overall Laspeyres index moves by more than half are blocked.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketline.functions.dates import in_range
 from basketline.operators.amendments import any_genuine, apply_corrections, apply_verdicts, reviews_still_valid
 from basketline.operators.calendar import broadcast_calendar, last_day
 from basketline.operators.gaps import fill_gaps
 from basketline.operators.pricing import first_category, traded_prices
-from basketline.operators.rebasing import chain_years, match_yearly, yearly_base_prices, yearly_comparisons
+from basketline.operators.rebasing import chain_from_own_base, match_yearly, yearly_base_prices, yearly_comparisons
 from basketline.operators.screening import flag_abnormal
 from basketline.operators.volume_weighted import FORMULAS, SERIES_KEYS, all_levels
 from basketline.plans.gate import Publication
@@ -32,6 +36,7 @@ HISTORY = TableSpec(
     "dt DATE, index_level STRING, category_id BIGINT, product_id BIGINT, base_date DATE, "
     "laspeyres DOUBLE, paasche DOUBLE, fisher DOUBLE, "
     "chained_laspeyres DOUBLE, chained_paasche DOUBLE, chained_fisher DOUBLE, "
+    "laspeyres_chained_from DATE, paasche_chained_from DATE, fisher_chained_from DATE, "
     "sample_count BIGINT, filled_count BIGINT, total_weight DOUBLE",
     Partitioning.MONTH,
     order=("index_level", "dt", "category_id", "product_id"),
@@ -52,16 +57,18 @@ def screened_prices(quotes: DataFrame, corrections: DataFrame, reviews: DataFram
     return flagged.withColumn("is_held", F.col("is_abnormal") & ~F.col("is_genuine"))
 
 
-def linked_indices(screened: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Steps 5 to 7: every series against its year's base, and chained back to the first base."""
+def linked_indices(
+    screened: DataFrame, products: DataFrame, categories: DataFrame, base_date: date | None = None
+) -> DataFrame:
+    """Steps 5 to 7: every series against its year's base, and chained back to its own first base."""
     accepted = screened.where(~F.col("is_held")).select("dt", "product_id", "price", "sales_volume")
     filled = materialize(fill_gaps(accepted, until=last_day(screened)).drop("source_dt"))
-    comparisons = yearly_comparisons(filled, can_be_base=~F.col("is_filled"))
+    comparisons = yearly_comparisons(filled, can_be_base=~F.col("is_filled") & in_range(F.col("dt"), base_date, None))
     matched = match_yearly(filled, comparisons, yearly_base_prices(accepted, comparisons, "sales_volume"))
     counted = matched.withColumn("filled_count", F.col("is_filled").cast("bigint"))
     levels = all_levels(counted, products, categories, counters=["filled_count"])
     compared = levels.join(broadcast_calendar(comparisons), ["dt", "base_date"])
-    return chain_years(compared, FORMULAS, SERIES_KEYS).withColumnRenamed("base_sales", "total_weight")
+    return chain_from_own_base(compared, FORMULAS, SERIES_KEYS).withColumnRenamed("base_sales", "total_weight")
 
 
 def rebuild_history(
@@ -71,11 +78,15 @@ def rebuild_history(
     categories: DataFrame,
     corrections: DataFrame,
     reviews: DataFrame,
+    base_date: date | None = None,
 ) -> DataFrame:
-    """Store quarantine and history, publish the overall series, and return the history with ``blocked`` days marked."""
+    """Store quarantine and history, publish the overall series, and return the history with ``blocked`` days marked.
+
+    The history begins on the first day with an accepted price, or the first such day from ``base_date`` on.
+    """
     screened = materialize(screened_prices(quotes, corrections, reviews))
     warehouse.table(HISTORY_QUARANTINE).replace(screened.where("is_held"))
-    warehouse.table(HISTORY).replace(linked_indices(screened, products, categories))
+    warehouse.table(HISTORY).replace(linked_indices(screened, products, categories, base_date))
     history = warehouse.read(HISTORY)
     outcome = HISTORY_PUBLICATION.publish(warehouse, history.where(F.col("index_level") == "overall"))
     return history.join(broadcast_calendar(outcome.series.select("dt", "blocked")), "dt")

@@ -1,13 +1,17 @@
 """Setting abnormal prices aside for review, and recording each day's data quality."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.operators.audits import quality_metrics
-from basketline.operators.calendar import distinct_days
-from basketline.operators.pricing import daily_prices, described_prices, first_category
+from basketline.functions.dates import days_from, in_range
+from basketline.operators.calendar import date_bounds, for_each_day
+from basketline.operators.pricing import daily_prices, described_prices, first_category, quote_count
 from basketline.operators.screening import flag_abnormal
-from basketline.scratch import materialize
+from basketline.plans.corrections import with_logged_corrections
+from basketline.plans.price_history import HistoryTables, PriceHistory
+from basketline.scratch import materialize, scratch_area
 from basketline.sources.tables import Partitioning, TableSpec
 from basketline.sources.warehouse import DAILY_PRICES, Warehouse
 
@@ -24,19 +28,46 @@ QUALITY_METRICS = TableSpec(
     Partitioning.MONTH,
     order=("dt",),
 )
+# The prices behind the metrics. Unlike those of the daily run they include quotes with a negative volume.
+METRICS_HISTORY = HistoryTables.named("quality")
 
 
 def quarantine(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Replace the daily price table by the normal prices and the abnormal table by the rest; return the latter."""
-    flagged = materialize(flag_abnormal(materialize(described_prices(quotes))))
-    warehouse.table(ABNORMAL_PRICES).replace(flagged.where(F.col("is_abnormal")))
-    warehouse.table(DAILY_PRICES).replace(flagged.where(~F.col("is_abnormal")))
+    with scratch_area(warehouse.spark):
+        flagged = materialize(flag_abnormal(materialize(described_prices(with_logged_corrections(warehouse, quotes)))))
+        warehouse.table(ABNORMAL_PRICES).replace(flagged.where(F.col("is_abnormal")))
+        warehouse.table(DAILY_PRICES).replace(flagged.where(~F.col("is_abnormal")))
     return warehouse.read(ABNORMAL_PRICES)
 
 
-def record_quality(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
-    """Store the quality metrics of the days that ``quotes`` span, and return all stored days."""
-    flagged = flag_abnormal(materialize(daily_prices(quotes, first_category())))
-    metrics = materialize(quality_metrics(quotes, materialize(flagged.select("dt", "product_id", "is_abnormal"))))
-    warehouse.table(QUALITY_METRICS).replace_days(metrics, distinct_days(metrics))
+def record_quality(
+    warehouse: Warehouse, quotes: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Store the quality metrics from ``start`` to ``end``, by default of all days that ``quotes`` span.
+
+    Jumps and gaps are judged against the prices that earlier runs stored, so a single day can be
+    added or run again from its own quotes. Returns all stored days.
+    """
+    quotes = quotes.where(in_range(F.col("dt"), start, end))
+    with scratch_area(warehouse.spark):
+        platforms = F.count_distinct("platform").alias("platform_count")
+        arrivals = materialize(quotes.groupBy("dt").agg(F.count("*").alias("input_rows"), platforms))
+        days = list(filter(None, (start, end, *date_bounds(arrivals).first())))
+        if days:
+            _record_days(warehouse, quotes, arrivals, min(days), max(days))
     return warehouse.read(QUALITY_METRICS)
+
+
+def _record_days(warehouse: Warehouse, quotes: DataFrame, arrivals: DataFrame, start: date, end: date) -> None:
+    """Unpriced days just before ``start`` are filled only now, so their rows change too but keep their arrivals."""
+    history = PriceHistory(warehouse, METRICS_HISTORY)
+    prices = daily_prices(quotes, first_category(), quote_count()).withColumn("sales_volume", F.lit(0))
+    first = history.add(materialize(prices), start, end)
+    calendar = for_each_day(warehouse.spark.range(1), F.lit(first), F.lit(end)).select("dt")
+
+    def change(stored: DataFrame) -> DataFrame:
+        all_arrivals = stored.where(F.col("dt") < start).select(arrivals.columns).unionByName(arrivals)
+        return calendar.join(all_arrivals, "dt", "left").join(history.counts(first, end), "dt", "left").fillna(0)
+
+    warehouse.table(QUALITY_METRICS).update(change, days_from(first, end))

@@ -1,11 +1,14 @@
 """Checking delivered daily files before they are loaded. No bad file stops these jobs."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.paths import DELIVERY
 from basketline.operators.calendar import distinct_days
-from basketline.scratch import materialize
+from basketline.scratch import materialize, scratch_area
 from basketline.session import run_together
 from basketline.sources.files import FileTable
 from basketline.sources.records import (
@@ -80,15 +83,21 @@ def sort_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """
     files = FileTable(delivered)
     opened = open_daily_files(files)
-    days = distinct_days(opened)
-    is_rejected = F.col("reason").isNotNull()
-    lines = quote_lines(files, opened, check_dates=True).withColumnRenamed("position", "line_no")
-    lines = materialize(
-        lines.withColumn("line_text", F.when(is_rejected, F.col("line_text"))).drop("defect", "unreadable")
-    )
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(ACCEPTED_LINES).replace_days(lines.where(~is_rejected), days),
-        lambda: warehouse.table(REJECTED_LINES).replace_days(lines.where(is_rejected), days),
-    )
+    lines = quote_lines(files, opened, check_dates=True)
+    store_lines(warehouse, lines, distinct_days(opened), ACCEPTED_LINES, REJECTED_LINES)
     return warehouse.read(REJECTED_LINES)
+
+
+def store_lines(
+    warehouse: Warehouse, lines: DataFrame, days: Collection[date], accepted: TableSpec, rejected: TableSpec
+) -> None:
+    """Replace ``days`` in two tables: one for the typed ``lines`` that are usable, and one for the rest."""
+    is_rejected = F.col("reason").isNotNull()
+    numbered = lines.withColumnRenamed("position", "line_no").drop("defect", "unreadable")
+    with scratch_area(warehouse.spark):
+        stored = materialize(numbered.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table(accepted).replace_days(stored.where(~is_rejected), days),
+            lambda: warehouse.table(rejected).replace_days(stored.where(is_rejected), days),
+        )

@@ -1,4 +1,4 @@
-"""Daily operation and revisions of stored history."""
+"""Revisions of stored history."""
 
 from datetime import date
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from basketline.functions.dates import in_range
 from basketline.operators.fixed_weight import index_before_and_after_corrections
 from basketline.operators.reports import total_series
-from basketline.plans import corrections, daily, history, layers, reviews
+from basketline.operators.volume_weighted import FORMULAS, SERIES_KEYS
+from basketline.plans import corrections, history, layers, reviews
 from basketline.plans.compute import store_dimensions
 from basketline.queries.dataset import Dataset, trial_warehouse
 from basketline.queries.shared_sql import (
@@ -26,24 +27,6 @@ from basketline.sources.warehouse import PRICE_INDEX
 REBUILD_START, REBUILD_END = date(2025, 6, 10), date(2025, 7, 20)
 
 
-def daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the next-day batch over all days, and return each day's indices with the gate's verdict."""
-    outcome = daily.run_daily_batch(trial_warehouse(spark), Dataset(spark, data_dir).quotes())
-    return outcome.series.select("dt", "laspeyres", "fisher", "sample_count", "blocked")
-
-
-DAILY_BATCH_SQL = f"""{WITH_DEFINITIONS},
-normal AS (SELECT dt, product_id, price, q FROM ({screened("traded")}) WHERE NOT is_abnormal),
-trading_days AS ({calendar("traded")}),
-filled AS (SELECT * REPLACE (if(is_filled, 0, q) AS q) FROM ({carried("normal", "trading_days")})),
-base AS (SELECT product_id, price AS p0, q AS q0 FROM normal WHERE dt = (SELECT min(dt) FROM traded) AND price > 0),
-series AS (SELECT dt, {THREE_FORMULAS}, count(*) AS sample_count FROM filled JOIN base USING (product_id) GROUP BY dt)
-SELECT dt, laspeyres, fisher, sample_count,
-    coalesce(round(laspeyres / nullif(lag(laspeyres) OVER (ORDER BY dt), 0), 12) NOT BETWEEN 0.5 AND 1.5, false)
-        AS blocked
-FROM series"""
-
-
 def recompute_from_raw(
     spark: SparkSession, data_dir: str, start: date = REBUILD_START, end: date = REBUILD_END, rule: str = "plain"
 ) -> DataFrame:
@@ -68,7 +51,7 @@ def merge_quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
     corrections.store_uncorrected_prices(warehouse, data.quotes())
     corrections.merge_corrections(warehouse, data.quotes(), data.table("quote_corrections"))
-    return warehouse.read(corrections.CORRECTED_PRICES)
+    return corrections.revised_prices(warehouse, data.quotes())
 
 
 _CORRECTED = """
@@ -134,6 +117,17 @@ def index_history_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_SAME_SERIES = " AND ".join(f"l.{key} IS NOT DISTINCT FROM y.{key}" for key in SERIES_KEYS)
+
+# A chain starts at the latest base, up to the row's own, into which its series has no link.
+_CHAIN_STARTS = ", ".join(
+    f"max(b.base_date) FILTER (l.{formula} IS NULL) AS {formula}_chained_from" for formula in FORMULAS
+)
+_CHAINED = ", ".join(
+    f"y.{formula} * coalesce(product(l.{formula} / 100) FILTER (l.dt > {formula}_chained_from), 1) AS chained_{formula}"
+    for formula in FORMULAS
+)
+
 INDEX_HISTORY_ALL_RULES_SQL = f"""{WITH_DEFINITIONS}, {_CORRECTED},
 verdicts AS (
     SELECT quote_id, arg_max(is_error, (reviewed_at, review_id)) AS is_error FROM quote_reviews r
@@ -147,8 +141,7 @@ accepted AS (SELECT dt, product_id, price, q FROM ({screened("prices")}) WHERE g
 span AS ({calendar("prices")}),
 filled AS (SELECT * REPLACE (if(is_filled, 0, q) AS q) FROM ({carried("accepted", "span")})),
 bases AS (
-    SELECT min(dt) AS base_date, lead(min(dt), 1, DATE '9999-12-31') OVER h AS next_base,
-        row_number() OVER h - 1 AS earlier_years
+    SELECT min(dt) AS base_date, lead(min(dt), 1, DATE '9999-12-31') OVER h AS next_base
     FROM accepted GROUP BY year(dt) WINDOW h AS (ORDER BY min(dt))),
 compared AS (
     SELECT f.*, bases.*, b.price AS p0, b.q AS q0
@@ -160,21 +153,21 @@ members AS (
     UNION ALL SELECT c.*, 'category', ancestor_id, NULL
     FROM compared c JOIN listed USING (product_id) JOIN lineage USING (category_id)),
 yearly AS (
-    SELECT dt, index_level, category_id, sku AS product_id, base_date, earlier_years, dt = next_base AS is_link,
+    SELECT dt, index_level, category_id, sku AS product_id, base_date, dt = next_base AS is_link,
         {THREE_FORMULAS}, count(*) AS sample_count, count(*) FILTER (is_filled) AS filled_count,
         sum(p0 * q0) AS total_weight
-    FROM members GROUP BY 1, 2, 3, 4, 5, 6, 7),
+    FROM members GROUP BY 1, 2, 3, 4, 5, 6),
+started AS (
+    SELECT y.*, {_CHAIN_STARTS}
+    FROM yearly y JOIN bases b ON b.base_date <= y.base_date
+    LEFT JOIN yearly l ON l.is_link AND l.dt = b.base_date AND {_SAME_SERIES}
+    WHERE NOT y.is_link GROUP BY ALL),
 linked AS (
-    SELECT y.* EXCLUDE (earlier_years, is_link, sample_count, filled_count, total_weight),
-        if(count(l.laspeyres) = y.earlier_years, y.laspeyres * coalesce(product(l.laspeyres / 100), 1), NULL)
-            AS chained_laspeyres,
-        if(count(l.paasche) = y.earlier_years, y.paasche * coalesce(product(l.paasche / 100), 1), NULL)
-            AS chained_paasche,
-        if(count(l.fisher) = y.earlier_years, y.fisher * coalesce(product(l.fisher / 100), 1), NULL) AS chained_fisher,
+    SELECT y.dt, y.index_level, y.category_id, y.product_id, y.base_date, y.laspeyres, y.paasche, y.fisher, {_CHAINED},
+        laspeyres_chained_from, paasche_chained_from, fisher_chained_from,
         y.sample_count, y.filled_count, y.total_weight
-    FROM yearly y LEFT JOIN yearly l ON l.is_link AND l.dt <= y.dt AND l.index_level = y.index_level
-        AND l.category_id IS NOT DISTINCT FROM y.category_id AND l.product_id IS NOT DISTINCT FROM y.product_id
-    WHERE NOT y.is_link GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 12, 13, 14, y.earlier_years),
+    FROM started y LEFT JOIN yearly l ON l.is_link AND l.dt <= y.dt AND {_SAME_SERIES}
+    GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 12, 13, 14, 15, 16, 17),
 gate AS (
     SELECT dt, round(chained_laspeyres / nullif(lag(chained_laspeyres) OVER (ORDER BY dt), 0), 12) AS day_ratio
     FROM linked WHERE index_level = 'overall')

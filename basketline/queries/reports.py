@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketline.filesystem import join_uri
 from basketline.operators import reports
-from basketline.operators.fixed_weight import overall_index
+from basketline.operators.fixed_weight import latest_index_rows, overall_index
 from basketline.plans import publish
 from basketline.plans.gate import OVERALL_INDEX
 from basketline.plans.refresh import EXPORT_FOLDER
 from basketline.queries.dataset import Dataset, trial_warehouse
 from basketline.queries.shared_sql import WITH_DEFINITIONS, half_even
-from basketline.scratch import materialize, scratch_path
+from basketline.scratch import scratch_path
 from basketline.sources.warehouse import PRICE_INDEX
 
 
@@ -31,7 +31,8 @@ FROM ends"""
 
 def latest_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level categories ranked by their index on the latest day."""
-    return reports.latest_ranking(materialize(Dataset(spark, data_dir).index()))
+    data = Dataset(spark, data_dir)
+    return reports.category_ranking(latest_index_rows(data.quotes(), data.weights(), data.dim_category()))
 
 
 LATEST_CATEGORY_RANKING_SQL = f"""{WITH_DEFINITIONS}

@@ -64,7 +64,8 @@ QUALIFY row_number() OVER (PARTITION BY product_id, shop_id ORDER BY dt DESC, re
 
 def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for quotes over four times, or under a quarter of, the shop's previous one."""
-    return _replay_quotes(Dataset(spark, data_dir), offers.alert_on_jumps, offers.JUMP_ALERTS, *_OFFER_COLUMNS)
+    alerts = _replay_quotes(Dataset(spark, data_dir), offers.alert_on_jumps, offers.JUMP_ALERTS, *_OFFER_COLUMNS)
+    return alerts.drop("raised_in_batch")
 
 
 STREAM_JUMP_ALERTS_SQL = f"""{WITH_DEFINITIONS}

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,18 @@ _DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+
+@dataclass
+class _Override:
+    """A setting that ``users`` blocks rely on at the moment, and the value to give back after the last."""
+
+    value: str
+    previous: str | None
+    users: int = 0
+
+
+_overrides: dict[tuple[SparkSession, str], _Override] = {}
+_overrides_changed = threading.Condition()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,20 +46,37 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and give the caller's values back afterwards.
 
-    Threads share a session's settings, so only one of them is inside such a block at a time.
+    Threads share a session's settings, so a block waits for any other that needs a different value.
     """
-    with _SETTINGS_LOCK:
-        previous = {key: spark.conf.get(key, None) for key in settings}
+
+    def is_free() -> bool:
+        return all(_overrides[spark, key].value == settings[key] for key in settings if (spark, key) in _overrides)
+
+    with _overrides_changed:
+        _overrides_changed.wait_for(is_free)
         for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+            if (spark, key) not in _overrides:
+                _overrides[spark, key] = _Override(value, spark.conf.get(key, None))
+                spark.conf.set(key, value)
+            _overrides[spark, key].users += 1
+    try:
+        yield
+    finally:
+        with _overrides_changed:
+            for key in settings:
+                _release(spark, key)
+            _overrides_changed.notify_all()
+
+
+def _release(spark: SparkSession, key: str) -> None:
+    override = _overrides[spark, key]
+    override.users -= 1
+    if override.users == 0:
+        del _overrides[spark, key]
+        if override.previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, override.previous)
 
 
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
@@ -56,6 +85,11 @@ def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spread even a small write over the cores, because each of its folders has a fixed cost."""
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, so that one fills the cores another leaves idle.
 

@@ -8,8 +8,7 @@ files are read as lines here and typed in :mod:`basketline.sources.records`.
 import posixpath
 from typing import Protocol
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketline.filesystem import HadoopPath
@@ -17,6 +16,7 @@ from basketline.operators.groups import broadcast_if_small
 from basketline.scratch import materialize
 from basketline.session import listing_per_core, session_settings
 from basketline.sources.inputs import stream_inbox
+from basketline.sources.objects import arrow_can_open, with_first_line
 
 ENCODING = "GBK"
 
@@ -40,11 +40,15 @@ class FileSet(Protocol):
         """One row per file whose path meets ``wanted``, with its first line as ``header``."""
 
     def lines(self, opened: DataFrame) -> DataFrame:
-        """The non-empty lines after the header, as ``line_text`` and a ``position`` that orders them.
+        """The non-empty lines, as ``line_text`` and a ``position`` that orders them.
 
         Columns that the caller added to ``opened`` are repeated on every line of their file.
+        The header may be among the lines, but is never a usable record.
         """
 
+    def without_headers(self, unusable: DataFrame) -> DataFrame:
+        """Take each file's first line out of the ``unusable`` :meth:`lines`. A header repeated further down stays."""
+
 
 def is_undecodable(text: Column) -> Column:
     """Whether ``text`` came from bytes outside GBK.
@@ -93,44 +97,63 @@ class FileTable:
             .drop("block")
         )
 
+    def without_headers(self, unusable: DataFrame) -> DataFrame:
+        return unusable
+
 
 class FileFolder:
     """Files beneath a folder, which is one feed or holds a folder per feed.
 
-    Large files are split across tasks, so lines have an order but no number. A line equal to
-    its file's header counts as a header, and files of zero bytes are passed over.
+    Large files are split across tasks, so lines have an order but no number.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         with listing_per_core(spark):
             listing = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
             self._text = spark.read.text(str(root), lineSep="\n", recursiveFileLookup=True)
+        self._root = str(root)
         # Written down, so that Spark cannot carry filters on paths over to the scan and test them on every line.
-        uris = listing.select(F.col("_metadata.file_path").alias("uri"))
-        self._listing = materialize(uris.select("uri", _relative_path(spark, root, F.col("uri"))))
+        self._listing = materialize(_listed_files(listing, root))
 
     def paths(self) -> DataFrame:
         return self._listing.select("file_path")
 
     def open(self, wanted: Column) -> DataFrame:
         files = self._listing.where(wanted)
+        if arrow_can_open(files.sparkSession, self._root):
+            headed = with_first_line(files, self._root)
+        else:
+            headed = files.join(self._scan_for_first_lines(files), "uri", "left")
+        first_line = _without_return(F.col("first_line").cast("string"))
+        return materialize(_with_decoded(headed.withColumn("first_line", first_line), "header", F.col("first_line")))
+
+    def lines(self, opened: DataFrame) -> DataFrame:
+        scan, file_count = self._scan(opened)
+        lines = (
+            scan.withColumn("line", _without_return(F.col("value")))
+            .join(broadcast_if_small(opened, file_count), "uri")
+            .where(F.length("line") > 0)
+            .withColumn("equals_header", F.col("line") == F.col("first_line"))
+        )
+        decoded = _with_decoded(lines, "line_text", F.col("line"))
+        return decoded.drop("uri", "object_key", "header", "first_line", "value", "line")
+
+    def without_headers(self, unusable: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("file_path").orderBy("position"))
+        repeats = unusable.where("equals_header").withColumn("place", place).where(F.col("place") > 1)
+        return unusable.where(~F.col("equals_header")).unionByName(repeats.drop("place"))
+
+    def _scan_for_first_lines(self, files: DataFrame) -> DataFrame:
+        """For stores that only Spark can open. It cannot stop early, so this reads each file's first split."""
         heads = self._scan(files)[0].where(F.col("position.block") == 0)
         # Lines that cannot be a header collapse into one row per file before the shuffle.
-        candidate = F.when(F.col("value").contains(_HEADER_WORD), F.col("line")).alias("line")
-        first_lines = (
+        candidate = F.when(F.col("value").contains(_HEADER_WORD), F.col("value")).alias("line")
+        return (
             heads.groupBy("uri", candidate)
             .agg(F.min("position.row").alias("row"))
             .groupBy("uri")
             .agg(F.min_by("line", "row").alias("first_line"))
         )
-        return materialize(_with_decoded(files.join(first_lines, "uri", "left"), "header", F.col("first_line")))
-
-    def lines(self, opened: DataFrame) -> DataFrame:
-        scan, file_count = self._scan(opened)
-        lines = scan.join(broadcast_if_small(opened, file_count), "uri").where(
-            (F.length("line") > 0) & (F.col("line") != F.col("first_line"))
-        )
-        return _with_decoded(lines, "line_text", F.col("line")).drop("uri", "header", "first_line", "value", "line")
 
     def _scan(self, files: DataFrame) -> tuple[DataFrame, int]:
         """Undecoded lines of at least ``files``, and the number of ``files``.
@@ -149,8 +172,29 @@ class FileFolder:
             F.col("_metadata.file_path").between(low_uri, high_uri)
             & F.col("_metadata.file_name").between(low_name, high_name)
         )
-        columns = {"uri": F.col("_metadata.file_path"), "position": position, "line": _without_return(F.col("value"))}
-        return scan.withColumns(columns), count
+        return scan.withColumns({"uri": F.col("_metadata.file_path"), "position": position}), count
+
+
+def _listed_files(scan: DataFrame, root: str) -> DataFrame:
+    """The ``uri``, ``object_key`` and ``file_path`` of all files that ``scan`` has listed.
+
+    Spark lists files of zero bytes but never scans them, so its listing itself is made a table, within the JVM.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    # A scan names a file without the empty host that the listing has.
+    uri = F.regexp_replace("value", r"\A([^:/]+):///", "$1:/")
+    return DataFrame(listed.toDF(), spark).select(
+        uri.alias("uri"), _key_beneath(spark, root, uri).alias("object_key"), _relative_path(spark, root, uri)
+    )
+
+
+def _key_beneath(spark: SparkSession, root: str, uri: Column) -> Column:
+    """The path from ``root`` to the file with this encoded ``uri``."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    absolute = F.regexp_replace(decoded, r"\A[^:/]+:(//[^/]*)?", "")
+    return F.substr(absolute, F.lit(len(HadoopPath(spark, root).absolute_path().rstrip("/")) + 2))
 
 
 def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
@@ -158,10 +202,7 @@ def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
 
     Files that lie in no feed folder belong to the feed named like ``root`` itself.
     """
-    base = HadoopPath(spark, root).absolute_path().rstrip("/")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    absolute = F.regexp_replace(decoded, r"\A[^:/]+:(//[^/]*)?", "")
-    relative = F.substr(absolute, F.lit(len(base) + 2))
+    base, relative = HadoopPath(spark, root).absolute_path().rstrip("/"), _key_beneath(spark, root, uri)
     own_feed = F.concat(F.lit(f"{posixpath.basename(base)}/"), relative)
     return F.when(relative.rlike(r"\A(raw/|daily_price/|[^/]*\z)"), own_feed).otherwise(relative).alias("file_path")
 
@@ -180,12 +221,8 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     This is the input of the jobs that need a file's exact bytes or line numbers.
     """
     scan = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
-    # Spark lists files of zero bytes but does not scan them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     files = _whole_files(scan, root)
-    empty = listed.select(_relative_path(spark, root, F.col("uri"))).join(
-        files.select("file_path"), "file_path", "left_anti"
-    )
+    empty = _listed_files(scan, root).select("file_path").join(files.select("file_path"), "file_path", "left_anti")
     return files.unionByName(empty.withColumns({"size_bytes": F.lit(0), "file_bytes": F.lit(b"")}))
 
 

@@ -1,10 +1,14 @@
 """Stored Parquet tables: reading a range of days, and replacing all rows or those of some days."""
 
 import json
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +16,24 @@ from pyspark.sql.types import StructType
 
 from basketline.filesystem import HadoopPath, join_uri
 from basketline.functions.dates import in_range, month_key, on_days
-from basketline.session import listing_per_core, session_settings
+from basketline.session import listing_per_core, session_settings, writing_many_folders
+
+# A table of parts is folded into one set of rows after so many batches.
+FOLD_EVERY = 32
+
+_FOLDED_BATCH = -1
+_WHOLE_TABLE = "*"
+
+
+class IncompleteTableError(RuntimeError):
+    """A job was stopped while it replaced rows of the table, and has not been run again."""
 
 
 class Partitioning(Enum):
-    """How a table's rows are spread over folders. The value is the partition column."""
+    """How a table's rows are spread over folders."""
 
-    MONTH = "ym"
-    DAY = "dt"
+    MONTH = "month"
+    DAY = "day"
 
     def of(self, day: date) -> str:
         """The partition that holds ``day``, as written in the folder's name."""
@@ -37,6 +51,7 @@ class TableSpec:
 
     ``order`` sorts the rows of each file, ``dated_by`` is the column that gives a row its day,
     and a ``batched`` table keeps what each streaming batch appended in a subfolder of its own.
+    With ``merge`` those are parts of rows, which that function combines when the table is read.
     """
 
     name: str
@@ -45,15 +60,42 @@ class TableSpec:
     order: tuple[str, ...] = ()
     dated_by: str = "dt"
     batched: bool = False
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def period_column(self) -> str:
+        """The partition column that names a row's month or day."""
+        if self.partitioning is Partitioning.MONTH:
+            return "ym"
+        return "dt" if self.dated_by == "dt" else f"{self.dated_by}_day"
 
     @property
     def partition_columns(self) -> list[str]:
-        return ([self.partitioning.value] if self.partitioning else []) + (["batch_id"] if self.batched else [])
+        return ([self.period_column] if self.partitioning else []) + (["batch_id"] if self.batched else [])
 
     @property
     def stored_columns(self) -> str:
         month = ", ym INT" if self.partitioning is Partitioning.MONTH else ""
-        return self.columns + month + (", batch_id BIGINT" if self.batched else "")
+        day = f", {self.period_column} DATE" if self.partitioning is Partitioning.DAY and self.dated_by != "dt" else ""
+        return self.columns + month + day + (", batch_id BIGINT" if self.batched else "")
+
+
+class TableNote:
+    """A few facts about a table, kept beside it as JSON and changed all at once."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self._file = HadoopPath(spark, uri)
+
+    def read(self) -> dict[str, Any]:
+        return json.loads(self._file.read_text()) if self._file.exists() else {}
+
+    def get(self, key: str, default: Any = None) -> Any:
+        return self.read().get(key, default)
+
+    def set(self, **facts: Any) -> None:
+        """Add or change ``facts``. ``None`` removes one."""
+        merged = {**self.read(), **facts}
+        self._file.write_text(json.dumps({key: value for key, value in merged.items() if value is not None}))
 
 
 class Table:
@@ -63,9 +105,9 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = join_uri(root, spec.name)
+        self.note = TableNote(spark, join_uri(root, "_notes", f"{spec.name}.json"))
         self._schema = StructType.fromDDL(spec.columns)
         self._undo_rows = join_uri(root, "_undo", spec.name)
-        self._undo_note = HadoopPath(spark, f"{self._undo_rows}.json")
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """All rows, or those from ``start`` to ``end``, for which no other partition is opened."""
@@ -73,10 +115,33 @@ class Table:
             return self._scan(None)
         return self._scan(self._partitions_between(start, end)).where(in_range(self._day(), start, end))
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of ``days``, for which no other partition is opened."""
+    def read_days(self, days: Collection[date] | None) -> DataFrame:
+        """The rows of ``days``, for which no other partition is opened; for ``None`` all rows."""
+        if days is None:
+            return self._scan(None)
         return self._scan(self._partitions_of(days)).where(on_days(self._day(), days))
 
+    def read_finished(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """:meth:`read` for others than the writer, who must never see half of a change.
+
+        They get the rows from before a stopped update, and an error after a stopped replacement.
+        """
+        note = self.note.read()
+        if note.get("incomplete"):
+            raise IncompleteTableError(f"{self.spec.name} is half written; run the job that writes it again")
+        unfinished = note.get("unfinished")
+        if unfinished is None:
+            return self.read(start, end)
+        rows, touched = self._rows_before(unfinished), unfinished["partitions"]
+        if touched is not None:
+            rows = rows.unionByName(self._scan([name for name in self.partitions() if name not in touched]))
+        return rows if start is None and end is None else rows.where(in_range(self._day(), start, end))
+
+    def read_keys(self, keys: DataFrame, before_batch: int) -> DataFrame:
+        """The merged rows with these ``keys``, as they stood before a batch. Other parts are not shuffled."""
+        parts = self._stored(None).where(F.col("batch_id") < before_batch).select(self._schema.names)
+        return self.spec.merge(parts.join(keys, keys.columns, "left_semi")).select(self._schema.names)
+
     def first_day(self) -> date | None:
         """The earliest stored day, found without reading later partitions."""
         return self._find_day(F.min, self._partitions_between(None, None))
@@ -87,20 +152,46 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
-        self._write(self._laid_out(rows), whole=True)
+        laid_out = self._laid_out(rows)
+        with self._replacing(None):
+            self._write(laid_out, whole=True)
+
+    def replace_if_changed(self, rows: DataFrame) -> None:
+        """:meth:`replace`, unless the last call stored the same rows. Then the :meth:`version` stays."""
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+        fingerprint = str(self._typed(rows).agg(F.sum(row_hash)).first()[0])
+        if self.note.get("fingerprint") != fingerprint:
+            self.replace(rows)
+            self.note.set(fingerprint=fingerprint)
+
+    def replace_days(self, rows: DataFrame, days: Collection[date] | None, by_day: bool = False) -> None:
+        """Make ``rows`` the content of ``days``, or of the table for ``None``. Other days stay.
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows`` the content of ``days``. Other days stay, also those of the same month."""
-        partitions = self._partitions_of(days)
-        if self.spec.partitioning is Partitioning.MONTH and self._existing(partitions):
+        Rows that come straight from a table ``by_day`` are in place already, and are not shuffled.
+        """
+        if days is None:
+            self.replace(rows)
+        elif self._existing(self._partitions_of(days)) and self.spec.partitioning is Partitioning.MONTH:
             self.update(lambda _: rows, days)
-        else:
-            self._replace_partitions(rows, partitions)
+        elif days:
+            laid_out = self._laid_out(rows, by_day=by_day)
+            with self._replacing(days):
+                self._replace_partitions(laid_out, self._partitions_of(days))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a streaming batch to a ``batched`` table. Adding it again replaces it."""
         self._write(self._laid_out(rows, batch_id), whole=False)
 
+    def upsert_batch(self, parts: DataFrame, batch_id: int) -> None:
+        """Add a streaming batch to a table that has a ``merge``, exactly once.
+
+        That touches no stored file, except that every :data:`FOLD_EVERY` batches the parts are folded.
+        """
+        if (batch_id + 1) % FOLD_EVERY:
+            self.append_batch(self.spec.merge(self._typed(parts)), batch_id)
+        else:
+            self.update(lambda stored: self.spec.merge(stored.unionByName(self._typed(parts))), batch_id=batch_id)
+
     def update(
         self,
         change: Callable[[DataFrame], DataFrame],
@@ -110,84 +201,122 @@ class Table:
         """Replace the rows of ``days``, or all rows, by what ``change`` makes of them.
 
         Overwriting Parquet is not atomic, and these rows cannot be rebuilt from the caller's input
-        alone. So the touched partitions are copied aside first and :meth:`recover` puts them
-        back after a stop. A ``batch_id`` that has been applied is not applied again.
+        alone. So the touched partitions are copied aside until the update is done, and :meth:`recover`
+        puts them back after a stop. A ``batch_id`` that has been applied is not applied again.
         """
-        if batch_id is not None and self.has_applied(batch_id):
-            return
-        note = self._read_note()
         partitions = None if days is None else self._partitions_of(days)
-        before = self._scan(partitions)
-        has_rows = bool(before.inputFiles())
-        if has_rows:
-            before.write.parquet(self._undo_rows, mode="overwrite")
-            before = self._undo_copy()
-        self._write_note({**note, "unfinished": {"partitions": partitions, "had_rows": has_rows}})
+        if partitions == [] or batch_id is not None and self.has_applied(batch_id):
+            return
+        unfinished = {"partitions": partitions, "had_rows": self._has_files(partitions)}
+        if unfinished["had_rows"]:
+            self._scan(partitions).write.parquet(self._undo_rows, mode="overwrite")
+        before = self._rows_before(unfinished)
         touched = F.lit(True) if days is None else on_days(self._day(), days)
-        changed = self._typed(change(before.where(touched)))
-        self._replace_partitions(before.where(~touched).unionByName(changed), partitions)
-        self._write_note(note if batch_id is None else {"batch_id": batch_id})
+        after = before.where(~touched).unionByName(self._typed(change(before.where(touched))))
+        self.note.set(unfinished=unfinished, **self._change_of(days))
+        self._replace_partitions(self._laid_out(after), partitions)
+        applied = {} if batch_id is None else {"batch_id": batch_id}
+        self.note.set(unfinished=None, incomplete=self._still_incomplete(partitions), **applied)
+        if unfinished["had_rows"]:
+            HadoopPath(self.spark, self._undo_rows).remove()
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether the latest finished :meth:`update` of a stream was for this batch."""
-        return self._read_note().get("batch_id") == batch_id
+        return self.note.get("batch_id") == batch_id
 
     def recover(self) -> None:
         """Undo an :meth:`update` that was stopped part of the way."""
-        note = self._read_note()
-        unfinished = note.pop("unfinished", None)
+        unfinished = self.note.get("unfinished")
         if unfinished is not None:
-            before = self._undo_copy() if unfinished["had_rows"] else self._no_rows()
-            self._replace_partitions(before, unfinished["partitions"])
-            self._write_note(note)
+            self._replace_partitions(self._laid_out(self._rows_before(unfinished)), unfinished["partitions"])
+            self.note.set(unfinished=None)
+
+    def version(self) -> str | None:
+        """A token that changes whenever rows are replaced or updated; ``None`` before the first time."""
+        return self.note.get("version")
+
+    def changed_days(self, follower: str) -> list[date] | None:
+        """The days changed since the table ``follower`` last :meth:`caught_up`. ``None`` means all of them."""
+        days = self.note.get("changed_days", {}).get(follower)
+        return None if days is None else [date.fromisoformat(day) for day in days]
+
+    def caught_up(self, follower: str) -> None:
+        """Record that ``follower`` has been derived from this table as it is now."""
+        self.note.set(changed_days={**self.note.get("changed_days", {}), follower: []})
 
     def partitions(self) -> list[str]:
         """The stored months or days."""
-        folders = HadoopPath(self.spark, self.path).names(f"{self.spec.partitioning.value}=*")
+        folders = HadoopPath(self.spark, self.path).names(f"{self.spec.period_column}=*")
         return [folder.partition("=")[2] for folder in folders]
 
+    @contextmanager
+    def _replacing(self, days: Collection[date] | None) -> Iterator[None]:
+        partitions = None if days is None else self._partitions_of(days)
+        at_risk = {*self.note.get("incomplete", []), *([_WHOLE_TABLE] if days is None else partitions)}
+        self.note.set(incomplete=sorted(at_risk), **self._change_of(days))
+        yield
+        self.note.set(incomplete=self._still_incomplete(partitions))
+
+    def _still_incomplete(self, written: list[str] | None) -> list[str] | None:
+        return None if written is None else sorted(set(self.note.get("incomplete", [])).difference(written))
+
+    def _change_of(self, days: Collection[date] | None) -> dict[str, Any]:
+        """What the note must say before ``days``, or all rows, begin to change."""
+        followers = {} if days is None else self.note.get("changed_days", {})
+        changed_days = {name: sorted({*earlier, *map(str, days)}) for name, earlier in followers.items()}
+        return {"version": uuid.uuid4().hex, "fingerprint": None, "changed_days": changed_days}
+
     def _scan(self, partitions: list[str] | None) -> DataFrame:
+        rows = self._stored(partitions).select(self._schema.names)
+        return rows if self.spec.merge is None else self._typed(self.spec.merge(rows))
+
+    def _stored(self, partitions: list[str] | None) -> DataFrame:
         if partitions is None:
-            paths = [self.path] if HadoopPath(self.spark, self.path).exists() else []
+            paths = [self.path] if self._has_files(None) else []
         else:
             paths = [self._folder(partition) for partition in self._existing(partitions)]
         if not paths:
-            return self._no_rows()
+            return self._no_rows().withColumn("batch_id", F.lit(_FOLDED_BATCH))
         with listing_per_core(self.spark):
-            stored = self.spark.read.schema(self.spec.stored_columns).option("basePath", self.path).parquet(*paths)
-        return stored.select(self._schema.names)
+            return self.spark.read.schema(self.spec.stored_columns).option("basePath", self.path).parquet(*paths)
+
+    def _has_files(self, partitions: list[str] | None) -> bool:
+        if partitions is None:
+            return HadoopPath(self.spark, self._location).exists()
+        return bool(self._existing(partitions))
 
     def _write(self, laid_out: DataFrame, whole: bool) -> None:
-        writer = laid_out.write.option("partitionOverwriteMode", "static" if whole else "dynamic")
+        by_day = self.spec.partitioning is Partitioning.DAY
+        with writing_many_folders(laid_out.sparkSession) if by_day else nullcontext():
+            self._overwrite(laid_out, "static" if whole else "dynamic")
+
+    def _overwrite(self, laid_out: DataFrame, mode: str) -> None:
+        writer = laid_out.write.option("partitionOverwriteMode", mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.spec.partition_columns)
 
     def _clear(self, partition: str) -> None:
         self._no_rows().drop(*self.spec.partition_columns).write.parquet(self._folder(partition), mode="overwrite")
 
-    def _replace_partitions(self, rows: DataFrame, partitions: list[str] | None) -> None:
-        if partitions is None:
-            self.replace(rows)
-            return
-        old_files = set(self._scan(partitions).inputFiles())
-        self._write(self._laid_out(rows), whole=False)
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        left_over = old_files and old_files.intersection(self._scan(partitions).inputFiles())
-        folders = {file.rsplit("/", 2)[-2] for file in left_over}
-        for partition in partitions:
-            if f"{self.spec.partitioning.value}={partition}" in folders:
-                self._clear(partition)
+    def _replace_partitions(self, laid_out: DataFrame, partitions: list[str] | None) -> None:
+        folders = {name: HadoopPath(self.spark, self._folder(name)) for name in self._existing(partitions or [])}
+        old_files = {name: folder.first_name("[^_.]*") for name, folder in folders.items()}
+        self._write(laid_out, whole=partitions is None)
+        # A dynamic overwrite passes over partitions for which it has no rows. Their old files give them away.
+        for name, old_file in old_files.items():
+            if old_file is not None and folders[name].has_entry(old_file):
+                self._clear(name)
 
-    def _laid_out(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, batch_id: int = _FOLDED_BATCH, by_day: bool = False) -> DataFrame:
         """Bring each day's rows together, with large days split over tasks, and sort them for the files."""
-        stored = self._typed(rows)
-        if self.spec.partitioning is Partitioning.MONTH:
-            stored = stored.withColumn("ym", month_key(self._day()))
-        if self.spec.partitioning is None:
-            stored = stored.hint("rebalance")
-            order = self.spec.order
+        stored, by = self._typed(rows), self.spec.partitioning
+        if by is None:
+            stored, order = stored.hint("rebalance"), self.spec.order
         else:
-            stored = stored.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
-            order = (self.spec.partitioning.value, *self.spec.order)
+            period = self.spec.period_column
+            stored = stored.withColumn(period, month_key(self._day()) if by is Partitioning.MONTH else self._day())
+            order = (period, *(name for name in self.spec.order if name != period))
+            if not by_day:
+                stored = stored.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
         if order:
             stored = stored.sortWithinPartitions(*order)
         return stored.withColumn("batch_id", F.lit(batch_id).cast("bigint")) if self.spec.batched else stored
@@ -208,10 +337,14 @@ class Table:
         return sorted({self.spec.partitioning.of(day) for day in days})
 
     def _existing(self, partitions: list[str]) -> list[str]:
-        return sorted(set(partitions).intersection(self.partitions()))
+        return sorted(set(partitions).intersection(self.partitions())) if partitions else []
+
+    @cached_property
+    def _location(self) -> str:
+        return self.path
 
     def _folder(self, partition: str) -> str:
-        return join_uri(self.path, f"{self.spec.partitioning.value}={partition}")
+        return join_uri(self._location, f"{self.spec.period_column}={partition}")
 
     def _day(self) -> Column:
         return F.col(self.spec.dated_by).cast("date")
@@ -228,15 +361,11 @@ class Table:
             for field in self._schema
         ]
 
-    def _undo_copy(self) -> DataFrame:
+    def _rows_before(self, unfinished: dict[str, Any]) -> DataFrame:
+        if not unfinished["had_rows"]:
+            return self._no_rows()
         return self.spark.read.schema(self._schema).parquet(self._undo_rows)
 
-    def _read_note(self) -> dict:
-        return json.loads(self._undo_note.read_text()) if self._undo_note.exists() else {}
-
-    def _write_note(self, note: dict) -> None:
-        self._undo_note.write_text(json.dumps(note))
-
 
 class CatalogTable(Table):
     """A table of a catalog database, so that SQL can query it. One that exists keeps its definition."""
@@ -260,36 +389,48 @@ class CatalogTable(Table):
             self.spark.catalog.recoverPartitions(self.name)
 
     def partitions(self) -> list[str]:
-        column = self.spec.partitioning.value
+        self._require_own_partitioning()
+        column = self.spec.period_column
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted({path.split("/")[0].removeprefix(f"{column}=") for (path,) in listed})
 
-    def _scan(self, partitions: list[str] | None) -> DataFrame:
+    @cached_property
+    def _location(self) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return [row.data_type for row in described if row.col_name == "Location"][-1]
+
+    def _stored(self, partitions: list[str] | None) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         stored = self.spark.table(self.name)
-        if partitions is not None:
-            stored = stored.where(F.col(self.spec.partitioning.value).isin(partitions))
-        return stored.select(self._schema.names)
+        return stored if partitions is None else stored.where(F.col(self.spec.period_column).isin(partitions))
 
-    def _write(self, laid_out: DataFrame, whole: bool) -> None:
-        if not whole:
+    def _overwrite(self, laid_out: DataFrame, mode: str) -> None:
+        if mode == "dynamic":
             self._require_own_partitioning()
         defined = self.spark.table(self.name).columns
         aligned = laid_out.select(*(name if name in laid_out.columns else F.lit(None) for name in defined))
-        mode = {"spark.sql.sources.partitionOverwriteMode": "static" if whole else "dynamic"}
-        with session_settings(aligned.sparkSession, mode):
+        with session_settings(aligned.sparkSession, {"spark.sql.sources.partitionOverwriteMode": mode}):
             aligned.write.insertInto(self.name, overwrite=True)
 
     def _clear(self, partition: str) -> None:
-        column = self.spec.partitioning.value
+        column = self.spec.period_column
         nulls = ", ".join("NULL" for name in self.spark.table(self.name).columns if name != column)
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({column} = '{partition}') SELECT {nulls} WHERE false")
 
     def _require_own_partitioning(self) -> None:
         """Overwriting part of a table that is partitioned otherwise would erase other days."""
-        defined = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
-        if defined != self.spec.partition_columns:
-            raise ValueError(f"{self.name} is partitioned by {defined}, not by {self.spec.partition_columns}")
+        if self._defined_by != self.spec.partition_columns:
+            raise ValueError(f"{self.name} is partitioned by {self._defined_by}, not by {self.spec.partition_columns}")
+
+    @cached_property
+    def _defined_by(self) -> list[str]:
+        return defined_partition_columns(self.spark, self.name)
+
+
+def defined_partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns by which a table of the catalog is partitioned."""
+    described = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {table}").collect()]
+    return described[described.index("# col_name") + 1 :] if "# col_name" in described else []
 
 
 def quote_name(name: str) -> str:

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.filesystem import HadoopPath, join_uri
-from basketline.sources.tables import CatalogTable, Partitioning, Table, TableSpec, quote_name, quote_text
+from basketline.sources.tables import (
+    CatalogTable,
+    Partitioning,
+    Table,
+    TableSpec,
+    defined_partition_columns,
+    quote_name,
+    quote_text,
+)
 
 # The star schema of the fixed-weight index. Tables of the other jobs are defined beside those jobs.
 DIM_CATEGORY = TableSpec(
@@ -28,6 +36,8 @@ DAILY_PRICES = TableSpec(
     Partitioning.MONTH,
     order=("dt", "category_id", "product_id"),
 )
+# The same table as the jobs that change single days create it.
+DAILY_PRICES_BY_DAY = replace(DAILY_PRICES, partitioning=Partitioning.DAY)
 PRICE_INDEX = TableSpec(
     "price_index_daily",
     "dt DATE, index_level STRING, category_name STRING, index_type STRING, index_value DOUBLE",
@@ -43,8 +53,9 @@ class Warehouse:
     With a ``database`` name, that database and every table used are created in the session's
     catalog if absent, and ``root`` defaults to the database's location.
 
-    Changing a day of a monthly table rewrites its month. Where one day is large, set
-    ``day_partitions``: new tables then get a folder per day, and existing ones keep their layout.
+    Large tables that change day by day have a folder per day. Those that are loaded whole have one per
+    month, and changing a day rewrites its month. With ``day_partitions`` all new tables get a folder
+    per day. An existing table always keeps its layout.
     """
 
     def __init__(
@@ -74,8 +85,11 @@ class Warehouse:
         return table
 
     def read(self, spec: TableSpec, start: date | None = None, end: date | None = None) -> DataFrame:
-        """A table's rows, or those from ``start`` to ``end``; none if it was never written."""
-        return self._open(spec).read(start, end)
+        """A table's rows, or those from ``start`` to ``end``; none if it was never written.
+
+        A change that was stopped part of the way is never seen: see :meth:`Table.read_finished`.
+        """
+        return self._open(spec).read_finished(start, end)
 
     def create_tables(self, specs: Iterable[TableSpec] = CORE_TABLES) -> list[str]:
         """Create the tables that are absent and list all tables of the warehouse."""
@@ -98,17 +112,19 @@ class Warehouse:
         """The same warehouse for another session, such as the one a streaming query runs in."""
         return Warehouse(spark, self.root, self.database, self.day_partitions)
 
-    def _is_kept_by_day(self, spec: TableSpec) -> bool:
-        if spec.partitioning is not Partitioning.MONTH or spec.dated_by != Partitioning.DAY.value:
-            return False
+    def _partitioning(self, spec: TableSpec) -> Partitioning:
         folder = HadoopPath(self.spark, join_uri(self.root, spec.name))
-        if self.day_partitions:
-            return not folder.names(f"{Partitioning.MONTH.value}=*")
-        return bool(folder.names(f"{Partitioning.DAY.value}=*"))
+        columns = {by: replace(spec, partitioning=by).period_column for by in Partitioning}
+        existing = [by for by, column in columns.items() if folder.has_entry(f"{column}=*")]
+        if not existing and self.database is not None:
+            name = f"{quote_name(self.database)}.{quote_name(spec.name)}"
+            defined = defined_partition_columns(self.spark, name) if self.spark.catalog.tableExists(name) else []
+            existing = [by for by, column in columns.items() if column in defined]
+        return existing[0] if existing else Partitioning.DAY if self.day_partitions else spec.partitioning
 
     def _open(self, spec: TableSpec) -> Table:
-        if self._is_kept_by_day(spec):
-            spec = replace(spec, partitioning=Partitioning.DAY)
+        if spec.partitioning is not None:
+            spec = replace(spec, partitioning=self._partitioning(spec))
         if self.database is None:
             return Table(self.spark, self.root, spec)
         return CatalogTable(self.spark, self.root, spec, self.database)

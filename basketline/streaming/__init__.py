@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 No quote is ever too late, so no watermark could bound a state store. Most jobs therefore keep
-their state in the stored table itself and rewrite only the months that a batch touches. Each
-job resumes from its checkpoint in the warehouse and applies every batch exactly once.
+their state in the stored table itself. A batch rewrites only the days that it touches or, in
+tables without days, appends parts that are merged on reading. Each job resumes from its
+checkpoint in the warehouse and applies every batch exactly once.
 """

@@ -14,7 +14,7 @@ from basketline.streaming.runner import start_job
 RECEIVED_QUOTES = TableSpec(
     "received_quotes",
     "quote_id BIGINT, received_at TIMESTAMP_NTZ, shop_id STRING, old_price DOUBLE",
-    Partitioning.MONTH,
+    Partitioning.DAY,
     dated_by="received_at",
     batched=True,
 )
@@ -22,7 +22,7 @@ CORRECTION_AUDIT = TableSpec(
     "correction_audit",
     "correction_id BIGINT, quote_id BIGINT, withdrawn BOOLEAN, is_matched BOOLEAN, shop_id STRING, "
     "old_price DOUBLE, new_price DOUBLE, issued_at TIMESTAMP_NTZ",
-    Partitioning.MONTH,
+    Partitioning.DAY,
     order=("correction_id",),
     dated_by="issued_at",
 )

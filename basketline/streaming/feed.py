@@ -16,9 +16,9 @@ from basketline.sources.tables import Partitioning, TableSpec
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.runner import start_job
 
-DISTINCT_QUOTES = TableSpec(
-    "distinct_quotes", f"{QUOTE_COLUMNS}, copies BIGINT", Partitioning.MONTH, ("dt", "quote_id")
-)
+MAX_SILENCE = timedelta(hours=72)
+
+DISTINCT_QUOTES = TableSpec("distinct_quotes", f"{QUOTE_COLUMNS}, copies BIGINT", Partitioning.DAY, ("dt", "quote_id"))
 FEED_HEALTH = TableSpec(
     "feed_health",
     "hour_start TIMESTAMP_NTZ, platform STRING, quote_count BIGINT, invalid_count BIGINT, late_count BIGINT, "
@@ -27,14 +27,31 @@ FEED_HEALTH = TableSpec(
     order=("hour_start", "platform"),
     dated_by="hour_start",
 )
+
+
+def _join_stretches(stretches: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("shop_id").orderBy("started_at")
+    seen_until = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("after_silence", F.col("started_at") > seen_until + F.lit(MAX_SILENCE))
+        .withColumn("period_no", F.count_if("after_silence").over(in_order))
+        .groupBy("shop_id", "period_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            F.sum("quote_count").alias("quote_count"),
+        )
+    )
+
+
 SHOP_PERIODS = TableSpec(
     "shop_periods",
     "shop_id STRING, started_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ, quote_count BIGINT",
     order=("shop_id", "started_at"),
+    batched=True,
+    merge=_join_stretches,
 )
 
-MAX_SILENCE = timedelta(hours=72)
-
 
 def filter_repeats(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store each distinct quote once, under its lowest id and earliest arrival, with its number of ``copies``.
@@ -89,38 +106,19 @@ def monitor_feed(
         return start_job(warehouse, FEED_HEALTH.name, counts, upsert, every, mode="update")
 
 
-def track_shop_activity(
-    warehouse: Warehouse, quotes: DataFrame, every: str | None = None, max_silence: timedelta = MAX_SILENCE
-) -> StreamingQuery:
-    """Keep each shop's periods of delivery, split where it is silent for longer than ``max_silence``.
+def track_shop_activity(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep each shop's periods of delivery, split where it is silent for longer than :data:`MAX_SILENCE`.
 
     Quotes are first reduced to one stretch per shop and span of that length, within which no
     period can end. So a busy shop brings few rows to the merge, and a late quote can join two periods.
     """
-    span = F.window("received_at", f"{int(max_silence.total_seconds())} seconds")
+    span = F.window("received_at", f"{int(MAX_SILENCE.total_seconds())} seconds")
 
     def upsert(store: Warehouse, batch: DataFrame, batch_id: int) -> None:
         stretches = batch.groupBy("shop_id", span).agg(
             F.min("received_at").alias("started_at"), F.max("received_at").alias("last_seen_at"), quote_count()
         )
-        store.table(SHOP_PERIODS).update(
-            lambda stored: _join_stretches(stored.unionByName(stretches.drop("window")), max_silence), batch_id=batch_id
-        )
+        store.table(SHOP_PERIODS).upsert_batch(stretches, batch_id)
 
     arrivals = quotes.where(F.col("shop_id").isNotNull()).select("shop_id", "received_at")
     return start_job(warehouse, SHOP_PERIODS.name, arrivals, upsert, every)
-
-
-def _join_stretches(stretches: DataFrame, max_silence: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("shop_id").orderBy("started_at")
-    seen_until = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.withColumn("after_silence", F.col("started_at") > seen_until + F.lit(max_silence))
-        .withColumn("period_no", F.count_if("after_silence").over(in_order))
-        .groupBy("shop_id", "period_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            F.sum("quote_count").alias("quote_count"),
-        )
-    )

@@ -1,52 +1,73 @@
 """Following each shop's offer of each product: its current price, and alerts when it jumps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketline.functions.quotes import JUMP_FACTOR, jump_direction
-from basketline.operators.groups import Groups
+from basketline.operators.groups import Groups, as_lookup
 from basketline.operators.shops import shop_quotes
+from basketline.scratch import materialize
 from basketline.sources.tables import TableSpec
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.runner import start_job
 
 _OFFER = ("product_id", "shop_id")
+_RECENCY = ("dt", "received_at", "quote_id", "price", "platform")
+
+
+def _newest_quotes(parts: DataFrame) -> DataFrame:
+    return (
+        parts.groupBy(*_OFFER)
+        .agg(F.max(F.struct(*_RECENCY)).alias("newest"), F.sum("quote_count").alias("quote_count"))
+        .select(*_OFFER, "newest.*", "quote_count")
+    )
+
+
+def _last_two_deliveries(quotes: DataFrame) -> DataFrame:
+    delivery = [*_OFFER, "received_at"]
+    age = F.row_number().over(Window.partitionBy(*_OFFER).orderBy(F.desc("received_at")))
+    recent = quotes.select(delivery).distinct().withColumn("age", age).where(F.col("age") <= 2)
+    return quotes.join(recent, delivery, "left_semi")
+
+
+def _standing_alerts(verdicts: DataFrame) -> DataFrame:
+    latest = verdicts.groupBy("quote_id").agg(F.max_by(F.struct(*verdicts.columns), "raised_in_batch").alias("verdict"))
+    return latest.select("verdict.*").where(F.col("direction").isNotNull())
+
 
 CURRENT_PRICES = TableSpec(
     "current_prices",
     "product_id BIGINT, shop_id STRING, quote_id BIGINT, dt DATE, price DOUBLE, platform STRING, "
     "quote_count BIGINT, received_at TIMESTAMP_NTZ",
     order=_OFFER,
+    batched=True,
+    merge=_newest_quotes,
 )
-LAST_RECEIVED = TableSpec(
-    "last_received_quotes",
+RECENT_QUOTES = TableSpec(
+    "recent_quotes",
     "product_id BIGINT, shop_id STRING, received_at TIMESTAMP_NTZ, quote_id BIGINT, price DOUBLE",
+    order=_OFFER,
+    batched=True,
+    merge=_last_two_deliveries,
 )
+# A stored row without a direction takes back the alert of an earlier batch.
 JUMP_ALERTS = TableSpec(
     "jump_alerts",
     "quote_id BIGINT, product_id BIGINT, shop_id STRING, price DOUBLE, previous_quote_id BIGINT, "
-    "previous_price DOUBLE, direction STRING",
+    "previous_price DOUBLE, direction STRING, raised_in_batch BIGINT",
     batched=True,
+    merge=_standing_alerts,
 )
 
 
 def track_current_prices(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each offer's quote of the latest day, so that a late old quote never overwrites a newer one."""
-    recency = ("dt", "received_at", "quote_id", "price", "platform")
 
     def upsert(store: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(batch)
-                .groupBy(*_OFFER)
-                .agg(F.max(F.struct(*recency)).alias("newest"), F.sum("quote_count").alias("quote_count"))
-                .select(*_OFFER, "newest.*", "quote_count")
-            )
-
-        store.table(CURRENT_PRICES).update(merged, batch_id=batch_id)
+        store.table(CURRENT_PRICES).upsert_batch(batch, batch_id)
 
-    offers = shop_quotes(quotes).select(*_OFFER, *recency, F.lit(1).alias("quote_count"))
+    offers = shop_quotes(quotes).select(*_OFFER, *_RECENCY, F.lit(1).alias("quote_count"))
     return start_job(warehouse, CURRENT_PRICES.name, offers, upsert, every)
 
 
@@ -55,32 +76,31 @@ def alert_on_jumps(
 ) -> StreamingQuery:
     """Append an alert for each quote more than ``factor`` times above or below the offer's previous one.
 
-    Batches must follow ``received_at`` and keep a delivery together; within a batch any order will do.
+    An offer's deliveries must come in the order of ``received_at``, but may be split over batches in any
+    way. A quote that turns up just before a stored one of its delivery has that one judged again.
     """
-    sequence = ("is_new", "received_at", "quote_id")
 
     def compare(store: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        def after(stored: DataFrame) -> DataFrame:
-            return stored.withColumn("is_new", F.lit(False)).unionByName(batch)
-
-        def newest(stored: DataFrame) -> DataFrame:
-            last = F.max(F.struct(*sequence, "price")).alias("last")
-            return after(stored).groupBy(*_OFFER).agg(last).select(*_OFFER, "last.*")
-
         # The state advances last, so a batch that was cut short meets the same state again.
-        state = store.table(LAST_RECEIVED)
+        state = store.table(RECENT_QUOTES)
         if state.has_applied(batch_id):
             return
-        paired = Groups.of(after(state.read()), *_OFFER).with_previous("previous", ["quote_id", "price"], sequence).rows
-        alerts = paired.withColumns(
+        known = state.read_keys(as_lookup(batch.select(*_OFFER).distinct()), batch_id)
+        both = materialize(known).withColumn("is_new", F.lit(False)).unionByName(batch)
+        paired = Groups.of(both, *_OFFER).with_previous(
+            "previous", ["quote_id", "price", "is_new"], ["received_at", "quote_id"]
+        )
+        verdicts = paired.rows.withColumns(
             {
                 "previous_quote_id": F.col("previous.quote_id"),
                 "previous_price": F.col("previous.price"),
                 "direction": jump_direction(F.col("price"), F.col("previous.price"), factor),
+                "raised_in_batch": F.lit(batch_id),
             }
         )
-        store.table(JUMP_ALERTS).append_batch(alerts.where(F.col("direction").isNotNull()), batch_id)
-        state.update(newest, batch_id=batch_id)
+        is_news = F.when(F.col("is_new"), F.isnotnull("direction")).otherwise(F.col("previous.is_new"))
+        store.table(JUMP_ALERTS).append_batch(verdicts.where(is_news), batch_id)
+        state.upsert_batch(batch, batch_id)
 
     offers = shop_quotes(quotes).select(*_OFFER, "received_at", "quote_id", "price", F.lit(True).alias("is_new"))
     return start_job(warehouse, JUMP_ALERTS.name, offers, compare, every)

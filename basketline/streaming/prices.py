@@ -1,7 +1,5 @@
 """Keeping daily prices and the index current while quotes arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketline.functions.numbers import PRICE_PLACES, round_half_even
 from basketline.operators.calendar import distinct_days
 from basketline.operators.cleaning import valid_quotes
-from basketline.plans.compute import compute_index
+from basketline.plans.compute import update_index
 from basketline.sources.tables import Partitioning, TableSpec
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.runner import start_job
@@ -19,7 +17,7 @@ LIVE_PRICES = TableSpec(
     "live_daily_prices",
     "dt DATE, product_id BIGINT, category_id BIGINT, price DOUBLE, quote_count BIGINT, "
     "last_received_at TIMESTAMP_NTZ, log_sum DOUBLE, category_quote_id BIGINT",
-    Partitioning.MONTH,
+    Partitioning.DAY,
     order=("dt", "category_id", "product_id"),
 )
 
@@ -32,12 +30,16 @@ def upsert_daily_prices(warehouse: Warehouse, quotes: DataFrame, every: str | No
 def maintain_index(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
     """:func:`upsert_daily_prices`, then compute the index of the days that a batch touched.
 
-    Weights come from the stored dimensions. Run this job instead of the other, not beside it.
+    Weights come from the stored dimensions. The two jobs share their table and checkpoint, so run one
+    at a time; this one begins by computing whatever the other has priced in the meantime.
     """
 
     def merge_and_compute(store: Warehouse, parts: DataFrame, batch_id: int) -> None:
-        compute_index(store, _merge_prices(store, parts, batch_id), LIVE_PRICES)
+        _merge_prices(store, parts, batch_id)
+        update_index(store, LIVE_PRICES)
 
+    if warehouse.table(LIVE_PRICES).version() is not None:
+        update_index(warehouse, LIVE_PRICES)
     return start_job(warehouse, LIVE_PRICES.name, _as_price_parts(quotes), merge_and_compute, every)
 
 
@@ -54,7 +56,7 @@ def _as_price_parts(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _merge_prices(warehouse: Warehouse, parts: DataFrame, batch_id: int) -> list[date]:
+def _merge_prices(warehouse: Warehouse, parts: DataFrame, batch_id: int) -> None:
     def merged(stored: DataFrame) -> DataFrame:
         return (
             stored.drop("price")
@@ -70,6 +72,4 @@ def _merge_prices(warehouse: Warehouse, parts: DataFrame, batch_id: int) -> list
             .withColumn("price", round_half_even(F.exp(F.col("log_sum") / F.col("quote_count")), PRICE_PLACES))
         )
 
-    days = distinct_days(parts)
-    warehouse.table(LIVE_PRICES).update(merged, days, batch_id)
-    return days
+    warehouse.table(LIVE_PRICES).update(merged, distinct_days(parts), batch_id)

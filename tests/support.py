@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from basketline.sources.inputs import SCHEMAS
@@ -29,6 +31,8 @@ _ARROW_TYPES = {
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -98,6 +102,14 @@ def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
+def exported_days(report: Path) -> dict[date, int]:
+    """The number of index rows of each day that has any in a daily report."""
+    rows = Counter()
+    for file in report.glob("index/dt=*/*.csv"):
+        rows[date.fromisoformat(file.parent.name.removeprefix("dt="))] += len(file.read_text().splitlines()[1:])
+    return dict(+rows)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:

@@ -1,12 +1,16 @@
-"""Each command runs its job and reports through the exit status."""
+"""Each command runs its job, agrees with the others on what is stored, and reports through the exit status."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from basketline.cli import EXIT_BAD_INPUT, EXIT_BLOCKED, main
-from tests.support import day, numbered, quote, write_files, write_tables
-from tests.three_days import FEED, PUBLISHED_INDEX
+from basketline.operators.reports import total_series
+from basketline.plans.daily_files import FILE_INDEX, RAW_DAILY_FILES
+from basketline.sources.warehouse import DAILY_PRICES, PRICE_INDEX
+from tests.support import assert_rows, day, exported_days, numbered, quote, write_files, write_tables
+from tests.three_days import FEED, PUBLISHED_INDEX, QUOTE_HEADER
 
 
 @pytest.fixture
@@ -50,6 +54,53 @@ def test_the_daily_run_tells_when_the_newest_day_is_blocked(run, tables):
     assert run("daily", tables, "--start", day(2)) == EXIT_BLOCKED
 
 
+def test_the_daily_file_run_takes_a_day_and_a_late_file_without_a_reload(run, warehouse, tmp_path):
+    feeds = write_files(tmp_path / "feeds", {f"a/{path}": text for path, text in FEED.items()})
+    report = tmp_path / "report"
+
+    def overall() -> list[float]:
+        rows = warehouse.read(FILE_INDEX.groups).where("index_level = 'overall'").orderBy("dt").collect()
+        return [round(row.index_value, 4) for row in rows]
+
+    assert run("daily-files", feeds, "--end", day(2), "--base-date", day(1)) == 0
+    assert run("daily-files", feeds, "--start", day(3), "--report-to", report) == 0
+    assert overall() == [100, 106.25, 105.7143] and exported_days(report) == {day(1): 7, day(2): 7, day(3): 6}
+    by_day = DAILY_PRICES, FILE_INDEX.products
+    untouched = {spec: set(warehouse.read(spec, end=day(2)).inputFiles()) for spec in by_day}
+
+    late = f"{QUOTE_HEADER}1,,,300,\n"
+    write_files(tmp_path / "feeds", {"b/daily_price/daily_prices_20250519.csv": late})
+    assert run("daily-files", feeds, "--report-to", report) == EXIT_BLOCKED
+    assert overall() == [100, 106.25, 311.4286] and exported_days(report) == {day(1): 7, day(2): 7}
+    assert all(files < set(warehouse.read(spec).inputFiles()) for spec, files in untouched.items())
+    assert_rows(warehouse.read(RAW_DAILY_FILES).where("file_path LIKE 'b/%'").select("file_bytes"), [(late.encode(),)])
+    metrics = [(day(1), 1, 10, 6, None), (day(2), 1, 6, 6, 0.0625), (day(3), 2, 6, 5, 218 / 0.7 / 106.25 - 1)]
+    assert_rows(warehouse.read(FILE_INDEX.metrics), metrics)
+
+    write_files(tmp_path / "feeds", {"a/products.csv": FEED["products.csv"].replace("0.75", "0.00")})
+    assert run("daily-files", feeds, "--start", day(3), "--report-to", report) == 0
+    assert overall() == [100, 104, 95] and len(exported_days(report)) == 3
+
+
+def test_no_later_job_undoes_a_correction(run, warehouse, tmp_path):
+    tables = write_tables(
+        tmp_path / "tables",
+        price_quotes=numbered([quote(1, 1, 10.0), quote(2, 1, 20.0)]),
+        products=[(1, 1000000, "米", 1.0, 1.0, 0)],
+        categories=[(1000000, "粮", 1, 1.0, None, None)],
+        quote_corrections=[(1, 2, False, day(2), 1, 30.0, datetime(2025, 6, 1))],
+    )
+    assert run("land", tables) == 0
+    for commands in (
+        [["corrections", tables, "--compute"]],
+        [["compute"]],
+        [["rebuild", day(2), day(2)]],
+        [["quarantine", tables], ["compute"]],
+    ):
+        assert [run(*command) for command in commands] == [0] * len(commands)
+        assert_rows(total_series(warehouse.read(PRICE_INDEX)), [(day(1), 100), (day(2), 300)])
+
+
 def test_jobs_on_typed_tables(run, tables, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     for command in (

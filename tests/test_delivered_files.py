@@ -2,12 +2,14 @@
 
 import statistics
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketline.plans import validation
 from basketline.plans.load import load_warehouse
+from basketline.queries.daily import FILE_RUN_BASE_DATE, daily_file_run
 from basketline.queries.dataset import Dataset
 from basketline.queries.files import load_warehouse_local, local_refresh, rejected_source_lines, validate_source_files
 from basketline.queries.streams import stream_file_ingest
@@ -86,25 +88,51 @@ def test_loaded_prices(spark, data_dir):
     assert_rows(load_warehouse_local(spark, data_dir), expected_prices(plain.delivered_files(data_dir)))
 
 
-def test_index_from_the_files(spark, data_dir):
-    files = plain.delivered_files(data_dir)
-    categories = [row for row in plain.dimension_rows(files, "categories.csv", plain.CATEGORY) if "weight" in row]
-    weights = defaultdict(list)
+def matched_entries(files, base_day=None):
+    """Day, product, listed top-level category, price relative and weight of each entry that is priced on a day."""
+    categories = plain.dimension_rows(files, "categories.csv", plain.CATEGORY)
+    top_levels = {row.get("category_id") for row in categories if row.get("hierarchy") == 1}
+    entries = defaultdict(list)
     for row in plain.dimension_rows(files, "products.csv", plain.PRODUCT):
         if {"product_id", "category_id", "price", "weight"} <= set(row):
-            own = (category for category in categories if category["category_id"] == row["category_id"])
-            weights[row["product_id"]] += [row["weight"] * category["weight"] for category in own]
+            top = row["category_id"] // 10**6 * 10**6
+            own = (other for other in categories if other["category_id"] == row["category_id"] and "weight" in other)
+            listed_top = top if top in top_levels else None
+            entries[row["product_id"]] += [(listed_top, row["weight"] * category["weight"]) for category in own]
     prices = expected_prices(files)
-    base_day = min(dt for dt, *_ in prices)
+    base_day = base_day or min(dt for dt, *_ in prices)
     base = {product: price for dt, product, _, _, price in prices if dt == base_day and price > 0}
+    return [
+        (dt, product, top, 100 * price / base[product], weight)
+        for dt, product, _, _, price in prices
+        if dt >= base_day and product in base
+        for top, weight in entries[product]
+    ]
+
+
+def test_index_from_the_files(spark, data_dir):
     matched = defaultdict(list)
-    for dt, product, _, _, price in prices:
-        for weight in weights[product] if product in base else []:
-            matched[dt].append((100 * price / base[product], weight))
+    for dt, _, _, *entry in matched_entries(plain.delivered_files(data_dir)):
+        matched[dt].append(entry)
     expected = [(dt, statistics.fmean(*zip(*entries)), len(entries)) for dt, entries in matched.items()]
     assert_rows(local_refresh(spark, data_dir), expected)
 
 
+def test_the_daily_file_run_with_a_late_file(spark):
+    data_dir, groups = sample_dir("sf0.01"), defaultdict(list)
+    for dt, product, top, relative, weight in matched_entries(plain.delivered_files(data_dir), FILE_RUN_BASE_DATE):
+        groups[dt, "overall", None, None].append((relative, weight))
+        groups[dt, "sku", None, product].append((relative, 1))
+        if top is not None:
+            groups[dt, "category", top, None].append((relative, weight))
+    values = {key: statistics.fmean(*zip(*rows)) for key, rows in groups.items() if any(weight for _, weight in rows)}
+    overall = sorted((key[0], value) for key, value in values.items() if key[1] == "overall")
+    blocked = {dt for (_, previous), (dt, value) in pairwise(overall) if not 0.5 <= value / previous <= 1.5}
+    expected = [(*key, values.get(key), len(rows), key[0] in blocked) for key, rows in groups.items()]
+    assert expected
+    assert_rows(daily_file_run(spark, data_dir), expected)
+
+
 def test_streamed_files(spark, data_dir):
     files = plain.delivered_files(data_dir)
     products = defaultdict(list)
@@ -116,12 +144,17 @@ def test_streamed_files(spark, data_dir):
     assert_rows(stream_file_ingest(spark, data_dir), expected)
 
 
-def test_a_folder_reads_like_a_table_of_the_same_files(spark, warehouse, tmp_path):
-    folder = write_files(tmp_path / "odd name + 100%", FILES)
-    report = load_warehouse(warehouse, FileFolder(spark, folder))
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_a_folder_reads_like_a_table_of_the_same_files(spark, warehouse, tmp_path, monkeypatch, arrow_can_open):
+    monkeypatch.setattr("basketline.sources.files.arrow_can_open", lambda *_: arrow_can_open)
+    folder = write_files(tmp_path / "odd name + 100% 价", FILES)
+    table = read_whole_files(spark, folder)
+    assert_rows(table, [(path, len(content), content) for path, content in FILES.items()])
+    expected, report = (load_warehouse(warehouse, files) for files in (FileTable(table), FileFolder(spark, folder)))
     assert_rows(warehouse.read(DAILY_PRICES), expected_prices(dict(sorted(FILES.items()))))
-    assert dict(report.skipped_files.groupBy("reason").count().collect()) == {"bad_name": 4, "bad_header": 3}
-    assert_rows(read_whole_files(spark, folder), [(path, len(content), content) for path, content in FILES.items()])
+    assert_rows(report.skipped_files, expected.skipped_files)
+    assert_rows(report.skipped_lines, expected.skipped_lines)
+    assert dict(report.skipped_files.groupBy("reason").count().collect()) == {"bad_name": 4, "bad_header": 4}
 
 
 def test_line_order_survives_splitting_a_file(spark, warehouse, tmp_path, request):

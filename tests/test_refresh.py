@@ -1,10 +1,12 @@
 """From three days of GBK files to published reports."""
 
+import math
 from pathlib import Path
 
 import pytest
 
 from basketline.functions.paths import ARCHIVE, DELIVERY
+from basketline.operators.reports import total_series
 from basketline.plans.archive import archive_files
 from basketline.plans.load import BadInputError, load_warehouse
 from basketline.plans.publish import publish_reports
@@ -12,7 +14,7 @@ from basketline.plans.refresh import refresh
 from basketline.queries.fixed_weight import PRICE_INDEX_DAILY_SQL
 from basketline.queries.reports import publish_results
 from basketline.sources.files import FileFolder, read_whole_files
-from basketline.sources.warehouse import DAILY_PRICES, DIM_PRODUCT
+from basketline.sources.warehouse import DAILY_PRICES, DIM_PRODUCT, PRICE_INDEX
 from tests.support import assert_rows, day, frame, local_path, run_sql, write_files
 from tests.three_days import FEED, PUBLISHED_INDEX, QUOTE_HEADER
 
@@ -54,6 +56,26 @@ def test_limits_and_dimension_reloads(spark, warehouse, feed):
     assert stored_files(local_path(warehouse.root) / DAILY_PRICES.name) == prices
 
 
+def test_a_day_limit_takes_those_days_from_every_feed(spark, warehouse, tmp_path):
+    files = {"a/categories.csv": FEED["categories.csv"]}
+    for feed, product, prices in (("a", 4, (10, 10, 10)), ("b", 5, (10, 20, 30))):
+        files[f"{feed}/products.csv"] = FEED["products.csv"]
+        for number, price in enumerate(prices, 1):
+            files[f"{feed}/daily_price/daily_prices_{day(number):%Y%m%d}.csv"] = f"{QUOTE_HEADER}{product},,,{price},\n"
+    refresh(warehouse, FileFolder(spark, write_files(tmp_path / "feeds", files)), DELIVERY, day_limit=2)
+    assert_rows(total_series(warehouse.read(PRICE_INDEX)), [(day(1), 100), (day(2), 150)])
+
+
+@pytest.mark.parametrize(
+    ("layout", "folder", "stored"), [(ARCHIVE, "raw/", [(-math.inf, math.inf)]), (DELIVERY, "", [])]
+)
+def test_only_the_archive_holds_infinite_numbers(spark, warehouse, tmp_path, layout, folder, stored):
+    content = "product_id,category_id,name,weight,price,change_count\n1,2,米,-Infinity,inf,0\n"
+    files = FileFolder(spark, write_files(tmp_path / "feed", {f"{folder}products.csv": content}))
+    load_warehouse(warehouse, files, layout, dimensions_only=True)
+    assert_rows(warehouse.read(DIM_PRODUCT).select("weight", "base_price"), stored)
+
+
 def test_a_limited_load_does_not_open_the_later_files(spark, warehouse, feed):
     files = FileFolder(spark, feed)
     # The file is already listed, so reading it would now fail.
@@ -67,6 +89,8 @@ def test_a_limited_load_does_not_open_the_later_files(spark, warehouse, feed):
     [
         ("daily_price/daily_prices_20250520.csv", QUOTE_HEADER + "1,1101010001,大米甲,abc,\n", "bad_price"),
         ("daily_price/daily_prices_20251340.csv", QUOTE_HEADER, "20251340"),
+        ("daily_price/daily_prices_20250520.csv", QUOTE_HEADER * 2, "bad_id"),
+        ("daily_price/daily_prices_20250520.csv", "", "bad_header"),
         ("products.csv", "product_id,category_id\n", "bad_header"),
     ],
 )

@@ -9,7 +9,7 @@ from basketline.operators.reports import total_series
 from basketline.operators.volume_weighted import all_levels, match_base
 from basketline.plans import layers, quality, reviews, trends
 from basketline.plans.compute import compute_index, store_dimensions
-from basketline.plans.corrections import CORRECTED_PRICES, merge_corrections, store_uncorrected_prices
+from basketline.plans.corrections import merge_corrections, revised_prices, store_uncorrected_prices
 from basketline.queries.dataset import Dataset
 from basketline.queries.prices import JEVONS_DAILY_PRICE_SQL
 from basketline.sources.warehouse import DAILY_PRICES, PRICE_INDEX
@@ -32,6 +32,8 @@ def test_rebuilding_under_another_rule_or_base(spark, warehouse):
     rebuild(1, 1, "plain", [100, 200, 160])
     compute_index(warehouse, base_date=day(2))
     assert_rows(total_series(warehouse.read(PRICE_INDEX)), [(day(2), 100), (day(3), 80)])
+    layers.rebuild_days(warehouse, day(3), day(3), "plain")
+    assert_rows(total_series(warehouse.read(PRICE_INDEX)), [(day(2), 100), (day(3), 170)])
     assert set(warehouse.read(layers.RAW_QUOTES).inputFiles()) == raw_files
     assert warehouse.read(layers.CLEAN_QUOTES).count() == len(quotes)
 
@@ -56,7 +58,17 @@ def test_corrections_in_any_order_and_twice(spark, warehouse):
     assert merge(moved, withdrawn) == [day(2), day(3), day(40)]
     assert merge(repriced, supplied) == [day(0), day(1), day(2), day(3)]
     merge(moved, moved, withdrawn)
-    assert_rows(warehouse.read(CORRECTED_PRICES), [(day(0), 1, 3, 1, None), (day(1), 1, 4, 1, 4), (day(2), 1, 3, 2, 6)])
+    expected = [(day(0), 1, 3, 1, None), (day(1), 1, 4, 1, 4), (day(2), 1, 3, 2, 6)]
+    assert_rows(revised_prices(warehouse, quotes), expected)
+
+
+def test_quality_metrics_of_one_day_look_back_at_the_stored_prices(spark, warehouse):
+    last_day = [quote(3, 1, 50.0)]
+    earlier = [*(quote(1, product, 10.0) for product in (1, 2, 3)), quote(2, 1, None)]
+    expected = [(day(1), 3, 1, 3, 3, 0, 0), (day(2), 1, 1, 0, 0, 0, 3), (day(3), 1, 1, 1, 1, 1, 3)]
+    quality.record_quality(warehouse, quotes_frame(spark, earlier + last_day), end=day(2))
+    for _ in range(2):
+        assert_rows(quality.record_quality(warehouse, quotes_frame(spark, last_day)), expected)
 
 
 def test_a_verdict_releases_a_held_price(spark, warehouse):

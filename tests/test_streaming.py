@@ -12,8 +12,9 @@ from basketline.plans.compute import store_dimensions
 from basketline.queries import streams
 from basketline.queries.dataset import Dataset
 from basketline.scratch import materialize, shared_folder
+from basketline.session import session_settings
 from basketline.sources.files import stream_whole_files
-from basketline.sources.inputs import SCHEMAS, stream_inbox
+from basketline.sources.inputs import BATCH_BYTES_SETTING, SCHEMAS, stream_inbox
 from basketline.sources.tables import Table
 from basketline.sources.warehouse import PRICE_INDEX
 from basketline.streaming import audit, feed, ingest, offers, prices
@@ -72,7 +73,7 @@ IN_ANY_ORDER, IN_ARRIVAL_ORDER = "quote_id % 2 = 0", "received_at < '2025-06-02'
 def test_resuming_after_stops(spark, warehouse, messy_dir, inbox, run_until, job, spec, sql, first_batch):
     quotes = Dataset(spark, messy_dir).quotes()
     inbox.deliver(quotes.where(first_batch))
-    run_until("update", job, warehouse, inbox.stream)
+    run_until("update" if spec.merge is None else "upsert_batch", job, warehouse, inbox.stream)
     inbox.deliver(quotes.where(~F.expr(first_batch)))
     run_until("_write", job, warehouse, inbox.stream)
     job(warehouse, inbox.stream).awaitTermination()
@@ -101,6 +102,58 @@ def test_the_index_follows_late_quotes_and_an_earlier_base(spark, database, inbo
     expect({1: 100, 2: 200, 3: 200, 40: 300})
 
 
+def test_the_index_job_catches_up_with_the_price_job(spark, warehouse, inbox):
+    products, categories = [(1, 7, "米", 1.0, 1.0, 0)], [(7, "粮", 1, 1.0, None, None)]
+    store_dimensions(warehouse, frame(spark, "products", products), frame(spark, "categories", categories))
+    for number, job in enumerate((prices.upsert_daily_prices, prices.maintain_index, prices.upsert_daily_prices), 1):
+        inbox.deliver(quotes_frame(spark, [quote(number, 1, float(number))]))
+        job(warehouse, inbox.stream).awaitTermination()
+    prices.maintain_index(warehouse, inbox.stream).awaitTermination()
+    assert_rows(total_series(warehouse.read(PRICE_INDEX)), [(day(1), 100), (day(2), 200), (day(3), 300)])
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (prices.upsert_daily_prices, prices.LIVE_PRICES),
+        (feed.filter_repeats, feed.DISTINCT_QUOTES),
+        (feed.track_shop_activity, feed.SHOP_PERIODS),
+        (offers.track_current_prices, offers.CURRENT_PRICES),
+        (offers.alert_on_jumps, offers.RECENT_QUOTES),
+    ],
+    ids=["prices", "repeats", "activity", "current", "jumps"],
+)
+def test_one_late_row_leaves_the_files_of_other_days_and_offers_alone(spark, warehouse, inbox, job, spec):
+    def files_after(quotes: list[dict]) -> set[str]:
+        inbox.deliver(quotes_frame(spark, quotes))
+        job(warehouse, inbox.stream).awaitTermination()
+        return set(warehouse.read(spec).inputFiles())
+
+    before = files_after([quote(number, product, 5.0) for number in range(1, 9) for product in range(500)])
+    after = files_after([quote(2, 1, 6.0, quote_id=0, received_at=datetime(2025, 6, 1))])
+    assert all(f"dt={day(2)}" in file for file in before - after) and len(after - before) == 1
+
+
+def test_a_backlog_is_split_into_batches(spark, warehouse, tmp_path):
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        backlog = Inbox(spark, tmp_path / "backlog")
+    for number in (1, 2, 3):
+        backlog.deliver(quotes_frame(spark, [quote(number, 1, 5.0)]).coalesce(1))
+    job = offers.track_current_prices(warehouse, backlog.stream)
+    job.awaitTermination()
+    assert job.lastProgress.batchId == 2
+    assert_rows(warehouse.read(offers.CURRENT_PRICES).select("dt", "quote_count"), [(day(3), 3)])
+
+
+@pytest.mark.parametrize("batches", [([0, 1], [2], [3]), ([0, 3], [2], [1]), ([0, 1, 3], [2])], ids=str)
+def test_a_delivery_split_over_batches_gives_each_alert_once(spark, warehouse, inbox, batches):
+    quotes = [quote(1, 1, 10.0), quote(2, 1, 10.0), quote(2, 1, 100.0), quote(2, 1, 90.0)]
+    for batch in batches:
+        inbox.deliver(quotes_frame(spark, [{**quotes[number], "quote_id": number} for number in batch]))
+        offers.alert_on_jumps(warehouse, inbox.stream).awaitTermination()
+    assert_rows(warehouse.read(offers.JUMP_ALERTS).drop("raised_in_batch"), [(2, 1, "s", 100, 1, 10, "up")])
+
+
 def test_a_running_job_keeps_no_scratch_tables_between_batches(spark, warehouse, inbox):
     kept, shared = materialize(spark.range(3)), Path(shared_folder(spark))
     folders = set(shared.iterdir())
@@ -111,7 +164,7 @@ def test_a_running_job_keeps_no_scratch_tables_between_batches(spark, warehouse,
             job.processAllAvailable()
     finally:
         job.stop()
-    assert_rows(warehouse.read(offers.JUMP_ALERTS), [(2, 1, "s", 9, 1, 1, "up")])
+    assert_rows(warehouse.read(offers.JUMP_ALERTS), [(2, 1, "s", 9, 1, 1, "up", 1)])
     assert set(shared.iterdir()) == folders and kept.count() == 3
 
 

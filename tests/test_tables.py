@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from basketline.sources.tables import Partitioning, Table, TableSpec
+from basketline.sources import tables
+from basketline.sources.tables import IncompleteTableError, Partitioning, Table, TableSpec
 from basketline.sources.warehouse import CORE_TABLES, Warehouse
 from tests.support import assert_rows, frame, local_path
 
@@ -90,12 +92,46 @@ def test_an_update_that_stops_after_erasing_its_month_is_undone(store, monkeypat
     monkeypatch.setattr(table, "_write", erase_and_stop)
     with pytest.raises(InterruptedError):
         table.update(doubled, [MAY_31], batch_id=0)
-    assert_rows(store.read(MONTHLY), [(JUNE_1, 3)])
+    assert_rows(table.read(), [(JUNE_1, 3)])
+    assert_rows(store.read(MONTHLY), ROWS)
+    assert_rows(store.read(MONTHLY, MAY_31), ROWS[1:])
 
     store.table(MONTHLY).update(doubled, [MAY_31], batch_id=0)
     assert_rows(store.read(MONTHLY), [(MAY_30, 1), (MAY_31, 4), (JUNE_1, 3)])
 
 
+def test_a_stopped_replacement_cannot_be_read_until_it_is_repeated(spark, warehouse):
+    table = filled(warehouse, DAILY)
+    with pytest.raises(PySparkException, match="stopped"):
+        table.replace(frame(spark, COLUMNS, ROWS).repartition(2).withColumn("amount", F.raise_error("stopped")))
+    with pytest.raises(IncompleteTableError):
+        warehouse.read(DAILY)
+    assert_rows(filled(warehouse, DAILY).read_finished(), ROWS)
+
+
+def test_a_follower_learns_which_days_changed_and_no_copy_is_left(spark, warehouse):
+    table = filled(warehouse, DAILY)
+    assert table.changed_days("report") is None
+    table.caught_up("report")
+    table.update(doubled, [MAY_31])
+    table.replace_days(frame(spark, COLUMNS, []), [JUNE_1])
+    assert table.changed_days("report") == [MAY_31, JUNE_1]
+    assert not list(local_path(warehouse.root).glob("_undo/*"))
+    assert filled(warehouse, DAILY).changed_days("report") is None
+
+
+def test_parts_are_merged_on_reading_and_folded_now_and_then(spark, store, monkeypatch):
+    def totals(parts):
+        return parts.groupBy("dt").agg(F.sum("amount").alias("amount"))
+
+    monkeypatch.setattr(tables, "FOLD_EVERY", 3)
+    table = store.table(TableSpec("totals", COLUMNS, batched=True, merge=totals))
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        table.upsert_batch(frame(spark, COLUMNS, [(MAY_30, 10**batch_id)]), batch_id)
+    assert_rows(table.read(), [(MAY_30, 1111)])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_id=-1", "batch_id=3"}
+
+
 def test_with_day_partitions_an_update_leaves_the_other_days_files_alone(spark, store):
     table = filled(Warehouse(spark, store.root, store.database, day_partitions=True))
     untouched = set(table.read(MAY_30, MAY_30).inputFiles())
