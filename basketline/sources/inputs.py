@@ -37,12 +37,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_inbox(spark: SparkSession, inbox: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+def stream_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, file_format: str = "parquet", split_backlog: bool = True
+) -> DataFrame:
     """The rows of the files that land anywhere beneath ``inbox``, as a stream.
 
     By default Spark ignores a file that is a week older than the newest; here none is too late.
     A backlog is split into batches of the bytes that :data:`BATCH_BYTES_SETTING` allows, or of one larger file.
     """
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    if split_backlog:
+        options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     return spark.readStream.load(str(inbox), file_format, schema, **options)
