@@ -65,10 +65,15 @@ class CopyFinder:
         )
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Take in the files that have arrived and stop, or keep running at the interval ``every``."""
+        """Take in the files that have arrived and stop, or keep running at the interval ``every``.
+
+        A batch reads every file that holds the first copy of one of its hits. So a backlog is taken
+        in as one batch, which reads each file twice at most.
+        """
         # As a pattern, the source may also be a single file, which Spark refuses as a plain path.
         folder, name = posixpath.split(re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", self._source.rstrip("/")))
-        arrivals = stream_inbox(self._spark, posixpath.join(folder, f"{{{name}}}"), self._schema).select(
+        files = stream_inbox(self._spark, posixpath.join(folder, f"{{{name}}}"), self._schema, split_backlog=False)
+        arrivals = files.select(
             "doc_id",
             _locator(),
             self._digest(self._normalise(whole_text())).alias("digest"),

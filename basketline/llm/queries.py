@@ -42,10 +42,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def learn_quality(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Fit the classifier to those of ``docs`` that have a quality label and are not held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
-    return train_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
+def learn_quality(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Fit the classifier to the documents that have a quality label and are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_quality_model(docs, labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label")))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a classifier that has not seen the held-out labels."""
     docs = read_table(spark, data_dir, "documents")
-    scored = with_quality(docs.select("doc_id", "text"), learn_quality(docs, data_dir), QUALITY_THRESHOLD)
+    scored = with_quality(docs.select("doc_id", "text"), learn_quality(spark, data_dir), QUALITY_THRESHOLD)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
