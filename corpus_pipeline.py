@@ -6,6 +6,7 @@ whatever their names. Texts are processed whole, a null text counts as empty, nu
 are allowed, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,17 @@ from pyspark.sql import functions as F
 from basketline.llm.exact import drop_exact_copies
 from basketline.llm.jaccard import drop_near_copies
 from basketline.llm.mixing import mix_sources
-from basketline.llm.packing import pack_documents
+from basketline.llm.packing import assemble_sequences, pack_documents
 from basketline.llm.quality import drop_low_quality
 from basketline.llm.queries import QUALITY_THRESHOLD, TRAINING_MIX, learn_quality, read_table, training_packing
 from basketline.llm.shingles import Similarity
 from basketline.scratch import result_of
+from basketline.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the quality labels, rejects. Without labels, all stay."""
-    return drop_low_quality(docs, learn_quality(docs, sf_dir), QUALITY_THRESHOLD)
+    """Drop the documents that a classifier rejects, which learns from the folder's labelled ones. With none, all stay."""
+    return drop_low_quality(docs, learn_quality(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = result_of(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and store the padded sequences."""
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    args = parser.parse_args(argv)
+    pieces = run(build_session(args.master), args.tables)
+    assemble_sequences(pieces, training_packing().sequence_tokens).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
