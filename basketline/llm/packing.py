@@ -5,9 +5,10 @@ to end in the order in which a Hilbert curve passes their points. That stream is
 of equal length, so only the very last one has room for padding.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from basketline.llm.tokens import Encoder
 from basketline.llm.words import enumerate_runs, scramble
 from basketline.llm.workers import map_texts
 
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 8 * 2**20
 _PIECES_PER_BATCH = 1024
 
 
@@ -124,21 +125,23 @@ class _Describer:
     """Gives the curve key, the number of ids and the ids of texts. Ids travel in the narrowest type that holds them."""
 
     def __init__(self, definition: str, packing: Packing):
-        self._definition, self._packing = definition, packing
+        self._job, self._definition, self._packing = uuid.uuid4(), definition, packing
         largest_id = max(Encoder(definition, packing.by_word).largest_id, packing.end_id)
         self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
 
-    @cached_property
-    def _encoder(self) -> Encoder:
-        return Encoder(self._definition, self._packing.by_word)
-
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, list[int], list[bytes]]:
-        documents = self._encoder.encode(texts)
+        documents = _encoder_for(self._job, self._definition, self._packing.by_word).encode(texts)
         end = np.array(self._packing.end_id, self.id_type).tobytes()
         packed = [ids.astype(self.id_type).tobytes() + end for ids in documents]
         return self._packing.curve.keys(documents), [len(ids) + 1 for ids in documents], packed
 
 
+@lru_cache(maxsize=1)
+def _encoder_for(job: uuid.UUID, definition: str, by_word: bool) -> Encoder:
+    """A Python worker keeps one encoder, with the words that it knows, through all its tasks of a job."""
+    return Encoder(definition, by_word)
+
+
 def _pieces(documents: pa.RecordBatch, sequence_tokens: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """Cut documents, each at its ``position`` in the stream, wherever a sequence ends."""
     begins = documents["position"].to_numpy()

@@ -8,21 +8,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from basketline.llm.words import bounds_of
+from basketline.llm.words import as_bytes, bounds_of
 
-# A task forgets the words that it has tokenized when they take more memory than this.
+# An encoder forgets the words that it has tokenized when they take more memory than this.
 _MEMORY_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 256
 
-# Spacing that a tokenizer must ignore to be run word by word.
-_SPACING_SAMPLE = " It's  12 o'clock,\n\tsaid the Café's owner . "
+# A tokenizer is only run word by word if that gives its own ids for this text.
+_SPACING_SAMPLE = " It's  12 o'clock,\n\tsaid the Café's owner . See example.org... or not."
+
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class Encoder:
     """The tokenizer that the JSON text ``definition`` describes. It adds no special tokens and never truncates.
 
     ``by_word`` tokenizes each distinct word just once, which is several times faster. It gives the same
-    ids if the tokenizer drops white space and never looks across it, and others are refused.
+    ids if the tokenizer drops white space and never looks across it, nor from a letter to a full stop
+    or comma. Others are refused.
     """
 
     def __init__(self, definition: str, by_word: bool = False):
@@ -47,12 +50,11 @@ class Encoder:
             return [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
         if self._words.nbytes + self._word_ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        (words, first_words), known = _words_of(texts), len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._word_ids = pa.concat_arrays([self._word_ids, self._ids_of_words(numbered.dictionary[known:])])
         self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ids_of_words(self._words[known:])])
         found = self._word_ids.take(numbered.indices[known:])
-        first_words = bounds_of(pc.list_value_length(words).to_numpy())
         return np.split(found.values.to_numpy(), found.offsets.to_numpy()[first_words[1:-1]])
 
     def _ids(self, text: str) -> list[int]:
@@ -67,3 +69,15 @@ class Encoder:
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+
+def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut the texts before each space and each full stop or comma after a to z; also give where each text begins."""
+    encoded = as_bytes(texts)
+    content = b" ".join([b"", *encoded]).translate(_TO_SPACES)
+    data = np.frombuffer(content, np.uint8)
+    cuts = data == ord(" ")
+    cuts[1:] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    offsets = np.append(np.flatnonzero(cuts), len(content)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+    return words, np.searchsorted(offsets, bounds_of([len(text) + 1 for text in encoded]))

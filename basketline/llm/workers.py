@@ -51,10 +51,7 @@ def portions(batches: Iterable[pa.RecordBatch], text_bytes: int = PORTION_BYTES)
 def map_texts(
     rows: DataFrame, describe: Callable[[pa.Array], tuple], columns: str, text_bytes: int = PORTION_BYTES
 ) -> DataFrame:
-    """Replace ``text`` by ``columns``, which ``describe`` computes for an array of texts, none of them null.
-
-    Each task works with a copy of ``describe`` of its own.
-    """
+    """Replace ``text`` by ``columns``, which ``describe`` computes for an array of texts, none of them null."""
     ship_library(rows.sparkSession)
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
