@@ -24,7 +24,7 @@ from basketline.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects, which learns from the folder's labelled ones. With none, all stay."""
+    """Drop what a classifier rejects that has learnt from the folder's labelled documents. With none, all stay."""
     return drop_low_quality(docs, learn_quality(spark, sf_dir), QUALITY_THRESHOLD)
 
 
