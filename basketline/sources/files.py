@@ -60,8 +60,10 @@ def is_undecodable(text: Column) -> Column:
 
 
 def _with_decoded(rows: DataFrame, name: str, content: Column) -> DataFrame:
+    # The JVM's table for GBK differs from the standard in this one character.
+    text = F.replace(F.decode(content, ENCODING), F.lit("\N{EARTH}"), F.lit("\N{CIRCLED PLUS}"))
     with session_settings(rows.sparkSession, _DECODING):
-        return rows.withColumn(name, F.decode(content, ENCODING))
+        return rows.withColumn(name, text)
 
 
 def _without_return(line: Column) -> Column:
