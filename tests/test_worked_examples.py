@@ -1,7 +1,7 @@
 """Queries on tables small enough to work out by hand, each with a case on the edge of its definition."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from math import log, nan, sqrt
 
 import pytest
@@ -97,7 +97,11 @@ EXAMPLES = {
     ),
     "base_basket": (
         {},
-        [(1, GRAIN, FOOD, D1, 10, 0.3, 0.3), (2, GRAIN, FOOD, D1, 20, 0.3, 0.3), (3, PHONES, GADGETS, D1, 100, 0.4, 0.4)],
+        [
+            (1, GRAIN, FOOD, D1, 10, 0.3, 0.3),
+            (2, GRAIN, FOOD, D1, 20, 0.3, 0.3),
+            (3, PHONES, GADGETS, D1, 100, 0.4, 0.4),
+        ],
     ),
     "category_index_any_level": (
         {},
@@ -174,7 +178,9 @@ EXAMPLES = {
         [(D1, 1, 3, 30, 0.5, 0.75), (D1, 9, 1, 30, 0.5, 0.25), (D2, 1, 0, 0, None, None)],
     ),
     "index_with_coverage": (
-        quoted(quote(1, 1, 10.0), quote(1, 9, 10.0, sales_volume=3), quote(2, 1, 20.0, sales_volume=0), quote(2, 9, 30.0)),
+        quoted(
+            quote(1, 1, 10.0), quote(1, 9, 10.0, sales_volume=3), quote(2, 1, 20.0, sales_volume=0), quote(2, 9, 30.0)
+        ),
         [
             *formulas(D1, ("overall", None, None), (100, 100, 100), 2, 40),
             *formulas(D2, ("overall", None, None), (275, 300, sqrt(275 * 300)), 2, 40),
@@ -241,7 +247,7 @@ EXAMPLES = {
     ),
     # The median is 20, so 5 just counts and 81 does not.
     "price_elasticity": (
-        quoted(*(quote(1, 1, price, sales_volume=sold) for price, sold in ((5, 64), (10, 16), (20, 4), (40, 1), (81, 5)))),
+        quoted(*(quote(1, 1, price, sales_volume=n) for price, n in ((5, 64), (10, 16), (20, 4), (40, 1), (81, 5)))),
         [(GRAIN, 4, 1, -2)],
     ),
     "cpi_nowcast": (
@@ -317,7 +323,7 @@ def test_worked_example(results, name):
 
 
 def test_history_across_a_new_year_with_a_newcomer_a_correction_a_verdict_a_gap_and_a_blocked_day(spark, tmp_path):
-    first, eve, new_year, gap, surge = date(2024, 12, 30), date(2024, 12, 31), JANUARY, date(2025, 1, 2), date(2025, 1, 3)
+    first, eve, new_year, gap, surge = (JANUARY + timedelta(days=offset) for offset in range(-2, 3))
     changes = {
         "price_quotes": [
             *(quote(first, 1, 10.0), quote(eve, 1, 99.0), quote(new_year, 1, 14.0), quote(surge, 1, 42.0)),
@@ -337,5 +343,6 @@ def test_history_across_a_new_year_with_a_newcomer_a_correction_a_verdict_a_gap_
         (surge, 300, 420, first, 0, True),
     ]
     assert_rows(history.where("index_level = 'overall'").select(*columns), overall)
-    newcomer = [(dt, value, value, new_year, 0, dt == surge) for dt, value in ((new_year, 100), (gap, 150), (surge, 300))]
+    values = {new_year: 100, gap: 150, surge: 300}
+    newcomer = [(dt, value, value, new_year, 0, dt == surge) for dt, value in values.items()]
     assert_rows(history.where(f"product_id = 3 OR category_id = {GADGETS}").select(*columns), newcomer * 2)
