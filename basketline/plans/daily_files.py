@@ -61,10 +61,9 @@ def run_daily_files(
             _price_days(warehouse, FileTable(raw.read_days(days)), days)
         _load_dimensions(warehouse)
         FILE_INDEX.update(warehouse, lambda *prices: _levels(warehouse, *prices), dimension_versions(warehouse))
-    outcome = FILE_INDEX.publish(warehouse, report_to)
-    FILE_INDEX.record(warehouse, _counts(warehouse, days), days, outcome)
+        FILE_INDEX.record(warehouse, days, _counts(warehouse, days))
     raw.caught_up(USABLE_LINES.name)
-    return outcome
+    return FILE_INDEX.publish(warehouse, report_to)
 
 
 def _keep_files(warehouse: Warehouse, delivered: DataFrame, start: date | None, end: date | None) -> None:

@@ -63,11 +63,11 @@ def _record_days(warehouse: Warehouse, quotes: DataFrame, arrivals: DataFrame, s
     """Unpriced days just before ``start`` are filled only now, so their rows change too but keep their arrivals."""
     history = PriceHistory(warehouse, METRICS_HISTORY)
     prices = daily_prices(quotes, first_category(), quote_count()).withColumn("sales_volume", F.lit(0))
-    first = history.add(materialize(prices), start, end)
+    first, counts = history.add(prices, start, end)
     calendar = for_each_day(warehouse.spark.range(1), F.lit(first), F.lit(end)).select("dt")
 
     def change(stored: DataFrame) -> DataFrame:
         all_arrivals = stored.where(F.col("dt") < start).select(arrivals.columns).unionByName(arrivals)
-        return calendar.join(all_arrivals, "dt", "left").join(history.counts(first, end), "dt", "left").fillna(0)
+        return calendar.join(all_arrivals, "dt", "left").join(counts, "dt", "left").fillna(0)
 
     warehouse.table(QUALITY_METRICS).update(change, days_from(first, end))

@@ -92,10 +92,14 @@ def store_lines(
     warehouse: Warehouse, lines: DataFrame, days: Collection[date], accepted: TableSpec, rejected: TableSpec
 ) -> None:
     """Replace ``days`` in two tables: one for the typed ``lines`` that are usable, and one for the rest."""
-    is_rejected = F.col("reason").isNotNull()
-    numbered = lines.withColumnRenamed("position", "line_no").drop("defect", "unreadable")
+    is_rejected = F.col("is_rejected")
+    flagged = (
+        lines.withColumnRenamed("position", "line_no")
+        .withColumn("is_rejected", F.col("reason").isNotNull())
+        .withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    )
     with scratch_area(warehouse.spark):
-        stored = materialize(numbered.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+        stored = materialize(flagged.drop("defect", "unreadable"), "is_rejected")
         run_together(
             warehouse.spark,
             lambda: warehouse.table(accepted).replace_days(stored.where(~is_rejected), days),

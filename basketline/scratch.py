@@ -48,13 +48,28 @@ def scratch_area(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, as a Parquet table in the shared folder, and read that table.
 
     Use it before a costly result is read several times. Unlike a cache the table outlives
-    lost executors, lets each reader prune columns, and gives joins its true size.
+    lost executors, lets each reader prune columns, and gives joins its true size. A reader that
+    filters on ``split_by``, a column with few values, opens only the files that it needs.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "table"))
+    return _written(rows, scratch_path(rows.sparkSession, "table"), split_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block sends them to several places.
+
+    Unlike :func:`materialize` this preserves their partitioning. What a lost executor held is
+    computed again, so the block must not change the tables that ``rows`` come from.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def result_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -64,8 +79,8 @@ def result_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return _written(build(), path)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

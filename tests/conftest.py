@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import sys
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -13,6 +14,9 @@ from basketline.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.support import write_tables
 
+# Without its native library, Hadoop starts a process for every file that it creates.
+_CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -24,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {_CHEAP_PROCESSES}",
         "spark.log.level": "OFF",
     }
     return build_session("local[*]", settings)
