@@ -93,9 +93,8 @@ def find_repeated_chunks(
             .withColumn("digest", F.xxhash64("content") if digest is None else digest)
         )
         place = F.struct("rank", "key", "start")
-        compared = with_totals(
-            repeated(chunks, "digest"), ["digest", "content"], place, first=(F.min, place), last=(F.max, place)
-        )
+        candidates = repeated(chunks, "digest", wide_rows=True)
+        compared = with_totals(candidates, ["digest", "content"], place, first=(F.min, place), last=(F.max, place))
         goes = F.col("first") != (place if keep_first else F.col("last"))
         first_doc_id = F.col("first.key.doc_id").alias("first_doc_id")
         return compared.where(goes).select("key", "start", "end", "lines", first_doc_id).distinct()

@@ -40,10 +40,10 @@ def salt(rows: DataFrame, spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(partitions))
 
 
-def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key``, a hash, occurs more than once."""
+def repeated(rows: DataFrame, key: str, wide_rows: bool = False) -> DataFrame:
+    """The rows whose ``key``, a hash, occurs more than once. ``wide_rows`` are not shuffled while such keys are few."""
     keys = settle(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    return settle(rows.join(broadcast_if_small(keys, keys.count()), key, "left_semi"))
+    return settle(rows.join(broadcast_if_small(keys, keys.count()) if wide_rows else keys, key, "left_semi"))
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **totals: Total) -> DataFrame:

@@ -83,10 +83,10 @@ class RepeatRule:
             return np.empty((4, 0), np.int64)
         size = self.min_words
         every = np.arange(len(words.starts) - size + 1)
-        choices = sliding_window_view(digests.of(every, every + size), self.passage_words - size + 1)
+        hashes = digests.of(every, every + size)
         _, runs = words.ngrams(self.passage_words)
-        chosen = runs + choices.argmin(axis=1)[runs]
-        first = chosen[np.diff(chosen, prepend=-1) != 0]
+        chosen = runs + sliding_window_view(hashes, self.passage_words - size + 1).argmin(axis=1)[runs]
+        first = _thinned(chosen[np.diff(chosen, prepend=-1) != 0], hashes, size)
         return np.stack([words.starts[first], words.ends[first + size - 1], first, first + size])
 
 
@@ -122,6 +122,15 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), rank: Column
     return result_of(docs.sparkSession, build)
 
 
+def _thinned(first: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """In periodic text one window is chosen over and over. Of such a run, keep just enough to cover the same words."""
+    step = max(size // 2, 1)
+    echoes = (np.diff(hashes[first]) == 0) & (np.diff(first) < step)
+    needed = np.ones(len(first), bool)
+    needed[1:-1] = ~(echoes[:-1] & echoes[1:]) | (np.diff(first // step)[:-1] > 0)
+    return first[needed]
+
+
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """The units other than the ``kept`` one. In periodic text they may overlap it, and then begin after it."""
     in_kept_document = F.col("key") == F.col("kept.key")

@@ -1,5 +1,7 @@
 """Repeated lines, paragraphs and pasted passages go, and their earliest occurrence stays."""
 
+from itertools import pairwise
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,15 @@ def test_every_passage_of_fifty_words_shares_a_unit_wherever_it_is_pasted():
         assert one & other
 
 
+@pytest.mark.parametrize("period", [1, 2, 7])
+def test_periodic_text_is_covered_by_few_windows(period):
+    (units,) = RepeatRule().units(pa.array([f"{prose(1, period)} " * (1400 // period)] * 2))
+    for own in units.to_pylist():
+        firsts = [unit["first_word"] for unit in own if unit["end_word"] - unit["first_word"] == 40]
+        assert len(firsts) < 75 and firsts[0] <= 10 and firsts[-1] >= 1350
+        assert all(later - earlier <= 40 for earlier, later in pairwise(firsts))
+
+
 def test_all_repeated_paragraphs_by_a_chosen_rank(spark):
     docs = documents(spark, [(1, "a\nb\n\nc\n\nd"), (2, "d\n \nA b")])
     result = remove_repeats(docs, RepeatRule(PARAGRAPH, min_words=0, passage_words=None), rank=-F.col("doc_id"))
