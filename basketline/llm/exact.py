@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketline.filesystem import join_uri
 from basketline.llm.documents import document_key, keep_rows, whole_text
 from basketline.llm.skew import salt, with_totals
 from basketline.operators.groups import as_lookup
@@ -64,27 +65,18 @@ class CopyFinder:
             batched=True,
         )
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Take in the files that have arrived and stop, or keep running at the interval ``every``.
+    def start(self) -> StreamingQuery:
+        """Take in the files that have arrived since the last call; the query stops when it is through.
 
         A batch reads every file that holds the first copy of one of its hits. So a backlog is taken
         in as one batch, which reads each file twice at most.
         """
-        # As a pattern, the source may also be a single file, which Spark refuses as a plain path.
-        folder, name = posixpath.split(re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", self._source.rstrip("/")))
-        files = stream_inbox(self._spark, posixpath.join(folder, f"{{{name}}}"), self._schema, split_backlog=False)
-        arrivals = files.select(
-            "doc_id",
-            _locator(),
-            self._digest(self._normalise(whole_text())).alias("digest"),
-            F.current_timestamp().alias("seen_at"),
-        )
-        # Both branches read this one shuffle, so each text is hashed once.
-        arrivals = arrivals.repartition("locator")
-        state = arrivals.groupBy("digest").agg(F.min(F.struct("seen_at", "doc_id", "locator")).alias("first"))
+        arrivals = self._digests()
+        sightings = arrivals.withColumn("seen_at", F.current_timestamp())
+        state = sightings.groupBy("digest").agg(F.min(F.struct("seen_at", "doc_id", "locator")).alias("first"))
         with session_settings(self._spark, DISK_STATE):
             both = arrivals.unionByName(state, allowMissingColumns=True)
-            return start_job(self._store, "digests", both, self._record, every, "update")
+            return start_job(self._store, "state", both, self._record, every=None, mode="update")
 
     def decisions(self) -> DataFrame:
         """Per document taken in so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
@@ -103,6 +95,17 @@ class CopyFinder:
             "content.digest",
         )
 
+    def _digests(self) -> DataFrame:
+        """Hash the new files and stream the narrow result, so that reading it twice does not hash the texts twice."""
+        # As a pattern, the source may also be a single file, which Spark refuses as a plain path.
+        folder, name = posixpath.split(re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", self._source.rstrip("/")))
+        files = stream_inbox(self._spark, join_uri(folder, f"{{{name}}}"), self._schema, split_backlog=False)
+        hashed = files.select("doc_id", _locator(), self._digest(self._normalise(whole_text())).alias("digest"))
+        path, checkpoint = join_uri(self._store.root, "digests"), join_uri(self._store.root, "_checkpoints", "digests")
+        writer = hashed.writeStream.trigger(availableNow=True)
+        writer.start(path, "parquet", checkpointLocation=checkpoint).awaitTermination()
+        return stream_inbox(self._spark, path, hashed.schema, split_backlog=False)
+
     def _record(self, _: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Enter a batch in the ledger. A ``variant`` is the text of a hit whose bytes proved different."""
         # The rest runs in the caller's session, because that of a stateful stream does not adapt its plans.
