@@ -1,5 +1,6 @@
 """Creating a Spark session, adjusting its settings for one step, and running steps side by side."""
 
+import sys
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every local file that it creates. This makes that cheaper.
+_LOCAL_LINUX_SETTINGS = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"}
+
 
 @dataclass
 class _Override:
@@ -39,6 +43,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("basketline")
     if master is not None:
         builder = builder.master(master)
+        if master.startswith("local") and sys.platform == "linux":
+            builder = builder.config(map=_LOCAL_LINUX_SETTINGS)
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -1,6 +1,7 @@
 """Where work is written down, and what the physical plans must look like to scale."""
 
 import re
+import sys
 from types import SimpleNamespace
 
 import pytest
@@ -25,6 +26,11 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
         shared_folder(session("yarn"))
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="only the JVM for Linux has this way to start processes")
+def test_a_local_session_starts_processes_cheaply(spark):
+    assert spark._jvm.System.getProperty("jdk.lang.Process.launchMechanism") == "vfork"
+
+
 def test_settings_are_restored_after_an_error(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.legacy.javaCharsets": "true"}
     with pytest.raises(InterruptedError), session_settings(spark, settings):
