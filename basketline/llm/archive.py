@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.filesystem import HadoopPath, join_uri
-from basketline.llm.skew import append_to, settle
+from basketline.llm.skew import append_to, settle, spread_join
 from basketline.llm.warc import field_value, split_records, warc_fields
 from basketline.operators.groups import as_lookup
 from basketline.scratch import scratch_area
@@ -45,16 +45,16 @@ class ContentArchive:
         """Every ``record_id`` with its original ``record``, its ``payload`` and that one's ``digest``.
 
         The payload of a revisit is the one that it refers to, or null if the archive lacks it. Payloads
-        are hashed again on the way, and reading fails if one is damaged or lost.
+        are hashed again on the way, and reading fails if one is damaged or lost. The records of a very
+        common payload are rebuilt by many tasks.
         """
-        intact = F.when(F.col("payload").isNull(), F.col("revisit") | F.col("digest").isNull()).otherwise(
-            self.digest(F.col("payload")) == F.col("digest")
-        )
+        headers = self.headers().withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        payloads = self.payloads().withColumn("verified", self.digest(F.col("payload")) == F.col("digest"))
+        intact = F.coalesce("verified", F.col("revisit") | F.col("digest").isNull())
         damage = F.raise_error(F.concat(F.lit("damaged or lost payload "), "digest"))
         own_payload = F.when(F.col("revisit"), F.lit(b"")).otherwise(F.col("payload"))
         return (
-            self.headers()
-            .join(self.payloads(), "digest", "left")
+            spread_join(headers, payloads, "digest", "place")
             .withColumn("payload", F.when(intact, F.col("payload")).otherwise(damage))
             .select("record_id", F.concat("header", own_payload, "trailer").alias("record"), "payload", "digest")
         )

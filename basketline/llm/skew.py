@@ -10,12 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from basketline.operators.groups import broadcast_if_small
+from basketline.operators.groups import as_lookup, broadcast_if_small
 from basketline.scratch import materialize
 from basketline.session import session_settings
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
+# In a spread join, a key gets one more lane for every so many of its rows.
+LANE_ROWS = 256
+
 _LARGE_TABLE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -36,8 +39,26 @@ def append_to(rows: DataFrame, path: str) -> None:
 
 def salt(rows: DataFrame, spread_by: Column | str) -> Column:
     """A number that deals ``rows`` out evenly over the shuffle partitions, the same on every retry."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(spread_by), F.lit(partitions))
+    return F.pmod(F.xxhash64(spread_by), _shuffle_partitions(rows))
+
+
+def spread_join(rows: DataFrame, wide: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Left-join ``wide``, which has one large row per ``key``, to narrow ``rows``.
+
+    Spark judges skew by the bytes that go into a join, not by those that come out, so it would leave a
+    common key to one task. Here the rows of such a key, also null, are dealt into lanes by ``spread_by``,
+    and each lane gets a copy of the wide row. All other wide rows are shuffled once, as in a plain join.
+    """
+    lanes = F.least(F.ceil(F.count("*") / LANE_ROWS), _shuffle_partitions(rows)).alias("_lanes")
+    common = as_lookup(rows.groupBy(F.xxhash64(key).alias("_key")).agg(lanes).where(F.col("_lanes") > 1))
+
+    def dealt(side: DataFrame, lane: Column) -> DataFrame:
+        counted = side.withColumn("_key", F.xxhash64(key)).join(common, "_key", "left").fillna(1, "_lanes")
+        return counted.withColumn("_lane", lane).drop("_key", "_lanes")
+
+    own_lane = F.pmod(F.xxhash64(spread_by), "_lanes")
+    every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_lanes") - 1))
+    return dealt(rows, own_lane).join(dealt(wide, every_lane), [key, "_lane"], "left").drop("_lane")
 
 
 def repeated(rows: DataFrame, key: str, wide_rows: bool = False) -> DataFrame:
@@ -83,6 +104,10 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     )
 
 
+def _shuffle_partitions(rows: DataFrame) -> Column:
+    return F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _aggregates(totals: dict[str, Total]) -> list[Column]:
     return [aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
 

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from basketline.llm.archive import ContentArchive
+from basketline.llm.skew import LANE_ROWS
 from basketline.llm.warc import page_records, read_warc_files, write_warc_files
+from basketline.session import session_settings
 from tests.llm.corpus import records, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -77,6 +80,20 @@ def test_what_is_no_record_is_kept_as_it_is_and_damage_is_noticed(spark, archive
         archive.records().collect()
 
 
+def test_the_records_of_a_common_payload_are_rebuilt_by_many_tasks(spark, archive):
+    copies, unresolved = 8 * LANE_ROWS, response(b"", b"WARC-Type: revisit")
+    rare = [(number, response(b"%d" % number)) for number in range(50)]
+    rows = [*[(1, response(IMAGE)), (2, unresolved)] * copies, *rare]
+    archive.add(frame(spark, RECORD_COLUMNS, rows))
+
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, {**as_if_large, "spark.sql.shuffle.partitions": "31"}):
+        rebuilt = records(archive.records().withColumn("task", F.spark_partition_id()))
+    assert Counter((row["record_id"], row["record"]) for row in rebuilt) == Counter(rows)
+    for payload in (IMAGE, None):
+        assert max(Counter(row["task"] for row in rebuilt if row["payload"] == payload).values()) < copies / 2
+
+
 def test_false_and_colliding_digests_are_refused(spark, archive, monkeypatch):
     with pytest.raises(PySparkException, match="declared digest"):
         archive.add(frame(spark, RECORD_COLUMNS, [(1, response(b"a", b"WARC-Payload-Digest: sha256:" + b"0" * 64))]))
