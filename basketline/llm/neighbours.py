@@ -124,8 +124,10 @@ def _merge_tile(heaps: list[list], queries: QuantisedBlock, candidates: Quantise
     for row, heap in enumerate(heaps):
         to_beat = max(reached[row], heap[0][0]) if len(heap) == k else reached[row]
         survivors = np.flatnonzero((upper[row] >= to_beat) & others[row])
-        scores = queries.cosines(row, candidates, survivors)
-        for entry in zip(scores.tolist(), (~candidates.ids[survivors]).tolist()):
+        scores, ids = queries.cosines(row, candidates, survivors), candidates.ids[survivors]
+        # All copies of a near vector survive, but only the tile's best can stay on the heap.
+        best = np.lexsort((ids, -scores))[:k]
+        for entry in zip(scores[best].tolist(), (~ids[best]).tolist()):
             (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, entry)
 
 
