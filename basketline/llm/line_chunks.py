@@ -2,24 +2,29 @@
 
 A chunk ends where a rolling hash over the hashes of the last few lines says so. The boundaries
 inside a block therefore depend on the block alone, and it is cut the same way wherever it is pasted.
+A short block, or the end of a long one, may hold no whole chunk. So a second pass compares the
+overlapping windows of as many lines as the smallest chunk has, which cover every repeated block.
 """
 
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.llm.documents import document_key, precedence
-from basketline.llm.skew import repeated, with_totals
-from basketline.llm.spans import without_spans
+from basketline.llm.skew import repeated, settle, with_totals
+from basketline.llm.spans import with_places, without_spans
 from basketline.llm.words import RollingHash, bounds_of, enumerate_runs, scramble
 from basketline.llm.workers import map_texts
 from basketline.scratch import result_of
 
+_WINDOW_FIELDS = "start INT, end INT, first_line INT"
+
 
 @dataclass(frozen=True)
 class Chunker:
@@ -48,6 +53,33 @@ class Chunker:
         per_document = np.split(may_end, bounds_of(counts)[1:-1])
         return ([list(self._cut(lines, flags.tolist())) for lines, flags in zip(documents, per_document)],)
 
+    def windows(self, texts: pa.Array) -> tuple[pa.Array]:
+        """Every run of ``min_lines`` filled lines of each text.
+
+        Each has its start and end in characters, the number of filled lines before it, and a digest of its own.
+        """
+        counts, filled = [], []
+        for text in texts.to_pylist():
+            lines = text.split("\n")
+            starts = accumulate((len(line) + 1 for line in lines), initial=0)
+            own = [
+                (start, min(start + len(line) + 1, len(text)), zlib.crc32(line.encode()))
+                for start, line in zip(starts, lines)
+                if line.strip()
+            ]
+            counts.append(len(own))
+            filled += own
+        starts, ends, hashes = np.array(filled, np.uint64).reshape(-1, 3).T
+        per_text = np.maximum(np.array(counts) - self.min_lines + 1, 0)
+        owner, first_line = enumerate_runs(per_text)
+        first = bounds_of(counts)[owner] + first_line
+        fields = [
+            *(field.astype(np.int32) for field in (starts[first], ends[first + self.min_lines - 1], first_line)),
+            RollingHash(scramble(hashes)).of(first, first + self.min_lines).view(np.int64),
+        ]
+        windows = pa.StructArray.from_arrays(fields, ["start", "end", "first_line", "digest"])
+        return (pa.ListArray.from_arrays(bounds_of(per_text), windows),)
+
     def _cut(self, lines: list[str], may_end: list[bool]) -> Iterator[tuple[int, int, int, str]]:
         """The range of a chunk includes its closing line break. Its content does not, as the text may end there."""
         filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -62,13 +94,27 @@ class Chunker:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), keep_first: bool = True) -> DataFrame:
-    """All rows of ``docs``, with the chunks of :func:`find_repeated_chunks` cut out of ``text``.
+    """All rows of ``docs``, with the blocks of :func:`find_repeated_blocks` cut out of ``text``.
 
     ``removed`` lists them by their offsets in the original text, and ``removed_chars`` adds them up;
-    they replace input columns of those names. A text without such chunks, however long, null or
+    they replace input columns of those names. A text without such blocks, however long, null or
     empty, is returned exactly as it came, and an empty table stays empty.
     """
-    return without_spans(docs, find_repeated_chunks(docs, chunker, keep_first))
+    return without_spans(docs, find_repeated_blocks(docs, chunker, keep_first))
+
+
+def find_repeated_blocks(docs: DataFrame, chunker: Chunker = Chunker(), keep_first: bool = True) -> DataFrame:
+    """Every block of at least ``min_lines`` filled lines whose bytes repeat, but for the first if ``keep_first``.
+
+    The columns and the order of documents are those of :func:`find_repeated_chunks`. Repeated chunks
+    and windows that overlap make one block, which has the ``first_doc_id`` of the one that opens it.
+    """
+
+    def build() -> DataFrame:
+        chunks = find_repeated_chunks(docs, chunker, keep_first).drop("lines")
+        return _merged(_repeated_windows(docs, chunker, keep_first).unionByName(chunks, allowMissingColumns=True))
+
+    return result_of(docs.sparkSession, build)
 
 
 def find_repeated_chunks(
@@ -100,3 +146,53 @@ def find_repeated_chunks(
         return compared.where(goes).select("key", "start", "end", "lines", first_doc_id).distinct()
 
     return result_of(docs.sparkSession, build)
+
+
+def _repeated_windows(docs: DataFrame, chunker: Chunker, keep_first: bool) -> DataFrame:
+    """The windows that go. As windows overlap, only those whose digest repeats are read for comparing their bytes."""
+    texts = docs.select(document_key().alias("key"), precedence().alias("rank"), "text")
+    hashed = map_texts(texts.drop("rank"), chunker.windows, f"windows ARRAY<STRUCT<{_WINDOW_FIELDS}, digest BIGINT>>")
+    places = repeated(settle(hashed).select("key", F.inline("windows")), "digest").drop("digest")
+    columns = f"windows ARRAY<STRUCT<{_WINDOW_FIELDS}, content STRING>>"
+    read = settle(map_texts(with_places(texts, places), _with_content, columns, using=["places"]))
+    place = F.struct("rank", "key", "start", "end", "first_line")
+    candidates = read.select("key", "rank", F.inline("windows"))
+    compared = with_totals(candidates, ["content"], place, first=(F.min, place), last=(F.max, place))
+    # In a run of equal lines a window may overlap the kept one, and then begins after it.
+    kept = F.when(F.lit(keep_first) & (F.col("key") == F.col("first.key")), F.col("first"))
+    going = compared.where(F.col("first") != (place if keep_first else F.col("last"))).select(
+        "key",
+        F.greatest("start", kept["end"]).alias("start"),
+        "end",
+        F.greatest("first_line", kept["first_line"] + chunker.min_lines).alias("first_line"),
+        (F.col("first_line") + chunker.min_lines).alias("end_line"),
+        F.col("first.key.doc_id").alias("first_doc_id"),
+    )
+    return settle(going)
+
+
+def _with_content(texts: pa.Array, windows: pa.Array) -> tuple[list[list[dict]]]:
+    """Add to each text's windows their content, which as in a chunk lacks the closing line break."""
+
+    def read(text: str, own: list[dict]) -> list[dict]:
+        return [{**window, "content": text[window["start"] : window["end"]].removesuffix("\n")} for window in own]
+
+    return (list(map(read, texts.to_pylist(), windows.to_pylist())),)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Merge a document's spans that overlap. The windows among them hold all filled lines, and so count them."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") >= reached)
+        .withColumn("block", F.count_if("opens").over(in_order))
+        .groupBy("key", "block")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            (F.max("end_line") - F.min("first_line")).alias("lines"),
+            F.min(F.struct("start", "end", "first_doc_id"))["first_doc_id"].alias("first_doc_id"),
+        )
+        .drop("block")
+    )

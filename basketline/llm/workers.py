@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -49,19 +49,27 @@ def portions(batches: Iterable[pa.RecordBatch], text_bytes: int = PORTION_BYTES)
 
 
 def map_texts(
-    rows: DataFrame, describe: Callable[[pa.Array], tuple], columns: str, text_bytes: int = PORTION_BYTES
+    rows: DataFrame,
+    describe: Callable[..., tuple],
+    columns: str,
+    text_bytes: int = PORTION_BYTES,
+    using: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace ``text`` by ``columns``, which ``describe`` computes for an array of texts, none of them null."""
+    """Replace ``text`` by ``columns``, which ``describe`` computes for an array of texts, none of them null.
+
+    The columns named in ``using`` are passed to it as further arrays, and are replaced too.
+    """
     ship_library(rows.sparkSession)
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
+    inputs = ["text", *using]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, text_bytes):
-            described = batch.drop_columns("text")
-            for field, values in zip(fields, describe(batch["text"]), strict=True):
+            described = batch.drop_columns(inputs)
+            for field, values in zip(fields, describe(*(batch[name] for name in inputs)), strict=True):
                 described = described.append_column(field.name, pa.array(values, field.type))
             yield described
 
     filled = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return filled.mapInArrow(run, StructType([*filled.drop("text").schema, *added]))
+    return filled.mapInArrow(run, StructType([*filled.drop(*inputs).schema, *added]))

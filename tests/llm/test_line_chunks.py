@@ -1,12 +1,15 @@
 """Blocks of lines are cut by their content, and go only if their bytes repeat."""
 
+import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from basketline.llm.line_chunks import Chunker, find_repeated_chunks, remove_repeated_chunks
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, records, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -49,9 +52,14 @@ def test_removal_equals_a_plain_pass_over_the_documents(spark):
     seen, expected = set(), []
     for doc_id, text in ROWS:
         repeats = [(start, end) for start, end, _, content in chunks_of(text) if content in seen or seen.add(content)]
-        for start, end in reversed(repeats):
-            text = text[:start] + text[end:]
-        expected.append((doc_id, text, sum(end - start for start, end in repeats), "extra"))
+        start = 0
+        for pair in pairwise((text or "").split("\n")):
+            if all(pair) and (pair in seen or seen.add(pair)):
+                repeats.append((start, min(start + len("\n".join(pair)) + 1, len(text))))
+            start += len(pair[0]) + 1
+        gone = {place for start, end in repeats for place in range(start, end)}
+        rest = text and "".join(char for place, char in enumerate(text) if place not in gone)
+        expected.append((doc_id, rest, len(gone), "extra"))
     assert [(doc_id, cut > len(BLOCK) / 2) for doc_id, _, cut, _ in expected if cut] == [(2, True), (None, True)]
     result = remove_repeated_chunks(with_clashing_columns(documents(spark, [*ROWS, ROWS[0]])))
     assert_rows(result.select("doc_id", "text", "removed_chars", "key"), [*expected, expected[0]])
@@ -62,3 +70,30 @@ def test_colliding_digests_remove_nothing_that_differs(spark):
     expected = [(doc_id, chunk[0]) for doc_id, text in ROWS for chunk in chunks_of(text) if counts[chunk[3]] > 1]
     found = find_repeated_chunks(documents(spark, ROWS), keep_first=False, digest=F.length("content") % 2)
     assert_rows(found.select("key.doc_id", "start"), expected)
+
+
+def test_short_blocks_go_whole_in_any_surroundings(spark):
+    rows, expected = [], {}
+    for size in range(2, 7):
+        for copy in range(16):
+            doc_id = 100 * size + copy
+            before = f"😀 {lines(10 * doc_id, copy % 4)}{doc_id}\n" if copy % 4 else ""
+            after = lines(10 * doc_id + 5, copy // 4)
+            block = lines(10 * size, size) + ("\n" if after else "")
+            rows.append((doc_id, before + block + after))
+            span = {"start": len(before), "end": len(before + block), "lines": size, "first_doc_id": 100 * size}
+            expected[doc_id] = (before + after, [span]) if copy else (block, [])
+    result = records(remove_repeated_chunks(documents(spark, rows)))
+    assert {row["doc_id"]: (row["text"], row["removed"]) for row in result} == expected
+
+
+def test_windows_with_equal_digests_stay_if_their_bytes_differ(spark):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    rows = [(1, "a\nplumless"), (2, "a\nbuckeroo"), (3, "a\n\nplumless")]
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
+@pytest.mark.parametrize(("keep_first", "rest"), [(True, "top\nla\nla\nend"), (False, "top\nend")])
+def test_a_run_of_equal_lines_keeps_at_most_its_first_block(spark, keep_first, rest):
+    docs = documents(spark, [(1, "top\n" + "la\n" * 7 + "end")])
+    assert_rows(remove_repeated_chunks(docs, keep_first=keep_first).select("text"), [(rest,)])
