@@ -31,7 +31,8 @@ class Chunker:
     """How texts are cut into chunks of lines.
 
     After ``min_lines`` lines, one line in ``spacing`` ends the chunk, judged by the ``window`` lines
-    up to it. Blank lines neither count nor end a chunk. A shorter rest of the text is no chunk.
+    up to it. Blank lines neither count nor end a chunk. A shorter rest joins the chunk before it, so the
+    chunks cover the whole text. Only a text of fewer than ``min_lines`` lines has none.
     """
 
     window: int = 2
@@ -83,14 +84,18 @@ class Chunker:
     def _cut(self, lines: list[str], may_end: list[bool]) -> Iterator[tuple[int, int, int, str]]:
         """The range of a chunk includes its closing line break. Its content does not, as the text may end there."""
         filled = [number for number, line in enumerate(lines) if line.strip()]
+        if len(filled) < self.min_lines:
+            return
         first_line = start = count = 0
-        for number in filled:
+        for number in filled[: -self.min_lines]:
             count += 1
-            if count >= self.min_lines and (may_end[number] or number == filled[-1]):
+            if count >= self.min_lines and may_end[number]:
                 content = "\n".join(lines[first_line : number + 1])
-                end = start + len(content) + (number + 1 < len(lines))
+                end = start + len(content) + 1
                 yield start, end, count, content
                 first_line, start, count = number + 1, end, 0
+        rest = "\n".join(lines[first_line:])
+        yield start, start + len(rest), count + self.min_lines, rest.removesuffix("\n")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), keep_first: bool = True) -> DataFrame:

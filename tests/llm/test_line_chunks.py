@@ -97,3 +97,18 @@ def test_windows_with_equal_digests_stay_if_their_bytes_differ(spark):
 def test_a_run_of_equal_lines_keeps_at_most_its_first_block(spark, keep_first, rest):
     docs = documents(spark, [(1, "top\n" + "la\n" * 7 + "end")])
     assert_rows(remove_repeated_chunks(docs, keep_first=keep_first).select("text"), [(rest,)])
+
+
+@pytest.mark.parametrize("ending", ["", "\n", "\n \n\n"])
+def test_chunks_reach_the_end_of_the_text(ending):
+    for count in range(2, 40):
+        text = lines(0, count) + ending
+        chunks = chunks_of(text)
+        assert "".join(text[start:end] for start, end, *_ in chunks) == text
+        assert sum(chunk[2] for chunk in chunks) == count and min(chunk[2] for chunk in chunks) >= 2
+
+
+def test_a_later_copy_of_a_document_goes_in_full(spark):
+    texts = [lines(100 * seed, 2 + seed // 3) + ("", "\n", "\n \n\n")[seed % 3] for seed in range(60)]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts * 2)))
+    assert_rows(result.select("doc_id", "text"), list(enumerate(texts + [""] * len(texts))))
