@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.llm.documents import document_key, precedence
-from basketline.llm.skew import repeated, settle, with_totals
+from basketline.llm.skew import repeated, salt, settle, with_totals
 from basketline.llm.spans import with_places, without_spans
 from basketline.llm.words import RollingHash, bounds_of, enumerate_runs, scramble
 from basketline.llm.workers import map_texts
@@ -116,8 +116,9 @@ def find_repeated_blocks(docs: DataFrame, chunker: Chunker = Chunker(), keep_fir
     """
 
     def build() -> DataFrame:
+        windows = _repeated_windows(docs, chunker, keep_first)
         chunks = find_repeated_chunks(docs, chunker, keep_first).drop("lines")
-        return _merged(_repeated_windows(docs, chunker, keep_first).unionByName(chunks, allowMissingColumns=True))
+        return _merged(windows.unionByName(chunks, allowMissingColumns=True))
 
     return result_of(docs.sparkSession, build)
 
@@ -161,8 +162,7 @@ def _repeated_windows(docs: DataFrame, chunker: Chunker, keep_first: bool) -> Da
     columns = f"windows ARRAY<STRUCT<{_WINDOW_FIELDS}, content STRING>>"
     read = settle(map_texts(with_places(texts, places), _with_content, columns, using=["places"]))
     place = F.struct("rank", "key", "start", "end", "first_line")
-    candidates = read.select("key", "rank", F.inline("windows"))
-    compared = with_totals(candidates, ["content"], place, first=(F.min, place), last=(F.max, place))
+    compared = _compared(read.select("key", "rank", F.inline("windows")).select(place.alias("place"), "content"))
     # In a run of equal lines a window may overlap the kept one, and then begins after it.
     kept = F.when(F.lit(keep_first) & (F.col("key") == F.col("first.key")), F.col("first"))
     going = compared.where(F.col("first") != (place if keep_first else F.col("last"))).select(
@@ -185,6 +185,19 @@ def _with_content(texts: pa.Array, windows: pa.Array) -> tuple[list[list[dict]]]
     return (list(map(read, texts.to_pylist(), windows.to_pylist())),)
 
 
+def _compared(windows: DataFrame) -> DataFrame:
+    """The fields of each ``place``, and the ``first`` and ``last`` place with the same ``content``.
+
+    Equal windows are dealt into lanes, and only the lanes' leaders meet. The answer is joined back without the content.
+    """
+    lane, same = Window.partitionBy("content", salt(windows, "place")), Window.partitionBy("content")
+    dealt = windows.withColumns({"leader": F.min("place").over(lane), "last": F.max("place").over(lane)})
+    leaders = dealt.where(F.col("place") == F.col("leader")).select(
+        "leader", F.min("leader").over(same).alias("first"), F.max("last").over(same).alias("last")
+    )
+    return dealt.select("place", "leader").join(leaders.distinct(), "leader").select("place.*", "first", "last")
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Merge a document's spans that overlap. The windows among them hold all filled lines, and so count them."""
     in_order = Window.partitionBy("key").orderBy("start", "end")

@@ -23,6 +23,7 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A span has its document's ``key`` and covers the characters from ``start`` up to ``end``,
     counted from 0 in the original text. The spans of a document must not overlap.
+    The texts are not shuffled while the spans are few. These are read twice, so materialize costly ones.
     """
     ship_library(docs.sparkSession)
     span = F.struct("start", "end", *spans.drop("key", "start", "end").columns)
@@ -38,7 +39,7 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             "removed_chars": F.coalesce(found["chars"], F.lit(0)),
         }
 
-    return annotate(docs, document_key(), findings, columns)
+    return annotate(docs, document_key(), broadcast_if_small(findings, spans.count()), columns)
 
 
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
