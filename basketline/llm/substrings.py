@@ -3,9 +3,11 @@
 Units are normalised and hashed, equal digests are grouped over the whole corpus, and all but the
 earliest occurrence are cut out. A passage that was pasted into the middle of a line leaves no
 line equal, so overlapping windows of words, chosen by winnowing, are hashed as further units.
+The matched windows at the ends of a passage are then shifted word by word, to find how far it reaches.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 
 from basketline.llm.documents import document_key, precedence
 from basketline.llm.skew import repeated, settle, with_totals
-from basketline.llm.spans import without_spans
-from basketline.llm.words import FIRST_MULTIPLIER, RollingHash, Words, as_bytes
+from basketline.llm.spans import with_places, without_spans
+from basketline.llm.words import FIRST_MULTIPLIER, RollingHash, Words, as_bytes, enumerate_runs
 from basketline.llm.workers import map_texts
+from basketline.operators.groups import as_lookup
 from basketline.scratch import result_of
 
 # What ends a unit.
@@ -34,8 +37,9 @@ class RepeatRule:
     """What is hashed, and how long a repeat must be to go.
 
     Adjoining repeated units are removed if they have ``min_words`` words together; 0 removes them all.
-    Any repeat of ``passage_words`` words is found wherever it begins. If it begins or ends inside a
-    line, up to ``passage_words - min_words`` words may stay at that end. ``None`` hashes whole units only.
+    Any repeat of ``passage_words`` words is found from its first word to its last, wherever it begins.
+    A shorter one inside a line is found only if it holds a chosen window. ``None`` hashes whole units only.
+    Of a repeat that overlaps its kept occurrence, only the words after that count towards ``min_words``.
     """
 
     unit: bytes = LINE
@@ -46,26 +50,25 @@ class RepeatRule:
         if self.passage_words is not None and not 0 < self.min_words <= self.passage_words:
             raise ValueError("min_words must lie between 1 and passage_words")
 
+    @property
+    def reach(self) -> int:
+        """By how many words a repeat may extend beyond its outermost chosen window."""
+        return 0 if self.passage_words is None else self.passage_words - self.min_words
+
     def units(self, texts: pa.Array) -> tuple[pa.Array]:
         """The list of units of each text: a 96-bit digest, and its range in characters and in words."""
-        original = Words.of(as_bytes(texts))
-        hashes = Words.of(as_bytes(pc.utf8_normalize(pc.utf8_lower(texts), "NFD"))).hashes()
-        digests = RollingHash(hashes)
-        ranges = np.hstack([self._whole_units(original), self._windows(original, digests)])
-        in_bytes, in_words = np.split(ranges[:, np.argsort(ranges[2], kind="stable")], 2)
-        bounds = np.searchsorted(in_words[0], original.bounds)
-        text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-
-        continuing_bytes = np.flatnonzero(np.frombuffer(original.content, np.uint8) & 0xC0 == 0x80)
-        origins, in_chars = (at - np.searchsorted(continuing_bytes, at) for at in (original.text_starts, in_bytes))
-        fields = [
-            digests.of(*in_words).view(np.int64),
-            RollingHash(hashes, FIRST_MULTIPLIER).of(*in_words).astype(np.int32),
-            *(in_chars - origins[text]).astype(np.int32),
-            *(in_words - original.bounds[text]).astype(np.int32),
-        ]
-        names = [field.split()[0] for field in _UNIT_FIELDS.split(",")]
-        return (pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, names)),)
+        return _units(texts, lambda words, rolled: np.hstack([self._whole_units(words), self._windows(words, rolled)]))
+
+    def shifted_windows(self, texts: pa.Array, places: pa.Array) -> tuple[pa.Array]:
+        """As :meth:`units`, every window that begins within ``reach`` of a ``first_word`` in its text's ``places``."""
+        text, _ = enumerate_runs(pc.list_value_length(places).to_numpy())
+        shifted = places.flatten().field("first_word").to_numpy() + np.arange(-self.reach, self.reach + 1)[:, None]
+
+        def choose(words: Words, _: RollingHash) -> np.ndarray:
+            first = words.bounds[text] + np.clip(shifted, 0, words.counts[text] - self.min_words)
+            return _window_ranges(words, np.unique(first), self.min_words)
+
+        return _units(texts, choose)
 
     def _whole_units(self, words: Words) -> np.ndarray:
         """Byte and word ranges of the lines or paragraphs that hold a word, each with its line breaks."""
@@ -87,7 +90,7 @@ class RepeatRule:
         _, runs = words.ngrams(self.passage_words)
         chosen = runs + sliding_window_view(hashes, self.passage_words - size + 1).argmin(axis=1)[runs]
         first = _thinned(chosen[np.diff(chosen, prepend=-1) != 0], hashes, size)
-        return np.stack([words.starts[first], words.ends[first + size - 1], first, first + size])
+        return _window_ranges(words, first, size)
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), rank: Column | None = None) -> DataFrame:
@@ -113,15 +116,45 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), rank: Column
 
     def build() -> DataFrame:
         texts = docs.select(document_key().alias("key"), precedence(rank).alias("rank"), "text")
-        hashed = settle(map_texts(texts, rule.units, f"units ARRAY<STRUCT<{_UNIT_FIELDS}>>"))
-        units = repeated(hashed.select("key", "rank", F.inline("units")), "digest")
-        place = F.struct("rank", "key", "first_word", "start", "end", "end_word")
-        ranked = with_totals(units, ["digest", "digest_tail"], place, kept=(F.min, place))
-        return _stretches(_later_occurrences(ranked)).where(F.col("words") >= rule.min_words)
+        units = _repeated_units(texts, rule.units)
+        later = settle(_later_occurrences(units))
+        if rule.reach:
+            # All occurrences are shifted, as another than the kept one may share more of the passage.
+            windows = units.where(F.col("end_word") - F.col("first_word") == rule.min_words)
+            outer = windows.join(as_lookup(_outer_digests(later, rule.reach)), "digest", "left_semi")
+            holders = with_places(texts, settle(outer.select("key", "first_word")))
+            later = later.union(settle(_later_occurrences(_repeated_units(holders, rule.shifted_windows, "places"))))
+        return _stretches(later).where(F.col("words") >= rule.min_words)
 
     return result_of(docs.sparkSession, build)
 
 
+def _units(texts: pa.Array, choose: Callable[[Words, RollingHash], np.ndarray]) -> tuple[pa.Array]:
+    """Describe the byte and word ranges that ``choose`` picks, as one list of units for each text."""
+    original = Words.of(as_bytes(texts))
+    hashes = Words.of(as_bytes(pc.utf8_normalize(pc.utf8_lower(texts), "NFD"))).hashes()
+    digests = RollingHash(hashes)
+    ranges = choose(original, digests)
+    in_bytes, in_words = np.split(ranges[:, np.argsort(ranges[2], kind="stable")], 2)
+    bounds = np.searchsorted(in_words[0], original.bounds)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+
+    continuing_bytes = np.flatnonzero(np.frombuffer(original.content, np.uint8) & 0xC0 == 0x80)
+    origins, in_chars = (at - np.searchsorted(continuing_bytes, at) for at in (original.text_starts, in_bytes))
+    fields = [
+        digests.of(*in_words).view(np.int64),
+        RollingHash(hashes, FIRST_MULTIPLIER).of(*in_words).astype(np.int32),
+        *(in_chars - origins[text]).astype(np.int32),
+        *(in_words - original.bounds[text]).astype(np.int32),
+    ]
+    names = [field.split()[0] for field in _UNIT_FIELDS.split(",")]
+    return (pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, names)),)
+
+
+def _window_ranges(words: Words, first: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([words.starts[first], words.ends[first + size - 1], first, first + size])
+
+
 def _thinned(first: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
     """In periodic text one window is chosen over and over. Of such a run, keep just enough to cover the same words."""
     step = max(size // 2, 1)
@@ -131,11 +164,20 @@ def _thinned(first: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
     return first[needed]
 
 
+def _repeated_units(texts: DataFrame, describe: Callable[..., tuple], *using: str) -> DataFrame:
+    """Of the units that ``describe`` lists, those whose digest occurs more than once."""
+    hashed = settle(map_texts(texts, describe, f"units ARRAY<STRUCT<{_UNIT_FIELDS}>>", using=using))
+    return repeated(hashed.select("key", "rank", F.inline("units")), "digest")
+
+
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """The units other than the ``kept`` one. In periodic text they may overlap it, and then begin after it."""
+    place = F.struct("rank", "key", "first_word", "start", "end", "end_word")
+    ranked = with_totals(units, ["digest", "digest_tail"], place, kept=(F.min, place))
     in_kept_document = F.col("key") == F.col("kept.key")
-    return units.where(~in_kept_document | (F.col("first_word") > F.col("kept.first_word"))).select(
+    return ranked.where(~in_kept_document | (F.col("first_word") > F.col("kept.first_word"))).select(
         "key",
+        "digest",
         F.greatest("start", F.when(in_kept_document, F.col("kept.end"))).alias("start"),
         "end",
         F.greatest("first_word", F.when(in_kept_document, F.col("kept.end_word"))).alias("first_word"),
@@ -145,14 +187,27 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(units: DataFrame) -> DataFrame:
-    """Merge a document's units that overlap or have only white space between them."""
+def _with_stretch(units: DataFrame) -> DataFrame:
+    """Give one ``stretch`` number to a document's units that overlap or have only white space between them."""
     in_order = Window.partitionBy("key").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = units.withColumn("opens", F.col("first_word") > reached)
+    return opened.withColumn("stretch", F.count_if("opens").over(in_order))
+
+
+def _outer_digests(units: DataFrame, reach: int) -> DataFrame:
+    """The digests of the units that a shift by ``reach`` words could take beyond their stretch."""
+    stretch = Window.partitionBy("key", "stretch")
+    leads = F.greatest(F.col("first_word") - reach, F.lit(0)) < F.min("first_word").over(stretch)
+    trails = F.col("end_word") + reach > F.max("end_word").over(stretch)
+    return _with_stretch(units).withColumn("outer", leads | trails).where("outer").select("digest").distinct()
+
+
+def _stretches(units: DataFrame) -> DataFrame:
+    """Merge the units of each stretch."""
     origin = F.min(F.struct("start", "end", "kept_doc_id", "kept_start"))
     return (
-        units.withColumn("opens", F.col("first_word") > reached)
-        .withColumn("stretch", F.count_if("opens").over(in_order))
+        _with_stretch(units)
         .groupBy("key", "stretch")
         .agg(
             F.min("start").alias("start"),

@@ -77,3 +77,24 @@ def test_all_repeated_paragraphs_by_a_chosen_rank(spark):
     docs = documents(spark, [(1, "a\nb\n\nc\n\nd"), (2, "d\n \nA b")])
     result = remove_repeats(docs, RepeatRule(PARAGRAPH, min_words=0, passage_words=None), rank=-F.col("doc_id"))
     assert_rows(result.select("doc_id", "text"), [(1, "c\n\n"), (2, "d\n \nA b")])
+
+
+def test_a_passage_inside_a_line_goes_from_its_first_word_to_its_last(spark):
+    rows, expected = [], []
+    for seed in range(30):
+        passage = prose(seed, 50 + 3 * seed)
+        first = f"{prose(100 + seed, seed % 13)} {passage} {prose(200 + seed, seed % 5)}"
+        before, after = f"😀 {prose(300 + seed, seed % 7)} ", f" {prose(400 + seed, seed % 12)}"
+        rows += [(seed, first), (100 + seed, before + passage.upper() + after)]
+        expected += [(seed, first), (100 + seed, before + after)]
+    assert_rows(remove_repeats(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_a_passage_goes_whole_even_if_its_earliest_part_is_shorter(spark):
+    rows = []
+    for seed in range(20):
+        passage = prose(seed, 70)
+        part = " ".join(passage.split()[2:-2])
+        rows += [(seed, part), (100 + seed, f"x {passage} x"), (200 + seed, f"y {passage} y")]
+    result = remove_repeats(documents(spark, rows)).where(F.col("doc_id") >= 200)
+    assert_rows(result.select("text"), [("y  y",)] * 20)
