@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketline.operators.groups import as_lookup
+from basketline.operators.sieve import sieved_join
+from basketline.scratch import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -56,7 +57,7 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     If just one of several rows with the same key is kept, it is the first by its other columns as JSON.
     """
     key = unused_name()
-    affected = as_lookup(
+    affected = materialize(
         verdicts.groupBy(F.col("key").alias(key))
         .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
         .where(~F.col("all_stay"))
@@ -64,9 +65,9 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     keyed = docs.withColumn(key, document_key())
     row = F.struct("*").dropFields(key)
     thinned = (
-        keyed.join(affected.where("one_stays").select(key), key, "left_semi")
+        sieved_join(keyed, affected.where("one_stays").select(key), [key], "left_semi")
         .groupBy(key)
         .agg(F.min_by(row, F.to_json(row.dropFields("text"))).alias("row"))
         .select("row.*")
     )
-    return keyed.join(affected.select(key), key, "left_anti").drop(key).union(thinned)
+    return sieved_join(keyed, affected.select(key), [key], "left_anti").drop(key).union(thinned)

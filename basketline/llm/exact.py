@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketline.filesystem import join_uri
 from basketline.llm.documents import document_key, keep_rows, whole_text
 from basketline.llm.skew import salt, with_totals
-from basketline.operators.groups import as_lookup
+from basketline.operators.sieve import sieved_join
 from basketline.scratch import materialize, result_of, scratch_path
 from basketline.session import session_settings
 from basketline.sources.inputs import stream_inbox
@@ -123,7 +123,7 @@ class CopyFinder:
     def _variants(self, hits: DataFrame) -> DataFrame:
         """Compare hits with their anchor. The hits of one anchor are salted, and each salt gets its own copy."""
         salted = hits.select("locator", "anchor", salt(hits, "locator").alias("salt"))
-        wanted = as_lookup(salted.unionByName(salted.withColumn("locator", F.col("anchor")).distinct()))
+        wanted = materialize(salted.unionByName(salted.withColumn("locator", F.col("anchor")).distinct()))
         is_anchor = F.col("locator") == F.col("anchor")
         so_far = Window.partitionBy("anchor", "salt").orderBy(~is_anchor).rowsBetween(Window.unboundedPreceding, 0)
         gone = F.raise_error(F.lit(f"a file that was read from {self._source} is no longer there"))
@@ -141,7 +141,7 @@ class CopyFinder:
         files = [row.file for row in wanted.select("locator.file").distinct().take(_NAMED_FILES + 1)]
         if len(files) <= _NAMED_FILES:
             stored = stored.where(F.xxhash64("_metadata.file_path").isin(files))
-        return stored.select(_locator(), whole_text().alias("text")).join(wanted, "locator")
+        return sieved_join(stored.select(_locator(), whole_text().alias("text")), wanted, ["locator"])
 
 
 def find_exact_copies(spark: SparkSession, source: str) -> DataFrame:

@@ -23,6 +23,7 @@ from basketline.llm.shingles import SIZE_CLASSES, Similarity
 from basketline.llm.skew import settle, with_totals
 from basketline.llm.workers import map_texts
 from basketline.operators.groups import as_lookup
+from basketline.operators.sieve import sieved_join
 from basketline.scratch import result_of
 
 DEFAULT_BLOCK_SETS = 256
@@ -103,8 +104,8 @@ class JaccardJoin:
 
         A node stays away from its most crowded cells, which are those that boilerplate fills.
         """
-        copies = as_lookup(self.members.where(F.col("row") != F.col("node")).select("row"))
-        originals = sketches.join(copies, "row", "left_anti")
+        copies = self.members.where(F.col("row") != F.col("node")).select("row")
+        originals = sieved_join(sketches.select("row", "cells"), copies, ["row"], "left_anti")
         cells = originals.select(F.col("row").alias("node"), F.explode("cells").alias("cell"))
         shared = settle(
             cells.groupBy("cell")
@@ -134,8 +135,8 @@ class JaccardJoin:
         def shingles(some: pa.Array) -> tuple[list[bytes]]:
             return ([hashes.tobytes() for hashes in similarity.sets(some)],)
 
-        wanted = as_lookup(self._places.select("key", "node").distinct())
-        placed = texts.join(wanted, "key").select("node", "text")
+        wanted = settle(self._places.select("key", "node").distinct())
+        placed = sieved_join(texts, wanted, ["key"]).select("node", "text")
         return map_texts(placed, shingles, "shingles BINARY").dropDuplicates(["node"])
 
     def _unsettled(self, parents: DataFrame) -> DataFrame:
