@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.quotes import JUMP_FACTOR
 from basketline.operators.screening import is_upward_jump, with_previous_price
+from basketline.operators.sieve import sieved_join
 
 _CORRECTED_COLUMNS = ("dt", "product_id", "price")
 
@@ -25,10 +26,8 @@ def apply_corrections(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
     is_fixed = F.col("fix").isNotNull()
     values = {name: F.when(is_fixed, F.col("fix")[name]).otherwise(F.col(name)) for name in _CORRECTED_COLUMNS}
     fixes = winning_corrections(corrections).select("quote_id", fix)
-    # Only corrected quotes take part in the outer join, which Spark cannot run as a broadcast.
-    corrected = quotes.join(fixes, "quote_id", "left_semi").join(fixes, "quote_id", "right")
-    standing = corrected.where(~F.col("fix.withdrawn")).withColumns(values).drop("fix")
-    return quotes.join(fixes, "quote_id", "left_anti").unionByName(standing)
+    standing = sieved_join(quotes, fixes, ["quote_id"], "full").where(~is_fixed | ~F.col("fix.withdrawn"))
+    return standing.withColumns(values).drop("fix")
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def reviews_still_valid(reviews: DataFrame, corrections: DataFrame) -> DataFrame
 
 def apply_verdicts(quotes: DataFrame, reviews: DataFrame) -> DataFrame:
     """Drop the quotes judged wrong and mark those judged genuine with ``is_genuine``."""
-    judged = quotes.join(latest_verdicts(reviews), "quote_id", "left")
+    judged = sieved_join(quotes, latest_verdicts(reviews), ["quote_id"], "left")
     is_error = F.col("is_error")
     return judged.where(~is_error.eqNullSafe(True)).withColumn("is_genuine", is_error.isNotNull()).drop("is_error")
 

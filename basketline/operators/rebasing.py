@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketline.operators.basket import as_base, merge_entries
 from basketline.operators.calendar import broadcast_calendar, by_day, distinct_days
 from basketline.operators.fixed_weight import index_by
+from basketline.operators.groups import as_lookup
 from basketline.scratch import materialize
 
 
@@ -65,19 +66,39 @@ def chain_from_own_base(compared: DataFrame, values: Sequence[str], series: Sequ
 
     A series without a link into a year starts a new chain at that year's base. Each of ``values``
     gets a column ``NAME_chained_from`` with the day on which its chain stands at 100.
+    The chains are worked out on the link rows alone, so the daily rows are not sorted. ``compared`` is read twice.
     """
+    chains = as_lookup(_chains(compared.where("is_link"), values, series))
+    # In a struct, the null keys of a series are equal.
+    days = compared.where(~F.col("is_link")).withColumn("_year", F.struct(*series, "base_date"))
+    chained = days.join(chains, "_year", "left")
+    for name in values:
+        chain = F.col(f"_{name}_chain")
+        chained = chained.withColumns(
+            {
+                f"{name}_chained_from": F.coalesce(chain["origin"], "base_date"),
+                f"chained_{name}": F.col(name) * F.coalesce(chain["factor"], F.lit(1.0)),
+            }
+        )
+    return chained.drop(*chains.columns)
+
+
+def _chains(links: DataFrame, values: Sequence[str], series: Sequence[str]) -> DataFrame:
+    """Per series and year that ``links`` lead into, each unbroken chain's ``origin`` and its ``factor`` so far."""
     in_order = ("dt", "base_date")
     own = Window.partitionBy(*series).orderBy(*in_order)
     for name in values:
         link, origin = F.when(F.col("is_link"), F.col(name) / 100), f"{name}_chained_from"
         linked_into = F.max(F.when(link.isNotNull(), F.col("dt"))).over(own.rowsBetween(Window.unboundedPreceding, -1))
         chain = Window.partitionBy(*series, origin).orderBy(*in_order)
-        compared = (
-            compared.withColumn(origin, F.when(~linked_into.eqNullSafe(F.col("base_date")), F.col("base_date")))
+        so_far = F.struct(F.col(origin).alias("origin"), F.product(link).over(chain).alias("factor"))
+        links = (
+            links.withColumn(origin, F.when(~linked_into.eqNullSafe(F.col("base_date")), F.col("base_date")))
             .withColumn(origin, F.max(origin).over(own))
-            .withColumn(f"chained_{name}", F.col(name) * F.coalesce(F.product(link).over(chain), F.lit(1.0)))
+            .withColumn(f"_{name}_chain", F.when(link.isNotNull(), so_far))
         )
-    return compared.where(~F.col("is_link"))
+    year = F.struct(*series, F.col("dt").alias("base_date")).alias("_year")
+    return links.select(year, *(f"_{name}_chain" for name in values))
 
 
 def annually_rebased_index(prices: DataFrame, weights: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from basketline.operators.screening import flag_abnormal
 from basketline.operators.volume_weighted import FORMULAS, SERIES_KEYS, all_levels
 from basketline.plans.gate import Publication
 from basketline.scratch import materialize
+from basketline.session import bounded_tasks
 from basketline.sources.tables import Partitioning, TableSpec
 from basketline.sources.warehouse import Warehouse
 
@@ -84,9 +85,10 @@ def rebuild_history(
 
     The history begins on the first day with an accepted price, or the first such day from ``base_date`` on.
     """
-    screened = materialize(screened_prices(quotes, corrections, reviews))
-    warehouse.table(HISTORY_QUARANTINE).replace(screened.where("is_held"))
-    warehouse.table(HISTORY).replace(linked_indices(screened, products, categories, base_date))
+    with bounded_tasks(warehouse.spark, quotes.count()):
+        screened = materialize(screened_prices(quotes, corrections, reviews))
+        warehouse.table(HISTORY_QUARANTINE).replace(screened.where("is_held"))
+        warehouse.table(HISTORY).replace(linked_indices(screened, products, categories, base_date))
     history = warehouse.read(HISTORY)
     outcome = HISTORY_PUBLICATION.publish(warehouse, history.where(F.col("index_level") == "overall"))
     return history.join(broadcast_calendar(outcome.series.select("dt", "blocked")), "dt")

@@ -1,11 +1,12 @@
 """Creating a Spark session, adjusting its settings for one step, and running steps side by side."""
 
+import math
 import sys
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,6 +25,18 @@ _DEFAULT_SETTINGS = {
 # Without its native library, Hadoop starts a process for every local file that it creates. This makes that cheaper.
 _LOCAL_LINUX_SETTINGS = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"}
 
+# A shuffle gets a partition for every so many rows of a job's input.
+TASK_ROWS = 500_000
+
+# Prices and quotes take 10 to 30 times their compressed size in memory. Spark's own sizes make their tasks spill.
+_TASK_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 @dataclass
 class _Override:
@@ -36,6 +49,7 @@ class _Override:
 
 _overrides: dict[tuple[SparkSession, str], _Override] = {}
 _overrides_changed = threading.Condition()
+_bounded_session: ContextVar[SparkSession | None] = ContextVar("bounded_session", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -85,6 +99,33 @@ def _release(spark: SparkSession, key: str) -> None:
             spark.conf.set(key, override.previous)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int = 0) -> Iterator[None]:
+    """Give a job over ``row_count`` rows more tasks instead of larger ones, and let it write compact files.
+
+    Sizes and a codec that the session was given stay in force, and so does an enclosing block.
+    """
+    if _bounded_session.get() is spark:
+        yield
+        return
+    with _overrides_changed:
+        settings = {key: value for key, value in _TASK_SETTINGS.items() if _own_setting(spark, key) is None}
+        given = _own_setting(spark, _PARTITIONS_SETTING) or spark.conf.get("spark.sql.shuffle.partitions")
+    if row_count > int(given) * TASK_ROWS:
+        settings[_PARTITIONS_SETTING] = str(math.ceil(row_count / TASK_ROWS))
+    outer = _bounded_session.set(spark)
+    try:
+        with session_settings(spark, settings):
+            yield
+    finally:
+        _bounded_session.reset(outer)
+
+
+def _own_setting(spark: SparkSession, key: str) -> str | None:
+    """The value that the session has outside all blocks of :func:`session_settings`, if it was given one."""
+    return _overrides[spark, key].previous if (spark, key) in _overrides else spark.conf.get(key, None)
+
+
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core. Spark's default, a task per folder, is slow for daily folders."""
     cores = str(spark.sparkContext.defaultParallelism)
