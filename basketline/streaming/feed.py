@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketline.functions.quotes import is_late, is_valid_quote, platform_or_unknown
+from basketline.layout import WEEK, gathered_by_week
 from basketline.operators.calendar import distinct_days
 from basketline.operators.pricing import quote_count
 from basketline.scratch import materialize
-from basketline.session import session_settings
+from basketline.session import bounded_tasks, session_settings
 from basketline.sources.inputs import QUOTE_COLUMNS
 from basketline.sources.tables import Partitioning, TableSpec
 from basketline.sources.warehouse import Warehouse
@@ -62,15 +63,20 @@ def filter_repeats(warehouse: Warehouse, quotes: DataFrame, every: str | None =
 
     def upsert(store: Warehouse, batch: DataFrame, batch_id: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(batch).groupBy(*content).agg(
+            together = gathered_by_week(stored.unionByName(batch), "product_id", "shop_id")
+            return together.groupBy(WEEK, *content).agg(
                 F.min("quote_id").alias("quote_id"),
                 F.min("received_at").alias("received_at"),
                 F.sum("copies").alias("copies"),
             )
 
-        store.table(DISTINCT_QUOTES).update(merged, distinct_days(batch), batch_id)
+        counts = dict(batch.groupBy("dt").count().collect())
+        with bounded_tasks(store.spark, sum(counts.values())):
+            store.table(DISTINCT_QUOTES).update(merged, sorted(counts), batch_id)
 
-    return start_job(warehouse, DISTINCT_QUOTES.name, quotes.withColumn("copies", F.lit(1)), upsert, every)
+    # A stream splits its files by the settings that it was started with.
+    with bounded_tasks(quotes.sparkSession):
+        return start_job(warehouse, DISTINCT_QUOTES.name, quotes.withColumn("copies", F.lit(1)), upsert, every)
 
 
 def monitor_feed(

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketline.filesystem import HadoopPath, join_uri
 from basketline.scratch import scratch_area, scratch_path
+from basketline.session import bounded_tasks
 from basketline.sources.inputs import stream_inbox
 from basketline.sources.warehouse import Warehouse
 
@@ -73,7 +74,8 @@ class _Inbox:
         first, last = (rows.agg(bound(arrival)).scalar() for bound in (F.min, F.max))
         elapsed, span = (F.timestamp_diff("SECOND", first, moment) for moment in (F.col(arrival), last))
         numbered = rows.withColumn("delivery", F.floor(elapsed * deliveries / (span + 1)))
-        numbered.write.parquet(self._waiting, partitionBy="delivery")
+        with bounded_tasks(self._spark):
+            numbered.write.parquet(self._waiting, partitionBy="delivery")
         HadoopPath(self._spark, self._inbox).make_folder()
         self.stream = stream_inbox(self._spark, self._inbox, rows.schema)
 
