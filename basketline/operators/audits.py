@@ -9,7 +9,10 @@ from basketline.functions.paths import DELIVERY, feed_name
 from basketline.functions.quotes import is_late, is_valid_quote, top_category_id
 from basketline.operators.basket import base_prices
 from basketline.operators.calendar import by_day, for_each_day, last_day
+from basketline.operators.groups import as_lookup
 from basketline.operators.pricing import daily_prices, quote_count
+from basketline.scratch import result_of
+from basketline.session import bounded_tasks
 
 WEIGHT_TOLERANCE = 0.0001
 
@@ -77,15 +80,22 @@ def shortfalls(quotes: DataFrame, usual_days: int = 7, thin_share: float = 0.5)
 def quote_outcomes(quotes: DataFrame, products: DataFrame, weights: DataFrame) -> DataFrame:
     """Per day, why quotes do or do not reach the index, and how many disagree with the listed category.
 
-    ``products`` is the uncleaned list. Quotes are counted per product before any join.
+    ``products`` is the uncleaned list. Quotes are counted per product before any join. The result,
+    a few rows a day, is computed at once, so that those counts are held by tasks of bounded size.
     """
+    with bounded_tasks(quotes.sparkSession, quotes.count()):
+        return result_of(quotes.sparkSession, lambda: _outcomes(quotes, products, weights))
+
+
+def _outcomes(quotes: DataFrame, products: DataFrame, weights: DataFrame) -> DataFrame:
     counted = quotes.groupBy("dt", "product_id", "category_id", is_valid_quote().alias("is_valid")).agg(quote_count())
 
-    def marked(rows: DataFrame, mark: str, *keys: str) -> DataFrame:
-        return rows.select("product_id", *keys).distinct().withColumn(mark, F.lit(True))
+    def marked(rows: DataFrame, mark: str) -> DataFrame:
+        return rows.select("product_id").distinct().withColumn(mark, F.lit(True))
 
-    standing = (
-        marked(products, "is_listed")
+    standing = as_lookup(
+        products.groupBy("product_id")
+        .agg(F.lit(True).alias("is_listed"), F.collect_set("category_id").alias("listed_under"))
         .join(marked(weights, "has_weight"), "product_id", "left")
         .join(marked(base_prices(daily_prices(quotes)), "in_basket"), "product_id", "left")
     )
@@ -96,10 +106,9 @@ def quote_outcomes(quotes: DataFrame, products: DataFrame, weights: DataFrame) -
         .when(F.isnull("in_basket"), "not_in_basket")
         .otherwise("used")
     )
-    misfiled = F.isnotnull("category_id") & F.isnotnull("is_listed") & F.isnull("is_filed")
+    misfiled = F.array_contains("listed_under", F.col("category_id")).eqNullSafe(False)
     return (
         counted.join(standing, "product_id", "left")
-        .join(marked(products, "is_filed", "category_id"), ["product_id", "category_id"], "left")
         .groupBy("dt", outcome.alias("outcome"))
         .agg(
             F.sum("quote_count").alias("quote_count"),
