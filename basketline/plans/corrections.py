@@ -10,9 +10,10 @@ from basketline.functions.dates import on_days
 from basketline.operators.amendments import apply_corrections
 from basketline.operators.calendar import distinct_days
 from basketline.operators.pricing import daily_prices, described_prices, quote_count
+from basketline.operators.sieve import sieved_join
 from basketline.plans.compute import stale_days
 from basketline.scratch import materialize, scratch_area
-from basketline.session import run_together
+from basketline.session import bounded_tasks, run_together
 from basketline.sources.inputs import SCHEMAS
 from basketline.sources.tables import Partitioning, TableSpec
 from basketline.sources.warehouse import DAILY_PRICES_BY_DAY, PRICE_INDEX, Warehouse
@@ -33,7 +34,8 @@ def store_uncorrected_prices(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Start the daily price table from the quotes as delivered."""
     revisions = warehouse.table(PRICE_REVISIONS)
     revisions.replace(revisions.read_days([]))
-    warehouse.table(DAILY_PRICES_BY_DAY).replace(described_prices(quotes))
+    with bounded_tasks(warehouse.spark, quotes.count()):
+        warehouse.table(DAILY_PRICES_BY_DAY).replace(described_prices(quotes))
 
 
 def with_logged_corrections(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
@@ -52,20 +54,20 @@ def merge_corrections(warehouse: Warehouse, quotes: DataFrame, corrections: Data
     """
     log, prices = warehouse.table(CORRECTION_LOG), warehouse.table(DAILY_PRICES_BY_DAY)
     log.update(lambda logged: logged.unionByName(corrections).distinct(), distinct_days(corrections, "issued_at"))
-    with scratch_area(warehouse.spark):
+    with bounded_tasks(warehouse.spark, quotes.count()), scratch_area(warehouse.spark):
         logged = materialize(log.read())
         affected = materialize(_affected_prices(quotes, logged, corrections))
         days = distinct_days(affected)
         on_those_days = quotes.where(on_days(F.col("dt"), days))
-        delivered = materialize(
-            on_those_days.select("quote_id", *_KEY, "category_id", "name", "price").join(affected, _KEY, "left_semi")
-        )
+        described = on_those_days.select("quote_id", *_KEY, "category_id", "name", "price")
+        delivered = materialize(sieved_join(described, affected, _KEY, "left_semi"))
         corrected = materialize(apply_corrections(delivered, logged).join(affected, _KEY, "left_semi"))
         before = daily_prices(delivered).withColumnRenamed("price", "previous_price")
         revisions = daily_prices(corrected, quote_count()).drop("price").join(before, _KEY, "left")
 
         def swap_in(rows: DataFrame, spec: TableSpec) -> None:
-            warehouse.table(spec).update(lambda old: old.join(affected, _KEY, "left_anti").unionByName(rows), days)
+            table = warehouse.table(spec)
+            table.update(lambda old: sieved_join(old, affected, _KEY, "left_anti").unionByName(rows), days)
 
         run_together(
             warehouse.spark,
@@ -108,4 +110,4 @@ def _affected_prices(quotes: DataFrame, logged: DataFrame, corrections: DataFram
     """Each day and product at which a newly corrected quote was delivered or was ever placed."""
     corrected_ids = corrections.select("quote_id").distinct()
     places = quotes.select("quote_id", *_KEY).unionByName(logged.where(~F.col("withdrawn")).select("quote_id", *_KEY))
-    return places.join(corrected_ids, "quote_id", "left_semi").select(*_KEY).dropna().distinct()
+    return sieved_join(places, corrected_ids, ["quote_id"], "left_semi").select(*_KEY).dropna().distinct()
