@@ -9,9 +9,11 @@ from basketline.functions.dates import days_from, in_range
 from basketline.operators.calendar import date_bounds, for_each_day
 from basketline.operators.pricing import daily_prices, described_prices, first_category, quote_count
 from basketline.operators.screening import flag_abnormal
+from basketline.operators.sieve import sieved_join
 from basketline.plans.corrections import with_logged_corrections
 from basketline.plans.price_history import HistoryTables, PriceHistory
 from basketline.scratch import materialize, scratch_area
+from basketline.session import bounded_tasks
 from basketline.sources.tables import Partitioning, TableSpec
 from basketline.sources.warehouse import DAILY_PRICES, Warehouse
 
@@ -34,10 +36,14 @@ METRICS_HISTORY = HistoryTables.named("quality")
 
 def quarantine(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Replace the daily price table by the normal prices and the abnormal table by the rest; return the latter."""
-    with scratch_area(warehouse.spark):
-        flagged = materialize(flag_abnormal(materialize(described_prices(with_logged_corrections(warehouse, quotes)))))
-        warehouse.table(ABNORMAL_PRICES).replace(flagged.where(F.col("is_abnormal")))
-        warehouse.table(DAILY_PRICES).replace(flagged.where(~F.col("is_abnormal")))
+    key = ["dt", "product_id"]
+    with bounded_tasks(warehouse.spark, quotes.count()), scratch_area(warehouse.spark):
+        prices = materialize(described_prices(with_logged_corrections(warehouse, quotes)))
+        # The names are most of the bytes, and neither test needs them.
+        flagged = flag_abnormal(prices.drop("name"))
+        abnormal = materialize(flagged.where("is_abnormal").select(*key, "is_jump", "is_outlier"))
+        warehouse.table(ABNORMAL_PRICES).replace(sieved_join(prices, abnormal, key))
+        warehouse.table(DAILY_PRICES).replace(sieved_join(prices, abnormal, key, "left_anti"))
     return warehouse.read(ABNORMAL_PRICES)
 
 
