@@ -12,6 +12,8 @@ from basketline.functions.quotes import units_sold
 from basketline.layout import WEEK, gathered_by_week
 from basketline.operators.calendar import broadcast_calendar
 from basketline.operators.cleaning import traded_quotes, valid_quotes
+from basketline.scratch import materialize
+from basketline.session import bounded_tasks
 
 MERGE_RULES = ("geometric", "plain", "volume")
 
@@ -73,14 +75,18 @@ def positive_prices(prices: DataFrame) -> DataFrame:
 
 
 def average_prices(quotes: DataFrame) -> DataFrame:
-    """Per day and product the plain and the volume-weighted mean price, with sales and counts."""
+    """Per day and product the plain and the volume-weighted mean price, with sales and counts.
+
+    Counting shops keeps partial sums for nearly every quote of a task. So the result is computed
+    at once, in tasks that are small enough not to spill them.
+    """
     price = F.col("price")
 
     def within_quotes(mean: Column) -> Column:
         # Floating-point sums can put the mean of equal prices a hair beside them.
         return F.least(F.greatest(mean, F.min(price)), F.max(price))
 
-    return (
+    averages = (
         traded_quotes(quotes)
         .groupBy("dt", "product_id")
         .agg(
@@ -92,6 +98,8 @@ def average_prices(quotes: DataFrame) -> DataFrame:
             F.count_distinct("shop_id").alias("shop_count"),
         )
     )
+    with bounded_tasks(quotes.sparkSession, quotes.count()):
+        return materialize(averages)
 
 
 def consumption_weights(prices: DataFrame) -> DataFrame:
