@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 
 from basketline.llm.documents import annotate, document_key
 from basketline.llm.workers import ship_library
-from basketline.operators.groups import broadcast_if_small
+from basketline.operators.groups import BROADCAST_ROWS, broadcast_if_small
+from basketline.operators.sieve import sieved_join
 
 
 def with_places(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose ``key`` occurs in ``places``, each with the list of its different ``places``.
 
-    The texts are not shuffled while the places are few. These are read twice, so materialize costly ones.
+    No text is shuffled while the places are few, and hardly any without a place when they are many.
+    The places are read more than once, so materialize costly ones.
     """
     listed = places.groupBy("key").agg(F.collect_set(F.struct(*places.drop("key").columns)).alias("places"))
-    return texts.join(broadcast_if_small(listed, places.count()), "key")
+    if places.count() <= BROADCAST_ROWS:
+        return texts.join(F.broadcast(listed), "key")
+    return sieved_join(texts, listed, ["key"])
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.llm.documents import document_key, precedence
-from basketline.llm.skew import repeated, settle, with_totals
+from basketline.llm.skew import repeated_keys, settle, settled_result
 from basketline.llm.spans import with_places, without_spans
 from basketline.llm.words import FIRST_MULTIPLIER, RollingHash, Words, as_bytes, enumerate_runs
 from basketline.llm.workers import map_texts
-from basketline.operators.groups import as_lookup
-from basketline.scratch import result_of
+from basketline.operators.groups import Groups, as_lookup
+from basketline.operators.sieve import sieved_join
 
 # What ends a unit.
 LINE = rb"\n"
@@ -31,6 +31,12 @@ PARAGRAPH = rb"\n\s*\n"
 
 _UNIT_FIELDS = "digest BIGINT, digest_tail INT, start INT, end INT, first_word INT, end_word INT"
 
+# The occurrences of a unit that has more than so many are never gathered in one task.
+_COMMON_UNIT_ROWS = 1000
+
+# Spark sorts much faster by a leading number than by a struct.
+_DOCUMENT = ("key_hash", "key")
+
 
 @dataclass(frozen=True)
 class RepeatRule:
@@ -113,20 +119,39 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), rank: Column
     is the earliest. A repeat within one document counts too. Rows equal in id and text are one
     document, not repeats of each other.
     """
+    spark = docs.sparkSession
 
     def build() -> DataFrame:
         texts = docs.select(document_key().alias("key"), precedence(rank).alias("rank"), "text")
-        units = _repeated_units(texts, rule.units)
+        units = settled_result(spark, lambda: _repeated_units(texts, rule))
         later = settle(_later_occurrences(units))
         if rule.reach:
-            # All occurrences are shifted, as another than the kept one may share more of the passage.
-            windows = units.where(F.col("end_word") - F.col("first_word") == rule.min_words)
-            outer = windows.join(as_lookup(_outer_digests(later, rule.reach)), "digest", "left_semi")
-            holders = with_places(texts, settle(outer.select("key", "first_word")))
-            later = later.union(settle(_later_occurrences(_repeated_units(holders, rule.shifted_windows, "places"))))
+            later = later.union(settled_result(spark, lambda: _passage_ends(texts, units, later, rule)))
         return _stretches(later).where(F.col("words") >= rule.min_words)
 
-    return result_of(docs.sparkSession, build)
+    return settled_result(spark, build)
+
+
+def _repeated_units(texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The units whose digest occurs more than once."""
+    units = _hashed_units(texts, rule.units)
+    return sieved_join(units, repeated_keys(units, "digest"), ["digest"], "left_semi")
+
+
+def _passage_ends(texts: DataFrame, units: DataFrame, later: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The later occurrences among the windows around both ends of each stretch of ``later`` units."""
+    # All occurrences are shifted, as another than the kept one may share more of the passage.
+    windows = units.where(F.col("end_word") - F.col("first_word") == rule.min_words)
+    outer = windows.join(as_lookup(_outer_digests(later, rule.reach)), "digest", "left_semi")
+    holders = with_places(texts, settle(outer.select("key", "first_word")))
+    # Most of these windows are repeated, so picking those out first would cost more than it saves.
+    shifted = _later_occurrences(_hashed_units(holders, rule.shifted_windows, "places"))
+    # A window inside a known stretch changes neither its extent nor its first unit.
+    bounds = F.min("first_word").alias("low"), F.max("end_word").alias("high")
+    known = _with_stretch(later).groupBy(*_DOCUMENT, "stretch").agg(*bounds)
+    inside = (F.col("first_word") > F.col("low")) & (F.col("end_word") <= F.col("high"))
+    stretches = as_lookup(known.select(F.col("key").alias("holder"), "low", "high"))
+    return shifted.join(stretches, (F.col("key") == F.col("holder")) & inside, "left_anti")
 
 
 def _units(texts: pa.Array, choose: Callable[[Words, RollingHash], np.ndarray]) -> tuple[pa.Array]:
@@ -164,16 +189,16 @@ def _thinned(first: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
     return first[needed]
 
 
-def _repeated_units(texts: DataFrame, describe: Callable[..., tuple], *using: str) -> DataFrame:
-    """Of the units that ``describe`` lists, those whose digest occurs more than once."""
+def _hashed_units(texts: DataFrame, describe: Callable[..., tuple], *using: str) -> DataFrame:
+    """One row for each unit that ``describe`` lists."""
     hashed = settle(map_texts(texts, describe, f"units ARRAY<STRUCT<{_UNIT_FIELDS}>>", using=using))
-    return repeated(hashed.select("key", "rank", F.inline("units")), "digest")
+    return hashed.select("key", "rank", F.inline("units"))
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """The units other than the ``kept`` one. In periodic text they may overlap it, and then begin after it."""
     place = F.struct("rank", "key", "first_word", "start", "end", "end_word")
-    ranked = with_totals(units, ["digest", "digest_tail"], place, kept=(F.min, place))
+    ranked = Groups.of(units, "digest", "digest_tail", limit=_COMMON_UNIT_ROWS).with_totals(kept=F.min(place)).rows
     in_kept_document = F.col("key") == F.col("kept.key")
     return ranked.where(~in_kept_document | (F.col("first_word") > F.col("kept.first_word"))).select(
         "key",
@@ -189,15 +214,15 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
 
 def _with_stretch(units: DataFrame) -> DataFrame:
     """Give one ``stretch`` number to a document's units that overlap or have only white space between them."""
-    in_order = Window.partitionBy("key").orderBy("first_word", "end_word")
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("first_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = units.withColumn("opens", F.col("first_word") > reached)
+    opened = units.withColumn("key_hash", F.xxhash64("key")).withColumn("opens", F.col("first_word") > reached)
     return opened.withColumn("stretch", F.count_if("opens").over(in_order))
 
 
 def _outer_digests(units: DataFrame, reach: int) -> DataFrame:
     """The digests of the units that a shift by ``reach`` words could take beyond their stretch."""
-    stretch = Window.partitionBy("key", "stretch")
+    stretch = Window.partitionBy(*_DOCUMENT, "stretch")
     leads = F.greatest(F.col("first_word") - reach, F.lit(0)) < F.min("first_word").over(stretch)
     trails = F.col("end_word") + reach > F.max("end_word").over(stretch)
     return _with_stretch(units).withColumn("outer", leads | trails).where("outer").select("digest").distinct()
@@ -208,7 +233,7 @@ def _stretches(units: DataFrame) -> DataFrame:
     origin = F.min(F.struct("start", "end", "kept_doc_id", "kept_start"))
     return (
         _with_stretch(units)
-        .groupBy("key", "stretch")
+        .groupBy(*_DOCUMENT, "stretch")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -216,5 +241,5 @@ def _stretches(units: DataFrame) -> DataFrame:
             origin["kept_doc_id"].alias("kept_doc_id"),
             origin["kept_start"].alias("kept_start"),
         )
-        .drop("stretch")
+        .drop("key_hash", "stretch")
     )
